@@ -18,7 +18,7 @@ from wirelens.operators import quality as Q
 from wirelens.operators import sketches as SK
 from wirelens.operators import tickers as TK
 from wirelens.operators import trends as TR
-from wirelens.plans.common import bronze, silver
+from wirelens.plans.common import SILVER_CTE_SQL, bronze, silver
 from wirelens.sources.tables import read_table
 
 DASHBOARD_DAY = dt.date(2026, 7, 15)
@@ -200,3 +200,227 @@ def extraction_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.approx_top_tickers(TK.ticker_mentions(silver(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, over the input tables registered as views).
+_DAILY_CTE = SILVER_CTE_SQL + """,
+daily AS (
+  SELECT publish_date, topic, avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment, count(*) AS article_count
+  FROM silver_rows GROUP BY publish_date, topic)
+"""
+
+_FEATURES_CTE = SILVER_CTE_SQL + """,
+lagged AS (
+  SELECT *, (epoch_us(try_cast(extracted_at AS TIMESTAMPTZ)) - epoch_us(ts)) / 1e6 AS lag
+  FROM silver_rows)
+"""
+
+ARTICLES_TODAY_SQL = SILVER_CTE_SQL + """
+SELECT topic, count(*) AS articles, count(DISTINCT url) AS distinct_urls
+FROM silver_rows WHERE publish_date = DATE '2026-07-15'
+GROUP BY ROLLUP (topic)"""
+
+AVERAGE_SENTIMENT_SQL = SILVER_CTE_SQL + """
+SELECT count(*) AS articles, avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment FROM silver_rows"""
+
+HIGH_IMPACT_ALERTS_SQL = SILVER_CTE_SQL + """
+SELECT url, topic, title, extracted_at, publish_timestamp, sentiment_label, impact_score
+FROM silver_rows WHERE impact_score >= 2.5"""
+
+SENTIMENT_OVER_TIME_SQL = _DAILY_CTE + """
+SELECT publish_date,
+       max(avg_sentiment) FILTER (WHERE topic = 'bitcoin') AS bitcoin,
+       max(avg_sentiment) FILTER (WHERE topic = 'gold') AS gold,
+       max(avg_sentiment) FILTER (WHERE topic = 'silver') AS silver
+FROM daily WHERE publish_date IS NOT NULL AND topic IN ('bitcoin', 'gold', 'silver')
+GROUP BY publish_date ORDER BY publish_date"""
+
+COMMODITY_DISTRIBUTION_SQL = SILVER_CTE_SQL + """,
+m AS (SELECT unnest(mentioned_commodities) AS commodity, sentiment_polarity FROM silver_rows),
+per AS (SELECT commodity, count(*) AS mentions, avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment
+        FROM m GROUP BY commodity)
+SELECT commodity, mentions, mentions / sum(mentions) OVER () AS share, avg_sentiment FROM per"""
+
+RECENT_HEADLINES_SQL = SILVER_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY publish_timestamp DESC, url ASC NULLS FIRST, topic ASC NULLS FIRST,
+                               extracted_at ASC NULLS FIRST) AS INTEGER) AS rank,
+       clean_title, url, topic, source, publish_timestamp, sentiment_label, sentiment_polarity
+FROM silver_rows WHERE publish_timestamp IS NOT NULL
+ORDER BY rank LIMIT 20"""
+
+TRADING_SIGNAL_SQL = _DAILY_CTE + """
+SELECT publish_date, topic, avg_sentiment, article_count,
+       CASE WHEN avg_sentiment > 0.1 THEN 'bullish' WHEN avg_sentiment < -0.1 THEN 'bearish'
+            ELSE 'neutral' END AS signal
+FROM daily WHERE publish_date IS NOT NULL"""
+
+ROLLING_SENTIMENT_7D_SQL = SILVER_CTE_SQL + """,
+d AS (SELECT topic, publish_date, count(*) AS n, sum(CAST(sentiment_polarity AS DOUBLE)) AS sp
+      FROM silver_rows WHERE publish_date IS NOT NULL GROUP BY topic, publish_date)
+SELECT a.topic, a.publish_date, sum(b.n) AS articles_7d, sum(b.sp) / sum(b.n) AS rolling_sentiment
+FROM d a JOIN d b ON a.topic = b.topic AND b.publish_date BETWEEN a.publish_date - 6 AND a.publish_date
+GROUP BY a.topic, a.publish_date"""
+
+CUMULATIVE_SENTIMENT_INDEX_SQL = _DAILY_CTE + """
+SELECT topic, publish_date, avg_sentiment,
+       sum(avg_sentiment) OVER (PARTITION BY topic ORDER BY publish_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sentiment_index
+FROM daily WHERE publish_date IS NOT NULL"""
+
+SIGNAL_CHANGES_SQL = _DAILY_CTE + """,
+s AS (SELECT topic, publish_date,
+             CASE WHEN avg_sentiment > 0.1 THEN 'bullish' WHEN avg_sentiment < -0.1 THEN 'bearish'
+                  ELSE 'neutral' END AS signal
+      FROM daily WHERE publish_date IS NOT NULL),
+p AS (SELECT *, lag(publish_date) OVER (PARTITION BY topic ORDER BY publish_date) AS previous_date,
+             lag(signal) OVER (PARTITION BY topic ORDER BY publish_date) AS previous_signal FROM s)
+SELECT topic, publish_date, previous_date, previous_signal, signal
+FROM p WHERE previous_date IS NOT NULL AND signal <> previous_signal"""
+
+SENTIMENT_VOLATILITY_WEEKLY_SQL = SILVER_CTE_SQL + """
+SELECT topic, CAST(date_trunc('week', publish_date) AS DATE) AS week_start, count(*) AS articles,
+       avg(CAST(sentiment_polarity AS DOUBLE)) AS mean_polarity,
+       stddev_samp(CAST(sentiment_polarity AS DOUBLE)) AS std_polarity,
+       min(CAST(sentiment_polarity AS DOUBLE)) AS min_polarity,
+       max(CAST(sentiment_polarity AS DOUBLE)) AS max_polarity
+FROM silver_rows WHERE publish_date IS NOT NULL GROUP BY ALL"""
+
+TOPIC_HOURLY_VOLUME_SQL = SILVER_CTE_SQL + """
+SELECT topic, CAST(publish_timestamp AS DATE) AS publish_day, publish_hour, count(*) AS articles,
+       count(DISTINCT url) AS distinct_urls
+FROM silver_rows WHERE publish_timestamp IS NOT NULL GROUP BY ALL"""
+
+WEEKDAY_HOUR_PROFILE_SQL = SILVER_CTE_SQL + """,
+share AS (SELECT topic, count(*) FILTER (WHERE is_market_hours) / count(*) AS topic_market_share
+          FROM silver_rows GROUP BY topic)
+SELECT s.topic, publish_day_of_week, publish_hour, count(*) AS articles, any_value(topic_market_share) AS topic_market_share
+FROM silver_rows s JOIN share USING (topic) WHERE publish_timestamp IS NOT NULL GROUP BY ALL"""
+
+TICKER_MENTIONS_SQL = SILVER_CTE_SQL + """
+SELECT unnest(mentioned_tickers) AS ticker, url, topic, extracted_at, publish_date, sentiment_polarity,
+       impact_score
+FROM silver_rows"""
+
+_TICKER_DAILY_CTE = SILVER_CTE_SQL + """,
+tm AS (SELECT unnest(mentioned_tickers) AS ticker, url, publish_date, sentiment_polarity, impact_score
+       FROM silver_rows),
+td AS (SELECT ticker, publish_date, count(*) AS mentions, count(DISTINCT url) AS distinct_urls,
+              avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment, avg(impact_score) AS avg_impact
+       FROM tm GROUP BY ticker, publish_date)
+"""
+
+TICKER_DAILY_SENTIMENT_SQL = _TICKER_DAILY_CTE + " SELECT * FROM td"
+
+TOP_TICKERS_DAILY_SQL = _TICKER_DAILY_CTE + """,
+r AS (SELECT publish_date, CAST(row_number() OVER (PARTITION BY publish_date ORDER BY mentions DESC, ticker)
+                                AS INTEGER) AS rank, ticker, mentions
+      FROM td WHERE publish_date IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10"""
+
+TICKER_MENTION_SPIKES_SQL = _TICKER_DAILY_CTE + """,
+d AS (SELECT ticker, publish_date, mentions FROM td WHERE publish_date IS NOT NULL),
+sb AS (SELECT a.ticker, a.publish_date, a.mentions,
+             coalesce(sum(p.mentions), 0) / 7.0 AS baseline
+      FROM d a LEFT JOIN d p ON p.ticker = a.ticker
+                            AND p.publish_date BETWEEN a.publish_date - 7 AND a.publish_date - 1
+      GROUP BY a.ticker, a.publish_date, a.mentions)
+SELECT ticker, publish_date, mentions, CAST(baseline AS DOUBLE) AS baseline,
+       CASE WHEN baseline > 0 THEN mentions / baseline END AS ratio
+FROM sb WHERE mentions >= 5 AND mentions >= 3 * baseline"""
+
+TICKER_FIRST_SEEN_SQL = SILVER_CTE_SQL + """,
+tm AS (SELECT unnest(mentioned_tickers) AS ticker, url, source, publish_timestamp FROM silver_rows),
+f AS (SELECT ticker, min(publish_timestamp) AS first_seen, count(*) AS total_mentions FROM tm GROUP BY ticker),
+r AS (SELECT ticker, url, source, row_number() OVER (PARTITION BY ticker
+                                   ORDER BY publish_timestamp, url NULLS FIRST, source NULLS FIRST) AS rn
+      FROM tm WHERE publish_timestamp IS NOT NULL)
+SELECT f.ticker, first_seen, r.url AS first_url, r.source AS first_source, total_mentions
+FROM f JOIN r ON r.ticker = f.ticker AND r.rn = 1"""
+
+COMMODITY_COOCCURRENCE_SQL = SILVER_CTE_SQL + """,
+c AS (SELECT row_number() OVER () AS k, list_sort(list_distinct(mentioned_commodities)) AS cs,
+             sentiment_polarity FROM silver_rows),
+e AS (SELECT k, unnest(cs) AS c, sentiment_polarity FROM c)
+SELECT a.c AS commodity_a, b.c AS commodity_b, count(*) AS articles,
+       avg(CAST(a.sentiment_polarity AS DOUBLE)) AS avg_sentiment
+FROM e a JOIN e b ON a.k = b.k AND a.c < b.c GROUP BY ALL"""
+
+TICKER_COOCCURRENCE_SQL = SILVER_CTE_SQL + """,
+u AS (SELECT url, unnest(mentioned_tickers) AS t FROM silver_rows WHERE url IS NOT NULL),
+ut AS (SELECT DISTINCT url, t FROM u),
+d AS (SELECT url, min(publish_date) AS d FROM silver_rows WHERE url IS NOT NULL GROUP BY url)
+SELECT a.t AS ticker_a, b.t AS ticker_b, count(*) AS articles, min(d.d) AS first_date
+FROM ut a JOIN ut b ON a.url = b.url AND a.t < b.t JOIN d ON d.url = a.url
+GROUP BY ALL HAVING count(*) >= 2"""
+
+SOURCE_QUALITY_REPORT_SQL = SILVER_CTE_SQL + """,
+g AS (SELECT source, count(*) AS rows, count(DISTINCT url) AS distinct_urls,
+             count(*) FILTER (WHERE title IS NULL) AS null_title,
+             count(*) FILTER (WHERE content IS NULL) AS null_content,
+             count(*) FILTER (WHERE author IS NULL) AS null_author,
+             count(*) FILTER (WHERE ts IS NULL) AS bad_time,
+             count(*) FILTER (WHERE title = '[Removed]') AS removed
+      FROM silver_rows GROUP BY source),
+x AS (SELECT source, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM raw_articles) GROUP BY source)
+SELECT g.*, rows - distinct_rows AS exact_repeats FROM g JOIN x USING (source)"""
+
+INACTIVE_SOURCE_ARTICLES_SQL = """
+SELECT a.source, CASE WHEN s.source IS NULL THEN 'unknown' ELSE 'inactive' END AS status,
+       count(*) AS rows, max(a.extracted_at) AS last_extracted_at
+FROM raw_articles a LEFT JOIN news_sources s ON s.source = a.source
+WHERE s.source IS NULL OR NOT s.active GROUP BY ALL"""
+
+REFETCH_HISTORY_SQL = """
+SELECT url, topic, count(*) AS fetches, count(DISTINCT extracted_at) AS distinct_fetches,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+       count(DISTINCT description) AS description_versions
+FROM raw_articles WHERE url IS NOT NULL GROUP BY url, topic"""
+
+CROSS_TOPIC_ARTICLES_SQL = """
+SELECT url, list_sort(list_distinct(list(topic))) AS topics, count(*) AS rows
+FROM raw_articles WHERE url IS NOT NULL GROUP BY url HAVING count(DISTINCT topic) >= 2"""
+
+SOURCE_TOPIC_VOLUME_SQL = """
+WITH per AS (SELECT source, topic, count(*) AS rows, count(DISTINCT url) AS distinct_urls
+             FROM raw_articles GROUP BY source, topic)
+SELECT per.source, topic, provider, country, rows, distinct_urls,
+       rows / sum(rows) OVER (PARTITION BY per.source) AS share_of_source
+FROM per LEFT JOIN news_sources s ON s.source = per.source"""
+
+EXTRACTION_LAG_REPORT_SQL = _FEATURES_CTE + """
+SELECT source, count(*) AS timed_rows, count(*) FILTER (WHERE lag > 86400) AS late_rows,
+       count(*) FILTER (WHERE lag < 0) AS early_rows, avg(lag) AS mean_lag_s, max(lag) AS max_lag_s
+FROM lagged WHERE lag IS NOT NULL GROUP BY source"""
+
+LATE_ARRIVALS_SQL = _FEATURES_CTE + """
+SELECT url, topic, source, publish_date, extraction_date, lag / 86400.0 AS lag_days
+FROM lagged WHERE lag > 86400"""
+
+MULTI_SOURCE_UNION_SQL = """
+SELECT 'raw_articles' AS feed, source, topic, title, description, content, url, author, published_at,
+       extracted_at, extraction_date, ingestion_timestamp AT TIME ZONE 'UTC' AS ingestion_timestamp,
+       ingestion_date
+FROM raw_articles
+UNION ALL
+SELECT 'feed_items', source, topic, title, NULL, content, url, NULL, published_at, extracted_at,
+       extraction_date, ingestion_timestamp AT TIME ZONE 'UTC', ingestion_date
+FROM feed_items"""
+
+ANNOTATOR_DISAGREEMENTS_SQL = """
+WITH l AS (SELECT url, annotator, labeled_at, lower(trim(label)) AS label FROM article_labels
+           WHERE label IS NOT NULL)
+SELECT url, list_sort(list_distinct(list(label))) AS labels, count(DISTINCT annotator) AS annotators,
+       max(labeled_at) AT TIME ZONE 'UTC' AS last_labeled_at
+FROM l GROUP BY url HAVING count(DISTINCT label) >= 2"""
+
+LABEL_AGREEMENT_SQL = SILVER_CTE_SQL + """,
+l AS (SELECT url, lower(trim(label)) AS label FROM article_labels),
+c AS (SELECT url, label, count(*) AS n FROM l WHERE label IN ('positive', 'negative', 'neutral')
+      GROUP BY url, label),
+a AS (SELECT url, label AS analyst_label FROM
+        (SELECT *, row_number() OVER (PARTITION BY url ORDER BY n DESC, label) AS rn FROM c) WHERE rn = 1),
+p AS (SELECT url, sentiment_label AS predicted_label FROM
+        (SELECT url, sentiment_label, row_number() OVER (PARTITION BY url
+                 ORDER BY extracted_at DESC, topic DESC) AS rn FROM silver_rows WHERE url IS NOT NULL)
+      WHERE rn = 1)
+SELECT analyst_label, predicted_label, count(*) AS urls FROM a JOIN p USING (url) GROUP BY ALL"""

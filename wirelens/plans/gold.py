@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wirelens.operators import enrich as E
 from wirelens.operators import gold as G
-from wirelens.plans.common import bronze, lexicon, log, new_table, silver
+from wirelens.plans.common import SILVER_CTE_SQL, bronze, lexicon, log, new_table, silver
 from wirelens.schemas import SILVER_PARTITIONS
 from wirelens.tables import Table
 
@@ -111,3 +111,69 @@ def refresh_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         table.replace(build(s))
         counts.append((name, table.read().count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the
+# queries above whose result is fully determined by their inputs.
+ARTICLE_SENTIMENT_SQL = SILVER_CTE_SQL + """
+SELECT url, topic, extracted_at, sentiment_polarity, sentiment_subjectivity, sentiment_label
+FROM silver_rows"""
+
+PUBLISH_TIME_FEATURES_SQL = SILVER_CTE_SQL + """
+SELECT published_at, publish_timestamp, publish_date, publish_hour, publish_day_of_week, is_market_hours
+FROM silver_rows"""
+
+DAILY_SENTIMENT_SQL = SILVER_CTE_SQL + """
+SELECT publish_date, topic, avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment,
+       count(*) AS article_count,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_count,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_count,
+       count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral_count,
+       avg(impact_score) AS avg_impact_score, max(impact_score) AS max_impact_score
+FROM silver_rows GROUP BY publish_date, topic
+ORDER BY publish_date ASC NULLS FIRST, topic"""
+
+COMMODITY_MENTIONS_SQL = SILVER_CTE_SQL + """
+SELECT publish_date, topic, unnest(mentioned_commodities) AS commodity, sentiment_polarity, impact_score
+FROM silver_rows"""
+
+COMMODITY_ANALYSIS_SQL = SILVER_CTE_SQL + """,
+m AS (SELECT publish_date, unnest(mentioned_commodities) AS commodity, sentiment_polarity, impact_score
+      FROM silver_rows)
+SELECT commodity, publish_date, count(*) AS mention_count,
+       avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment, avg(impact_score) AS avg_impact
+FROM m GROUP BY commodity, publish_date"""
+
+TOP_BY_IMPACT_SQL = SILVER_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY impact_score DESC, url ASC NULLS FIRST, topic ASC NULLS FIRST,
+                               extracted_at ASC NULLS FIRST) AS INTEGER) AS rank,
+       url, topic, extracted_at, title, impact_score
+FROM silver_rows
+ORDER BY impact_score DESC, url ASC NULLS FIRST, topic ASC NULLS FIRST, extracted_at ASC NULLS FIRST
+LIMIT 100"""
+
+DEDUP_TITLE_DATE_SQL = SILVER_CTE_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title, publish_date
+                               ORDER BY impact_score DESC, url ASC NULLS FIRST, topic ASC NULLS FIRST,
+                                        extracted_at ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY title, publish_date) AS copies
+  FROM silver_rows)
+SELECT title, publish_date, url, topic, extracted_at, impact_score, copies FROM ranked WHERE rn = 1"""
+
+HIGH_IMPACT_ARTICLES_SQL = SILVER_CTE_SQL + """,
+top AS (
+  SELECT title, url, topic, sentiment_label, sentiment_polarity, impact_score, mentioned_commodities,
+         mentioned_tickers, publish_date, publish_timestamp
+  FROM silver_rows
+  ORDER BY impact_score DESC, url ASC NULLS FIRST, topic ASC NULLS FIRST, title ASC NULLS FIRST,
+           publish_timestamp ASC NULLS FIRST
+  LIMIT 100),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title, publish_date
+                               ORDER BY impact_score DESC, url ASC NULLS FIRST, topic ASC NULLS FIRST,
+                                        title ASC NULLS FIRST, publish_timestamp ASC NULLS FIRST) AS rn
+  FROM top)
+SELECT title, url, topic, sentiment_label, sentiment_polarity, impact_score, mentioned_commodities,
+       mentioned_tickers, publish_date, publish_timestamp
+FROM ranked WHERE rn = 1"""

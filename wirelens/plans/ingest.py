@@ -71,3 +71,36 @@ def fetch_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(API_KEY_CONF, None)
     fetcher = FE.http_fetcher(key) if key else FE.offline_fetcher()
     return FE.fetch_responses(requests, fetcher)
+
+
+# Reference SQL (DuckDB). A good response is a 200 whose body is a JSON object.
+_GOOD_RESPONSES_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN status_code = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
+  FROM news_responses),
+el AS (
+  SELECT response_id, source, topic, requested_at,
+         unnest(CASE WHEN json_type(body -> 'articles') = 'ARRAY' THEN CAST(body -> 'articles' AS JSON[])
+                     ELSE [] END) AS a,
+         generate_subscripts(CASE WHEN json_type(body -> 'articles') = 'ARRAY'
+                                  THEN CAST(body -> 'articles' AS JSON[]) ELSE [] END, 1) - 1 AS position
+  FROM r WHERE ok)
+"""
+
+PARSE_PAYLOADS_SQL = _GOOD_RESPONSES_SQL + """
+SELECT response_id, CAST(position AS INTEGER) AS position, a -> 'source' ->> 'name' AS publisher,
+       a ->> 'author' AS author, a ->> 'title' AS title, a ->> 'description' AS description,
+       a ->> 'url' AS url, a ->> 'publishedAt' AS published_at, a ->> 'content' AS content
+FROM el"""
+
+FETCH_STATUS_REPORT_SQL = """
+WITH r AS (
+  SELECT source, topic,
+         CASE WHEN status_code = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok, body
+  FROM news_responses)
+SELECT source, topic, count(*) AS requests, count(*) FILTER (WHERE ok) AS ok_responses,
+       count(*) FILTER (WHERE NOT ok) AS failed_responses,
+       coalesce(sum(CASE WHEN ok THEN (CASE WHEN json_type(body -> 'articles') = 'ARRAY'
+                                            THEN json_array_length(body -> 'articles') ELSE 0 END)
+                         ELSE 0 END), 0)::BIGINT AS articles
+FROM r GROUP BY source, topic"""
