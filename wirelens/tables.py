@@ -92,16 +92,20 @@ class Table:
     # --- versions -----------------------------------------------------------------
     def versions(self) -> list[str]:
         """Committed versions, oldest first."""
-        return [v for v in self.fs.children(self.path)
-                if v.startswith("v") and self.fs.exists(f"{self.path}/{v}/{SUCCESS}")]
+        return [v for v in self._version_names() if self.fs.exists(f"{self.path}/{v}/{SUCCESS}")]
+
+    def _version_names(self) -> list[str]:
+        return [n for n in self.fs.children(self.path) if n.startswith("v") and n[1:].isdigit()]
 
     def current_version(self) -> str | None:
-        v = self.versions()
-        return v[-1] if v else None
+        """The newest committed version (checked from the newest down)."""
+        for v in reversed(self._version_names()):
+            if self.fs.exists(f"{self.path}/{v}/{SUCCESS}"):
+                return v
+        return None
 
     def _next_version(self) -> str:
-        names = [n for n in self.fs.children(self.path) if n.startswith("v") and n[1:].isdigit()]
-        last = max((int(n[1:]) for n in names), default=0)
+        last = max((int(n[1:]) for n in self._version_names()), default=0)
         return f"v{last + 1:08d}"
 
     def exists(self) -> bool:
