@@ -6,6 +6,7 @@ functions), so they run inside the JVM next to the scan with no Python worker.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -75,10 +76,11 @@ def commodities(text: Column | str,
     ``whole_word`` a keyword must stand between non-word characters.
     """
     lowered = F.lower(_col(text))
-    kw = F.array(*[F.lit(k) for k in keywords])
     if whole_word:
-        return F.filter(kw, lambda k: lowered.rlike(F.concat(F.lit("(?<![\\p{L}\\p{N}_])"),
-                                                              k, F.lit("(?![\\p{L}\\p{N}_])"))))
+        found = F.array(*[F.when(lowered.rlike(r"(?<![\p{L}\p{N}_])" + re.escape(k) + r"(?![\p{L}\p{N}_])"),
+                                 F.lit(k)) for k in keywords])
+        return F.filter(found, lambda k: k.isNotNull())
+    kw = F.array(*[F.lit(k) for k in keywords])
     return F.filter(kw, lambda k: F.instr(lowered, k) > 0)
 
 
