@@ -73,3 +73,17 @@ def test_registered_stream_jobs_match_batch(spark, sf0001):
     from wirelens.operators.dashboard import high_impact_alerts
     assert_same_rows(J.stream_high_impact_alerts(spark, sf0001).collect(),
                      high_impact_alerts(enrich_articles(raw, lex)).collect())
+
+
+def test_stream_dedup_keeps_first_fetch_per_key(spark, odd):
+    from pyspark.sql import Window
+
+    from wirelens.streaming import dedup as D
+    raw = read_table(spark, odd, "raw_articles")
+    got = J.stream_dedup_articles(spark, odd).collect()
+    keyed = raw.where(F.col("url").isNotNull())
+    w = Window.partitionBy("url", "topic").orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("extracted_at", "source", "title", "description", "published_at")])
+    firsts = keyed.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*D.OUT_COLS)
+    nulls = raw.where(F.col("url").isNull()).select(*D.OUT_COLS)
+    assert_same_rows(got, firsts.unionByName(nulls).collect())

@@ -32,7 +32,7 @@ from wirelens.plans.common import lexicon
 from wirelens.schemas import BRONZE, BRONZE_PARTITIONS, NEWS_RESPONSES, SILVER_PARTITIONS
 from wirelens.session import job_folder
 from wirelens.sources.responses import bronze_rows
-from wirelens.tables import Table
+from wirelens.tables import Table, ensure_folder
 
 
 @dataclass
@@ -152,3 +152,29 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = enrich_stream(_bronze_stream(spark, data_dir), lexicon(spark, data_dir))
     _drain(run_daily_sentiment_stream(silver, gold, f"{root}/checkpoint"))
     return gold.read().orderBy(F.col("publish_date").asc_nulls_first(), "topic")
+
+
+def stream_dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First fetch per (url, topic) from the Bronze stream; return the emitted rows.
+
+    The Bronze file stream is unioned with a control stream in this job's own
+    folder. After the stream has caught up, two end-of-input markers are landed
+    there and the query is restarted from its checkpoint, which emits the keys
+    still held back by the lateness allowance.
+    """
+    from wirelens.streaming import dedup as D
+
+    run = StreamRun.fresh(spark, "stream_dedup_articles")
+    control = f"{run.output}_control"
+    ensure_folder(spark, control)
+
+    def start():
+        data = _bronze_stream(spark, data_dir)
+        # Each marker is its own small dataset folder; the glob lists their files.
+        markers = file_stream(spark, f"{control}/*", BRONZE, max_files_per_trigger=1)
+        return to_file_sink(D.first_fetch_stream(data.unionByName(markers)), run)
+
+    _drain(start())
+    D.flush(spark, control)
+    _drain(start())
+    return _read_output(spark, run).select(*D.OUT_COLS)

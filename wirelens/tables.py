@@ -80,6 +80,12 @@ class _FileSystem:
         return counts
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist."""
+    fs = _FileSystem(spark, path)
+    fs._fs.mkdirs(fs._p(path))
+
+
 class Table:
     """One table: a folder of committed version folders and a declared schema."""
 
