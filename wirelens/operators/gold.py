@@ -16,18 +16,22 @@ HIGH_IMPACT_COLUMNS = ["title", "url", "topic", "sentiment_label", "sentiment_po
                        "publish_date", "publish_timestamp"]
 
 
-def daily_sentiment(silver: DataFrame) -> DataFrame:
-    """Per (publish_date, topic): mean polarity, label counts, mean and max impact."""
+def daily_sentiment(silver: DataFrame, ordered: bool = True) -> DataFrame:
+    """Per (publish_date, topic): mean polarity, label counts, mean and max impact.
+
+    Sorted by date (NULL first) and topic; pass ``ordered=False`` when the
+    result is only written, since stored files keep no order.
+    """
     label = F.col("sentiment_label")
-    return (silver.groupBy("publish_date", "topic")
+    out = (silver.groupBy("publish_date", "topic")
             .agg(F.avg("sentiment_polarity").alias("avg_sentiment"),
                  F.count(F.lit(1)).alias("article_count"),
                  F.count_if(label == "positive").alias("positive_count"),
                  F.count_if(label == "negative").alias("negative_count"),
                  F.count_if(label == "neutral").alias("neutral_count"),
                  F.avg("impact_score").alias("avg_impact_score"),
-                 F.max("impact_score").alias("max_impact_score"))
-            .orderBy(F.col("publish_date").asc_nulls_first(), F.col("topic").asc_nulls_first()))
+                 F.max("impact_score").alias("max_impact_score")))
+    return out.orderBy(F.col("publish_date").asc_nulls_first(), F.col("topic").asc_nulls_first()) if ordered else out
 
 
 def commodity_mentions(silver: DataFrame) -> DataFrame:
@@ -37,14 +41,16 @@ def commodity_mentions(silver: DataFrame) -> DataFrame:
                          "sentiment_polarity", "impact_score")
 
 
-def commodity_analysis(silver: DataFrame) -> DataFrame:
-    """Per (commodity, publish_date): mentioning rows, mean polarity, mean impact."""
-    return (commodity_mentions(silver)
+def commodity_analysis(silver: DataFrame, ordered: bool = True) -> DataFrame:
+    """Per (commodity, publish_date): mentioning rows, mean polarity, mean impact (most mentioned first)."""
+    out = (commodity_mentions(silver)
             .groupBy("commodity", "publish_date")
             .agg(F.count(F.lit(1)).alias("mention_count"),
                  F.avg("sentiment_polarity").alias("avg_sentiment"),
-                 F.avg("impact_score").alias("avg_impact"))
-            .orderBy(F.desc("mention_count"), F.col("commodity"), F.col("publish_date").asc_nulls_first()))
+                 F.avg("impact_score").alias("avg_impact")))
+    if not ordered:
+        return out
+    return out.orderBy(F.desc("mention_count"), F.col("commodity"), F.col("publish_date").asc_nulls_first())
 
 
 def _impact_order(*tie_break: str) -> list[Column]:

@@ -61,13 +61,13 @@ def _replace_gold(spark: SparkSession, job: str, name: str, df: DataFrame) -> Ta
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment per topic, stored as a Gold table and read back sorted."""
     table = _replace_gold(spark, "daily_sentiment", "daily_sentiment",
-                          G.daily_sentiment(silver(spark, data_dir)))
+                          G.daily_sentiment(silver(spark, data_dir), ordered=False))
     return table.read().orderBy(F.col("publish_date").asc_nulls_first(), "topic")
 
 
 def commodity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _replace_gold(spark, "commodity_analysis", "commodity_analysis",
-                          G.commodity_analysis(silver(spark, data_dir)))
+                          G.commodity_analysis(silver(spark, data_dir), ordered=False))
     return table.read().orderBy(F.desc("mention_count"), "commodity",
                                 F.col("publish_date").asc_nulls_first())
 
@@ -104,8 +104,8 @@ def refresh_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot.replace(silver(spark, data_dir))
     s = snapshot.read()
     counts = []
-    for name, build in (("daily_sentiment", G.daily_sentiment),
-                        ("commodity_analysis", G.commodity_analysis),
+    for name, build in (("daily_sentiment", lambda df: G.daily_sentiment(df, ordered=False)),
+                        ("commodity_analysis", lambda df: G.commodity_analysis(df, ordered=False)),
                         ("high_impact_articles", G.high_impact_articles)):
         table = new_table(spark, job, name)
         table.replace(build(s))
