@@ -50,6 +50,7 @@ CASES = [
     (A.multi_source_union, A.MULTI_SOURCE_UNION_SQL),
     (A.annotator_disagreements, A.ANNOTATOR_DISAGREEMENTS_SQL),
     (A.label_agreement, A.LABEL_AGREEMENT_SQL),
+    (A.source_sentiment_bias, A.SOURCE_SENTIMENT_BIAS_SQL),
 ]
 
 

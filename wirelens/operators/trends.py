@@ -140,3 +140,25 @@ def trending_terms(bronze: DataFrame, top: int = 20, min_df: int = 3, lookback_d
             .withColumn("rank", F.row_number().over(rank_w))
             .where(F.col("rank") <= top)
             .select("publish_date", "rank", "term", "df", "score"))
+
+
+def source_sentiment_bias(silver: DataFrame) -> DataFrame:
+    """Per source: how its mean polarity differs from the topic-days it covers.
+
+    expected_sentiment is the mean, over the source's rows, of the mean
+    polarity of all rows sharing the row's (topic, publish_date) (a NULL date
+    forms its own group); bias = avg_sentiment - expected_sentiment. A source
+    leaning bullish or bearish beyond its topic mix shows a clearly non-zero
+    bias. Everything is computed on per-(source, topic, day) aggregates, so a
+    hot topic-day never lands on one task.
+    """
+    p = F.col("sentiment_polarity").cast("double")
+    cells = silver.groupBy("source", "topic", "publish_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(p).alias("sp"))
+    td = cells.groupBy("topic", "publish_date").agg((F.sum("sp") / F.sum("n")).alias("td_mean"))
+    on = (cells["topic"] == td["topic"]) & cells["publish_date"].eqNullSafe(td["publish_date"])
+    joined = cells.join(td, on).select(cells["source"], "n", "sp", "td_mean")
+    return (joined.groupBy("source")
+            .agg(F.sum("n").alias("articles"), (F.sum("sp") / F.sum("n")).alias("avg_sentiment"),
+                 (F.sum(F.col("n") * F.col("td_mean")) / F.sum("n")).alias("expected_sentiment"))
+            .withColumn("bias", F.col("avg_sentiment") - F.col("expected_sentiment")))

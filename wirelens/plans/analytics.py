@@ -94,6 +94,10 @@ def sentiment_volatility_weekly(spark: SparkSession, data_dir: str) -> DataFrame
     return TR.sentiment_volatility_weekly(silver(spark, data_dir))
 
 
+def source_sentiment_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.source_sentiment_bias(silver(spark, data_dir))
+
+
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.topic_hourly_volume(bronze(spark, data_dir))
 
@@ -424,3 +428,12 @@ p AS (SELECT url, sentiment_label AS predicted_label FROM
                  ORDER BY extracted_at DESC, topic DESC) AS rn FROM silver_rows WHERE url IS NOT NULL)
       WHERE rn = 1)
 SELECT analyst_label, predicted_label, count(*) AS urls FROM a JOIN p USING (url) GROUP BY ALL"""
+
+SOURCE_SENTIMENT_BIAS_SQL = SILVER_CTE_SQL + """,
+td AS (SELECT topic, publish_date, avg(CAST(sentiment_polarity AS DOUBLE)) AS td_mean
+       FROM silver_rows GROUP BY topic, publish_date),
+r AS (SELECT s.source, CAST(s.sentiment_polarity AS DOUBLE) AS p, td.td_mean
+      FROM silver_rows s JOIN td ON s.topic = td.topic AND s.publish_date IS NOT DISTINCT FROM td.publish_date)
+SELECT source, count(*) AS articles, avg(p) AS avg_sentiment, avg(td_mean) AS expected_sentiment,
+       avg(p) - avg(td_mean) AS bias
+FROM r GROUP BY source"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,9 +55,10 @@ def incremental_enrich_run(batch: DataFrame, lexicon_df: DataFrame, silver: Tabl
     recognised by their fetch identity and skipped. Exact repeats inside one
     batch are all kept.
     """
-    fresh = new_bronze_rows(batch, silver)
+    read = Observation("incremental_rows_read")
+    fresh = new_bronze_rows(batch.observe(read, F.count(F.lit(1)).alias("rows")), silver)
     report = write_silver(enrich_articles(fresh, lexicon_df, as_of=as_of), silver, compact=False)
-    report["rows_skipped"] = batch.count() - report["rows_written"]
+    report["rows_skipped"] = int(read.get["rows"]) - report["rows_written"]
     log.info("incremental enrich: %s", report)
     return report
 
