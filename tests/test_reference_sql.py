@@ -8,6 +8,8 @@ from tests.conftest import assert_same_rows, duck
 from wirelens.plans import analytics as A
 from wirelens.plans import gold as G
 from wirelens.plans import ingest as I
+from wirelens.plans import pipeline as P
+from wirelens.streaming import jobs as J
 
 CASES = [
     (G.article_sentiment, G.ARTICLE_SENTIMENT_SQL),
@@ -51,6 +53,17 @@ CASES = [
     (A.annotator_disagreements, A.ANNOTATOR_DISAGREEMENTS_SQL),
     (A.label_agreement, A.LABEL_AGREEMENT_SQL),
     (A.source_sentiment_bias, A.SOURCE_SENTIMENT_BIAS_SQL),
+    (A.commodity_sentiment_trend, A.COMMODITY_SENTIMENT_TREND_SQL),
+    (A.sentiment_zscore_alerts, A.SENTIMENT_ZSCORE_ALERTS_SQL),
+    (A.feed_symbol_agreement, A.FEED_SYMBOL_AGREEMENT_SQL),
+    (P.reprocess_extraction_dates, P.REPROCESS_EXTRACTION_DATES_SQL),
+    (P.daily_sentiment_incremental, P.DAILY_SENTIMENT_INCREMENTAL_SQL),
+    (P.bronze_schema_evolution, P.BRONZE_SCHEMA_EVOLUTION_SQL),
+    (P.quarantine_invalid_articles, P.QUARANTINE_INVALID_ARTICLES_SQL),
+    (J.stream_enrich, J.STREAM_ENRICH_SQL),
+    (J.stream_high_impact_alerts, J.STREAM_HIGH_IMPACT_ALERTS_SQL),
+    (J.stream_daily_sentiment, J.STREAM_DAILY_SENTIMENT_SQL),
+    (J.stream_dedup_articles, J.STREAM_DEDUP_ARTICLES_SQL),
 ]
 
 

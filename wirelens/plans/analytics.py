@@ -437,3 +437,39 @@ r AS (SELECT s.source, CAST(s.sentiment_polarity AS DOUBLE) AS p, td.td_mean
 SELECT source, count(*) AS articles, avg(p) AS avg_sentiment, avg(td_mean) AS expected_sentiment,
        avg(p) - avg(td_mean) AS bias
 FROM r GROUP BY source"""
+
+COMMODITY_SENTIMENT_TREND_SQL = SILVER_CTE_SQL + """,
+m AS (SELECT unnest(mentioned_commodities) AS commodity, publish_date, sentiment_polarity FROM silver_rows),
+d AS (SELECT commodity, publish_date, count(*) AS n, sum(CAST(sentiment_polarity AS DOUBLE)) AS sp
+      FROM m WHERE publish_date IS NOT NULL GROUP BY commodity, publish_date)
+SELECT a.commodity, a.publish_date, sum(b.n) AS mentions_7d, sum(b.sp) / sum(b.n) AS rolling_sentiment
+FROM d a JOIN d b ON a.commodity = b.commodity AND b.publish_date BETWEEN a.publish_date - 6 AND a.publish_date
+GROUP BY a.commodity, a.publish_date"""
+
+SENTIMENT_ZSCORE_ALERTS_SQL = _DAILY_CTE + """,
+d AS (SELECT topic, publish_date, avg_sentiment FROM daily WHERE publish_date IS NOT NULL),
+zb AS (SELECT a.topic, a.publish_date, a.avg_sentiment, count(p.avg_sentiment) AS n,
+             avg(p.avg_sentiment) AS baseline_mean, stddev_samp(p.avg_sentiment) AS baseline_std
+      FROM d a LEFT JOIN d p ON p.topic = a.topic
+                            AND p.publish_date BETWEEN a.publish_date - 30 AND a.publish_date - 1
+      GROUP BY a.topic, a.publish_date, a.avg_sentiment)
+SELECT topic, publish_date, avg_sentiment, baseline_mean, baseline_std,
+       (avg_sentiment - baseline_mean) / baseline_std AS zscore
+FROM zb WHERE n >= 5 AND baseline_std > 0 AND abs((avg_sentiment - baseline_mean) / baseline_std) >= 2"""
+
+FEED_SYMBOL_AGREEMENT_SQL = r"""
+WITH f AS (
+  SELECT source,
+         list_distinct(list_filter(list_transform(coalesce(symbols, []), lambda s: upper(s)),
+                                   lambda s: s IS NOT NULL)) AS tagged,
+         list_distinct(list_filter(regexp_extract_all(concat_ws(' ', coalesce(title, ''), coalesce(content, '')),
+                                                      '[\p{L}\p{N}_]+'),
+                       lambda t: regexp_full_match(t, '[A-Z]{2,5}')
+                                 AND NOT list_contains(['THE', 'AND', 'FOR', 'ARE', 'BUT', 'NOT', 'YOU', 'ALL'], t)))
+           AS found
+  FROM feed_items)
+SELECT source, count(*) AS items, count(*) FILTER (WHERE len(tagged) > 0) AS tagged_items,
+       sum(len(list_intersect(tagged, found)))::BIGINT AS both,
+       sum(len(list_filter(tagged, lambda t: NOT list_contains(found, t))))::BIGINT AS tagged_only,
+       sum(len(list_filter(found, lambda t: NOT list_contains(tagged, t))))::BIGINT AS found_only
+FROM f GROUP BY source"""

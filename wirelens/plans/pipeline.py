@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from wirelens.operators import quality as Q
 from wirelens.operators.enrich import enrich_articles
-from wirelens.plans.common import bronze, lexicon, log, new_table
+from wirelens.plans.common import SILVER_CTE_SQL, bronze, lexicon, log, new_table
 from wirelens.plans.gold import write_silver
 from wirelens.schemas import BRONZE_PARTITIONS, FETCH_IDENTITY, SILVER_PARTITIONS
 from wirelens.sources.tables import read_table
@@ -305,3 +305,47 @@ def quarantine_invalid_articles(spark: SparkSession, data_dir: str) -> DataFrame
     write_silver(enrich_articles(valid, lexicon(spark, data_dir)), silver, compact=False)
     return quarantine.read()
 
+
+
+# Reference SQL (DuckDB) for the jobs above whose results do not depend on run time.
+REPROCESS_EXTRACTION_DATES_SQL = SILVER_CTE_SQL + """
+SELECT url, topic, extracted_at, extraction_date, sentiment_label, impact_score FROM silver_rows"""
+
+DAILY_SENTIMENT_INCREMENTAL_SQL = SILVER_CTE_SQL + """
+SELECT publish_date, topic, avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment,
+       count(*) AS article_count,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_count,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_count,
+       count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral_count,
+       avg(impact_score) AS avg_impact_score, max(impact_score) AS max_impact_score
+FROM silver_rows GROUP BY publish_date, topic"""
+
+UPSERT_LATEST_ARTICLES_SQL = SILVER_CTE_SQL + """,
+k AS (SELECT url, topic, extracted_at, description, sentiment_label, impact_score,
+             row_number() OVER (PARTITION BY url, topic
+                                ORDER BY extracted_at DESC, description DESC NULLS LAST,
+                                         sentiment_label DESC, impact_score DESC) AS rn,
+             count(*) OVER (PARTITION BY url, topic) AS fetches
+      FROM silver_rows WHERE url IS NOT NULL)
+SELECT url, topic, extracted_at, description, sentiment_label, impact_score, fetches FROM k WHERE rn = 1"""
+
+BRONZE_SCHEMA_EVOLUTION_SQL = """
+SELECT source, topic, title, description, content, url, author, published_at, extracted_at, extraction_date,
+       ingestion_timestamp AT TIME ZONE 'UTC' AS ingestion_timestamp, ingestion_date,
+       CAST(NULL AS VARCHAR) AS language, CAST(NULL AS VARCHAR[]) AS symbols
+FROM raw_articles
+UNION ALL
+SELECT source, topic, title, NULL, content, url, NULL, published_at, extracted_at, extraction_date,
+       ingestion_timestamp AT TIME ZONE 'UTC', ingestion_date, language, symbols
+FROM feed_items"""
+
+QUARANTINE_INVALID_ARTICLES_SQL = SILVER_CTE_SQL + r""",
+q AS (
+  SELECT url, topic, extracted_at, published_at,
+         CASE WHEN url IS NULL OR regexp_full_match(url, '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*') THEN 'missing_url'
+              WHEN title = '[Removed]' OR content = '[Removed]' THEN 'removed'
+              WHEN title IS NULL OR regexp_full_match(title, '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*') THEN 'missing_title'
+              WHEN ts IS NULL THEN 'bad_published_at'
+              WHEN ts > try_cast(extracted_at AS TIMESTAMPTZ) THEN 'published_after_fetch' END AS reason
+  FROM silver_rows)
+SELECT * FROM q WHERE reason IS NOT NULL"""

@@ -30,7 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Repartition round-robin when there are fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as planned
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirelens.operators import dashboard as DB
 from wirelens.operators.enrich import enrich_articles
-from wirelens.plans.common import lexicon
+from wirelens.plans.common import SILVER_CTE_SQL, lexicon
 from wirelens.schemas import BRONZE, BRONZE_PARTITIONS, NEWS_RESPONSES, SILVER_PARTITIONS
 from wirelens.session import job_folder
 from wirelens.sources.responses import bronze_rows
@@ -178,3 +178,34 @@ def stream_dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     D.flush(spark, control)
     _drain(start())
     return _read_output(spark, run).select(*D.OUT_COLS)
+
+
+# Reference SQL (DuckDB): once caught up, each stream equals its batch query.
+STREAM_ENRICH_SQL = SILVER_CTE_SQL + """
+SELECT source, topic, url, extracted_at, sentiment_polarity, sentiment_label, mentioned_commodities,
+       mentioned_tickers, impact_score, publish_date
+FROM silver_rows"""
+
+STREAM_HIGH_IMPACT_ALERTS_SQL = SILVER_CTE_SQL + """
+SELECT url, topic, title, extracted_at, publish_timestamp, sentiment_label, impact_score
+FROM silver_rows WHERE impact_score >= 2.5"""
+
+STREAM_DAILY_SENTIMENT_SQL = SILVER_CTE_SQL + """
+SELECT publish_date, topic, avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment,
+       count(*) AS article_count,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_count,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_count,
+       count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral_count,
+       avg(impact_score) AS avg_impact_score, max(impact_score) AS max_impact_score
+FROM silver_rows GROUP BY publish_date, topic"""
+
+STREAM_DEDUP_ARTICLES_SQL = """
+WITH k AS (
+  SELECT url, topic, source, title, description, extracted_at, published_at,
+         row_number() OVER (PARTITION BY url, topic
+                            ORDER BY extracted_at NULLS FIRST, source NULLS FIRST, title NULLS FIRST,
+                                     description NULLS FIRST, published_at NULLS FIRST) AS rn
+  FROM raw_articles WHERE url IS NOT NULL)
+SELECT url, topic, source, title, description, extracted_at, published_at FROM k WHERE rn = 1
+UNION ALL
+SELECT url, topic, source, title, description, extracted_at, published_at FROM raw_articles WHERE url IS NULL"""
