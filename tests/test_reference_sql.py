@@ -9,6 +9,7 @@ from wirelens.plans import analytics as A
 from wirelens.plans import gold as G
 from wirelens.plans import ingest as I
 from wirelens.plans import pipeline as P
+from wirelens.plans import steps as S
 from wirelens.streaming import jobs as J
 
 CASES = [
@@ -64,6 +65,16 @@ CASES = [
     (J.stream_high_impact_alerts, J.STREAM_HIGH_IMPACT_ALERTS_SQL),
     (J.stream_daily_sentiment, J.STREAM_DAILY_SENTIMENT_SQL),
     (J.stream_dedup_articles, J.STREAM_DEDUP_ARTICLES_SQL),
+    (S.table_scan, S.TABLE_SCAN_SQL),
+    (S.row_counts, S.ROW_COUNTS_SQL),
+    (S.extraction_stamps, S.EXTRACTION_STAMPS_SQL),
+    (S.clean_text, S.CLEAN_TEXT_SQL),
+    (S.article_text, S.ARTICLE_TEXT_SQL),
+    (S.extract_commodities, S.EXTRACT_COMMODITIES_SQL),
+    (S.extract_tickers, S.EXTRACT_TICKERS_SQL),
+    (S.mention_counts, S.MENTION_COUNTS_SQL),
+    (S.impact_score, S.IMPACT_SCORE_SQL),
+    (S.market_hours, S.MARKET_HOURS_SQL),
 ]
 
 

@@ -76,12 +76,14 @@ def commodities(text: Column | str,
     ``whole_word`` a keyword must stand between non-word characters.
     """
     lowered = F.lower(_col(text))
+    # One conditional per keyword, then drop the misses: no lambda, so code
+    # generation evaluates the lower-cased text once per row.
     if whole_word:
-        found = F.array(*[F.when(lowered.rlike(r"(?<![\p{L}\p{N}_])" + re.escape(k) + r"(?![\p{L}\p{N}_])"),
-                                 F.lit(k)) for k in keywords])
-        return F.filter(found, lambda k: k.isNotNull())
-    kw = F.array(*[F.lit(k) for k in keywords])
-    return F.filter(kw, lambda k: F.instr(lowered, k) > 0)
+        hits = [F.when(lowered.rlike(r"(?<![\p{L}\p{N}_])" + re.escape(k) + r"(?![\p{L}\p{N}_])"), F.lit(k))
+                for k in keywords]
+    else:
+        hits = [F.when(F.instr(lowered, k) > 0, F.lit(k)) for k in keywords]
+    return F.array_compact(F.array(*hits))
 
 
 def tickers(text: Column | str, stop_words: Sequence[str] = TICKER_STOP_WORDS) -> Column:
