@@ -132,3 +132,17 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame(rows, BRONZE)
     got = [r.reason for r in quarantine_reason(df).collect()]
     assert got == ["missing_url", "removed", "missing_title", "bad_published_at", "published_after_fetch", None]
+
+
+def test_summaries_can_read_a_stored_silver(spark, sf0001):
+    from wirelens.plans import gold as PG
+    raw, lex = inputs(spark, sf0001)
+    silver = new_table(spark, "test_stored_silver", "silver", SILVER_PARTITIONS)
+    silver.append(enrich_articles(raw, lex))
+    want = PG.top_by_impact(spark, sf0001).collect()
+    spark.conf.set("spark.wirelens.silverPath", silver.path)
+    try:
+        got = PG.top_by_impact(spark, sf0001).collect()
+    finally:
+        spark.conf.unset("spark.wirelens.silverPath")
+    assert_same_rows(got, want, ordered=True)

@@ -23,12 +23,22 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentiment_lexicon")
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows computed from the whole Bronze table.
+SILVER_PATH_CONF = "spark.wirelens.silverPath"
+
 
-    Enrichment is one narrow projection, so recomputing it next to the scan is
-    cheaper than a round trip through storage for a single summary.
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows: the stored Silver table if one is configured, else enriched Bronze.
+
+    Set ``spark.wirelens.silverPath`` to a Silver table written by
+    ``enrich_articles`` or ``incremental_enrich`` (a ``Table`` folder) and
+    every summary reads it, so one enrichment serves all of them. Without the
+    setting, Silver is computed from the whole Bronze table next to the scan:
+    enrichment is one narrow projection, cheaper than a storage round trip for
+    a single summary.
     """
+    stored = spark.conf.get(SILVER_PATH_CONF, None)
+    if stored:
+        return Table(spark, stored).read()
     return enrich_articles(bronze(spark, data_dir), lexicon(spark, data_dir))
 
 
