@@ -1,8 +1,8 @@
 """Distributed fetching of news API pages.
 
-The reference design fetched one (source, topic) page at a time on the
-driver. Here a request table is spread over tasks and each task fetches its
-share with ``mapInPandas``; the number of partitions bounds concurrency
+A request table of (source, endpoint, topic) rows is spread over tasks and
+each task fetches its share with ``mapInPandas``, instead of one page at a
+time on the driver; the number of partitions bounds concurrency
 against the API. Responses are landed as rows (status, body, error) first and
 parsed later, so task retries never re-parse half-fetched state and failures
 stay isolated per request. The API key is sent as a header, never in the URL,
