@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder of input tables.
 
 A job reads the whole input tables it needs, runs the operators, performs the
-writes its table contract requires (Bronze/Silver appends, Gold replaces) and
+writes its tables need (Bronze/Silver appends, Gold replaces) and
 returns the resulting DataFrame.
 """
