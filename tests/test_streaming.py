@@ -87,3 +87,25 @@ def test_stream_dedup_keeps_first_fetch_per_key(spark, odd):
     firsts = keyed.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*D.OUT_COLS)
     nulls = raw.where(F.col("url").isNull()).select(*D.OUT_COLS)
     assert_same_rows(got, firsts.unionByName(nulls).collect())
+
+
+def test_stream_ingest_restarts_exactly_once(spark, sf001):
+    from wirelens.schemas import BRONZE_PARTITIONS, NEWS_RESPONSES
+    from wirelens.sources.responses import bronze_rows
+    landed = read_table(spark, sf001, "news_responses")
+    root = tempfile.mkdtemp(prefix="wirelens-stream-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    staged = land_in_parts(landed, f"{root}/staged", 3)
+    run = J.StreamRun(output=f"{root}/bronze", checkpoint=f"{root}/ckpt")
+    for i, part in enumerate(staged):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(f"{part}/{name}", f"{landing}/{i}-{name}")
+        stream = J.file_stream(spark, landing, NEWS_RESPONSES, max_files_per_trigger=1)
+        J._drain(J.to_file_sink(bronze_rows(stream), run, BRONZE_PARTITIONS))
+    cols = ["source", "topic", "title", "url", "published_at", "extracted_at", "extraction_date"]
+    # Read with the declared schema: inference would turn the extraction_date
+    # partition folders into a DATE column.
+    got = J._read_output(spark, run, bronze_rows(landed).schema).select(*cols).collect()
+    assert_same_rows(got, bronze_rows(landed).select(*cols).collect())
