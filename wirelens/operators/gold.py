@@ -75,12 +75,26 @@ def high_impact_articles(silver: DataFrame, top_n: int = 100, dedup_first: bool
     order = _impact_order("url", "topic", "title", "publish_timestamp")
     projected = silver.select(*HIGH_IMPACT_COLUMNS)
     if dedup_first:
-        projected = _first_per_key(projected, ["title", "publish_date"], order)
-        return projected.orderBy(*order).limit(top_n)
+        return _best_per_title_date(projected).orderBy(*order).limit(top_n)
     top = projected.orderBy(*order).limit(top_n)
     return _first_per_key(top, ["title", "publish_date"], order).orderBy(*order)
 
 
+def _best_per_title_date(projected: DataFrame) -> DataFrame:
+    """The best-ranked row per (title, publish_date) over all rows, by aggregation.
+
+    A min over a struct whose leading fields encode the ranking (impact
+    descending, then url, topic, title, publish time ascending, NULLs first)
+    picks the row inside a partial aggregation, so a title shared by a third
+    of all rows is combined map-side instead of being sorted on one task.
+    """
+    rank = [(-F.col("impact_score")).alias("r0"), F.col("url").alias("r1"), F.col("topic").alias("r2"),
+            F.col("title").alias("r3"), F.col("publish_timestamp").alias("r4")]
+    payload = [F.col(c).alias(f"v_{c}") for c in HIGH_IMPACT_COLUMNS]
+    agg = projected.groupBy("title", "publish_date").agg(F.min(F.struct(*rank, *payload)).alias("b"))
+    return agg.select(*[F.col(f"b.v_{c}").alias(c) for c in HIGH_IMPACT_COLUMNS])
+
+
 def _first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
