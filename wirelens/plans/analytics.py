@@ -473,3 +473,20 @@ SELECT source, count(*) AS items, count(*) FILTER (WHERE len(tagged) > 0) AS tag
        sum(len(list_filter(tagged, lambda t: NOT list_contains(found, t))))::BIGINT AS tagged_only,
        sum(len(list_filter(found, lambda t: NOT list_contains(tagged, t))))::BIGINT AS found_only
 FROM f GROUP BY source"""
+
+AUTHOR_ACTIVITY_SQL = SILVER_CTE_SQL + r""",
+a AS (
+  SELECT source, url, sentiment_polarity,
+         unnest(list_distinct(list_filter(list_transform(
+           string_split(lower(regexp_replace(
+             regexp_replace(author, '^[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'),
+             '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g')), ','),
+           lambda x: trim(x)), lambda x: x <> ''))) AS author
+  FROM silver_rows
+  WHERE author IS NOT NULL
+    AND NOT regexp_full_match(author, '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')),
+p AS (SELECT source, author, count(DISTINCT url) AS articles, count(*) AS rows,
+             avg(CAST(sentiment_polarity AS DOUBLE)) AS avg_sentiment
+      FROM a GROUP BY source, author),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY articles DESC, author) AS INTEGER) AS rank FROM p)
+SELECT source, author, rank, articles, rows, avg_sentiment FROM r WHERE rank <= 5"""

@@ -104,3 +104,15 @@ SELECT source, topic, count(*) AS requests, count(*) FILTER (WHERE ok) AS ok_res
                                             THEN json_array_length(body -> 'articles') ELSE 0 END)
                          ELSE 0 END), 0)::BIGINT AS articles
 FROM r GROUP BY source, topic"""
+
+PAYLOAD_FIELD_COVERAGE_SQL = _GOOD_RESPONSES_SQL + r""",
+f AS (SELECT unnest(['author', 'title', 'description', 'url', 'publishedAt', 'content']) AS field),
+x AS (SELECT field, a, list_contains(json_keys(a), field) AS present,
+             json_extract_string(a, '$."' || field || '"') AS v
+      FROM el, f)
+SELECT field, count(*) AS elements,
+       count(*) FILTER (WHERE NOT coalesce(present, false)) AS missing,
+       count(*) FILTER (WHERE present AND v IS NULL) AS null_values,
+       count(*) FILTER (WHERE regexp_full_match(v, '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')) AS empty_values,
+       count(*) FILTER (WHERE v = '[Removed]') AS removed
+FROM x GROUP BY field"""
