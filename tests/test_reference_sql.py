@@ -66,6 +66,7 @@ CASES = [
     (J.stream_daily_sentiment, J.STREAM_DAILY_SENTIMENT_SQL),
     (J.stream_dedup_articles, J.STREAM_DEDUP_ARTICLES_SQL),
     (A.author_activity, A.AUTHOR_ACTIVITY_SQL),
+    (A.trending_terms, A.TRENDING_TERMS_SQL),
     (I.payload_field_coverage, I.PAYLOAD_FIELD_COVERAGE_SQL),
     (S.table_scan, S.TABLE_SCAN_SQL),
     (S.row_counts, S.ROW_COUNTS_SQL),

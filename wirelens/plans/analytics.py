@@ -490,3 +490,17 @@ p AS (SELECT source, author, count(DISTINCT url) AS articles, count(*) AS rows,
       FROM a GROUP BY source, author),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source ORDER BY articles DESC, author) AS INTEGER) AS rank FROM p)
 SELECT source, author, rank, articles, rows, avg_sentiment FROM r WHERE rank <= 5"""
+
+TRENDING_TERMS_SQL = SILVER_CTE_SQL + r""",
+t AS (SELECT url, publish_date,
+             unnest(regexp_extract_all(lower(concat_ws(' ', clean_title, clean_content)), '\p{L}{4,}')) AS term
+      FROM silver_rows WHERE url IS NOT NULL AND publish_date IS NOT NULL),
+d AS (SELECT term, publish_date, count(*) AS df FROM (SELECT DISTINCT url, publish_date, term FROM t)
+      GROUP BY term, publish_date),
+s AS (SELECT a.term, a.publish_date, a.df, a.df / (1 + coalesce(sum(p.df), 0)) AS score
+      FROM d a LEFT JOIN d p ON p.term = a.term AND p.publish_date BETWEEN a.publish_date - 7 AND a.publish_date - 1
+      GROUP BY a.term, a.publish_date, a.df),
+r AS (SELECT publish_date, CAST(row_number() OVER (PARTITION BY publish_date ORDER BY score DESC, df DESC, term)
+                                AS INTEGER) AS rank, term, df, score
+      FROM s WHERE df >= 3)
+SELECT publish_date, rank, term, df, score FROM r WHERE rank <= 20"""
