@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from wirelens.operators import similarity as SM
@@ -111,3 +112,33 @@ def test_approx_top_tickers_match_exact_heavy_hitters(spark):
     m = spark.createDataFrame(rows, "ticker string")
     got = {r.ticker: r.mentions for r in SK.approx_top_tickers(m, k=3).collect()}
     assert got == {"AAA": 500, "BBB": 300, "CCC": 200}
+
+
+def test_ticker_influence_rank_matches_power_iteration(spark, sf001):
+    from wirelens.plans.stories import ticker_influence_rank
+    from wirelens.plans.analytics import ticker_cooccurrence
+    edges = [(r.ticker_a, r.ticker_b, float(r.articles)) for r in ticker_cooccurrence(spark, sf001).collect()]
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    out = {n: 0.0 for n in nodes}
+    nbrs = {n: [] for n in nodes}
+    for a, b, w in edges:
+        out[a] += w
+        out[b] += w
+        nbrs[a].append((b, w))
+        nbrs[b].append((a, w))
+    n = len(nodes)
+    rank = {v: 1.0 / n for v in nodes}
+    for _ in range(1000):
+        new = {v: (1 - 0.85) / n for v in nodes}
+        for v in nodes:
+            for u, w in nbrs[v]:
+                new[u] += 0.85 * rank[v] * w / out[v]
+        delta = sum(abs(new[v] - rank[v]) for v in nodes)
+        rank = new
+        if delta < 1e-12:
+            break
+    got = {r.ticker: (r.pagerank, r.degree) for r in ticker_influence_rank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    for v in nodes:
+        assert got[v][0] == pytest.approx(rank[v], abs=1e-8)
+        assert got[v][1] == len(nbrs[v])
