@@ -10,12 +10,13 @@ TOLERANCE = 1e-9
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
-             max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
+             max_iter: int = 500, checkpoint_every: int = 10, check_every: int = 5) -> DataFrame:
     """Weighted PageRank on an undirected graph given as (a, b, w) rows.
 
     Each node passes its rank to its neighbours in proportion to edge weight;
     teleport is uniform. Iterates until the L1 change is below ``tol``. Ranks
-    sum to 1. Lineage is cut with reliable checkpoints every few rounds.
+    sum to 1. Convergence is checked every ``check_every`` steps (one Spark
+    job per check); lineage is cut with reliable checkpoints every few steps.
     """
     und = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").cast("double").alias("w"))
            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"),
@@ -28,7 +29,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
     if n == 0:
         return nodes.withColumn("pagerank", F.lit(0.0))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    previous = None
+    cached = []
     for i in range(max_iter):
         contrib = (links.join(ranks.withColumnRenamed("node", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("c")))
@@ -36,13 +37,18 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
                .select("node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0)))
                        .alias("rank")))
         new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        if previous is not None:
-            previous.unpersist()
-        ranks = previous = new
-        if delta < tol:
-            break
+        cached.append(new)
+        if (i + 1) % check_every == 0 or i + 1 == max_iter:
+            # The L1 change of this step; earlier cached steps materialise in the same job.
+            delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
+                     .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+            for old in cached[:-2]:
+                old.unpersist()
+            cached = cached[-2:]
+            if delta < tol:
+                ranks = new
+                break
+        ranks = new
     return ranks.withColumnRenamed("rank", "pagerank")
 
 
