@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]"
+BROADCAST_ROWS = 2_000_000  # short rows that may be sent to all executors; more are joined by shuffle
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,3 +25,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The runs of characters that are not ASCII white space."""
     return F.array_remove(F.split(text, SPACE + "+"), "")
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """Mark short ``rows`` for broadcast if a count shows that they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

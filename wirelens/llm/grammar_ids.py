@@ -15,9 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wirelens.llm.columns import small
 from wirelens.llm.ordering import blocks_of
 from wirelens.llm.token_ids import id_type, tokenizer_path, with_token_ids
 from wirelens.session import job_folder
@@ -27,7 +28,7 @@ SHARD_IDS = 4_000_000  # ids after which a shard is closed
 MIN_COUNT = 64  # occurrences that make a pair worth a rule
 MIN_GAIN = 0.02  # stop when a round shortens the sequence by less
 SHARD_SCHEMA = ("block int, shard int, first_symbol long, rules binary, lengths binary, symbols binary, "
-                "symbol_ends binary, doc_ids array<long>")
+                "symbol_ends binary, n_ids long, doc_ids array<long>")
 
 
 def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
@@ -108,11 +109,12 @@ def _shards(batches: Iterator[pa.RecordBatch], first_symbol: int) -> Iterator[pa
         rules, seq, ends = build_grammar(np.concatenate(parts), ends, first_symbol, room)
         row = {"block": block, "shard": shard, "first_symbol": first_symbol, "rules": rules.tobytes(),
                "lengths": symbol_lengths(rules, first_symbol).tobytes(), "symbols": seq.astype(width).tobytes(),
-               "symbol_ends": ends.astype("<i8").tobytes(), "doc_ids": [d for d, _ in docs]}
+               "symbol_ends": ends.astype("<i8").tobytes(), "n_ids": held,
+               "doc_ids": [d for d, _ in docs]}
         return pa.RecordBatch.from_pylist([row], pa.schema([
             ("block", pa.int32()), ("shard", pa.int32()), ("first_symbol", pa.int64()), ("rules", pa.binary()),
             ("lengths", pa.binary()), ("symbols", pa.binary()), ("symbol_ends", pa.binary()),
-            ("doc_ids", pa.list_(pa.int64()))]))
+            ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64()))]))
 
     for batch in batches:
         for b, doc, ids in zip(*(batch.column(c).to_pylist() for c in ("block", "doc_id", "ids"))):
@@ -168,27 +170,13 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 
     stored = spark.read.schema(schema).parquet(path)
     docs = stored.mapInArrow(decode, "block int, shard int, doc_id long, within long, n_tokens long, ids binary")
-    return docs.join(_shard_starts(stored), ["block", "shard"]).select(
+    return docs.join(small(_shard_starts(stored)), ["block", "shard"]).select(
         "doc_id", (F.col("within") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def _shard_starts(stored: DataFrame) -> DataFrame:
-    """Ids before each shard; reads the symbols but returns one small row per shard."""
-    from pyspark.sql import Window
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = []
-            for row in batch.to_pylist():
-                lengths = np.frombuffer(row["lengths"], np.uint32)
-                seq = np.frombuffer(row["symbols"], id_type(row["first_symbol"]))
-                made = seq[seq >= row["first_symbol"]].astype(np.int64) - row["first_symbol"]
-                n.append(len(seq) - len(made) + int(lengths[made].sum(dtype=np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("shard"), pa.array(n, pa.int64())],
-                                             ["block", "shard", "n"])
-
-    sizes = stored.select("block", "shard", "first_symbol", "lengths", "symbols").mapInArrow(
-        count, "block int, shard int, n long")
+    """Ids before each shard, one short row per shard."""
+    sizes = stored.select("block", "shard", F.col("n_ids").alias("n"))
     blocks = sizes.groupBy("block").agg(F.sum("n").alias("n"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("block_start"))

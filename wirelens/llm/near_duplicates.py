@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wirelens.llm.columns import small
 from wirelens.llm.components import components
 from wirelens.llm.word_hashes import mix, shingle_hashes, word_hashes
 from wirelens.session import work_root
@@ -35,8 +36,8 @@ WIDTH = 5  # words of a shingle
 PERCENT = 75  # least similarity
 EXTRA = 10  # percent of a set sent beyond the plain prefix, so that more than one shingle must be shared
 STARS = 5  # nodes that each gathering of similar documents is first compared with
+BROADCAST_SHINGLES = 4_000_000  # sets of at most 32 MB in all go to all executors; larger ones are joined by shuffle
 ROUNDS = 2  # such comparisons before the remaining pairs are verified one by one
-BROADCAST_ROWS = 2_000_000  # ids that may be sent to all executors; more are joined by shuffle
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -95,11 +96,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["node", "shingles"])
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if a count shows that they are few."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _candidates(docs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """Nodes that share enough of their lowest shingles with others to have a partner."""
     shift = max(0, 64 - max(total, 1).bit_length() - 20)  # as many bits as keep chance meetings rare
@@ -143,6 +139,8 @@ def _alike(a: Column, b: Column) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+    held = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    sets = F.broadcast(sets) if held <= BROADCAST_SHINGLES else sets
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -164,9 +162,9 @@ def similar_components(docs: DataFrame) -> DataFrame:
     nodes = sized.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
     total = sized.agg(F.sum("n")).first()[0] or 0
     wanted = _candidates(docs, nodes, total).checkpoint()
-    sets = (docs.join(_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = (docs.join(small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
             .mapInArrow(_sets, "node long, shingles array<long>")
-            .join(_small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+            .join(small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
     grouped = Window.partitionBy("n", "key")
     members = (_prefixes(sets).withColumn("key", F.xxhash64("prefix"))
                .withColumn("head", F.min("node").over(grouped)).drop("key").checkpoint())

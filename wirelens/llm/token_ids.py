@@ -20,6 +20,9 @@ WORDS_KEPT = 1_000_000  # per worker; further words are encoded each time they o
 END_ID = 1  # closes every document
 _UNEVEN = re.compile(r"\s ")  # a space that follows white space is no place to cut
 _CUT = re.compile(r"(?<=\S) ")
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"(?:[{_LETTERS}]+|[.,]+|\n(?!\n))+")
+_PARTS = re.compile(rf"[{_LETTERS}]+|[.,]+|\n")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,12 +43,39 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.parts: dict[str, bytes] = {}
+        self.spelled = {ord(c): self._spell(c) for c in map(chr, range(256)) if c.isalpha()}
+        self.space = self._spell(" a").removesuffix(self._spell("a"))
+
+    def _spell(self, text: str) -> str:
+        """A text as the merges see it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _part(self, part: str) -> bytes:
+        """Ids of letters, stops or a line end, which no merge joins with what stands around them."""
+        ids = self.parts.get(part)
+        if ids is None:
+            letters = part.lstrip(" ")
+            if letters.isalpha():
+                spelled = self.space * (part != letters) + letters.translate(self.spelled)
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+            else:
+                ids = self._encode(part)
+            if len(self.parts) < WORDS_KEPT:
+                self.parts[part] = ids
+        return ids
+
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        if _PLAIN.fullmatch(word):
+            first, *rest = _PARTS.findall(word)
+            ids = self._encode(" " + word) if first == "\n" else self._part(" " + first) + b"".join(map(self._part, rest))
+        else:
+            ids = self._encode(" " + word)
         if len(self) < WORDS_KEPT:
             self[word] = ids
         return ids
