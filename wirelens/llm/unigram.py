@@ -166,6 +166,9 @@ class PieceEncoder(dict):
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
         cut = [cut_words(t) if t else [] for t in texts]
+        for words in cut:
+            if len(words) > 1 and not words[0]:  # a leading space joins the marker before the text
+                words[:2] = [" " + words[1]]
         new = sorted({w for words in cut for w in words if w not in self}, key=len)
         extra = {}
         for i in range(0, len(new), 4096):
