@@ -40,3 +40,4 @@ def test_summary_invariants(spark, inputs):
     top = G.high_impact_articles(silver, top_n=100)
     assert top.count() <= 100
     assert top.select("title", "publish_date").distinct().count() == top.count()
+    silver.unpersist()

@@ -73,6 +73,7 @@ def test_upsert_is_idempotent_and_batch_independent(spark, sf0001):
     assert P.upsert_batch(table, "late", late)
     assert not P.upsert_batch(table, "late", late)
     assert_same_rows(table.read().collect(), P.latest_per_key(enriched).collect())
+    enriched.unpersist()
 
 
 def test_compaction_keeps_rows_and_cuts_files(spark, sf0001):

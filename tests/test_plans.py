@@ -25,6 +25,7 @@ def test_no_python_evaluation(spark, sf0001, build):
 def test_daily_sentiment_scan_reads_only_needed_columns(spark, sf0001):
     silver = enrich_articles(read_table(spark, sf0001, "raw_articles"),
                              read_table(spark, sf0001, "sentiment_lexicon"))
-    plan = plan_text(G.daily_sentiment(silver))
-    for unused in ("author", "url", "ingestion_timestamp"):
-        assert f"{unused}:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    scan = next(line for line in plan_text(G.daily_sentiment(silver)).split("\n") if "FileScan" in line)
+    columns = {c.split("#")[0] for c in scan.split("[", 1)[1].split("]")[0].split(",")}
+    assert "topic" in columns
+    assert not columns & {"author", "url", "ingestion_timestamp"}

@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)"
-               r"(Z|[+-]\d{2}:\d{2})?)?$")
-LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:$|[T ])"
+               r"(Z|[+-]\d{2}:\d{2})?)?\z")
+LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:\z|[T ])"
 
 MARKET_OPEN_HOUR = 9
 MARKET_CLOSE_HOUR = 16

@@ -16,10 +16,11 @@ SIGNAL_THRESHOLD = 0.1
 
 
 def articles_today(bronze: DataFrame, day: dt.date | str) -> DataFrame:
-    """Articles published on ``day`` per topic, plus a NULL-topic total row."""
+    """Articles published on ``day`` per topic, plus a NULL-topic total row, also on a day without articles."""
     on_day = bronze.where(leading_date("published_at") == F.lit(str(day)).cast("date"))
-    return (on_day.rollup("topic")
-            .agg(F.count(F.lit(1)).alias("articles"), F.count_distinct("url").alias("distinct_urls")))
+    counts = F.count(F.lit(1)).alias("articles"), F.count_distinct("url").alias("distinct_urls")
+    total = on_day.agg(*counts).select(F.lit(None).cast("string").alias("topic"), "articles", "distinct_urls")
+    return on_day.groupBy("topic").agg(*counts).unionByName(total)
 
 
 def average_sentiment(silver: DataFrame) -> DataFrame:

@@ -35,10 +35,14 @@ def daily_sentiment(silver: DataFrame, ordered: bool = True) -> DataFrame:
 
 
 def commodity_mentions(silver: DataFrame) -> DataFrame:
-    """One row per article and commodity it mentions; articles with none drop out."""
+    """One row per article and commodity it mentions; articles with none drop out.
+
+    The filter follows the explode: a plain ``explode`` lets the optimizer test
+    for empty lists below the enrichment, which matches every text twice.
+    """
     return silver.select("publish_date", "topic",
-                         F.explode("mentioned_commodities").alias("commodity"),
-                         "sentiment_polarity", "impact_score")
+                         F.explode_outer("mentioned_commodities").alias("commodity"),
+                         "sentiment_polarity", "impact_score").where(F.col("commodity").isNotNull())
 
 
 def commodity_analysis(silver: DataFrame, ordered: bool = True) -> DataFrame:

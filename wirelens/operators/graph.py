@@ -49,6 +49,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
                 ranks = new
                 break
         ranks = new
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tol} within {max_iter} steps")
     return ranks.withColumnRenamed("rank", "pagerank")
 
 

@@ -92,6 +92,10 @@ def reprocess_dates(silver: Table, raw: DataFrame, lexicon_df: DataFrame, dates:
     keep = current.join(touched, _null_safe_on(current, touched, SILVER_PARTITIONS), "left_semi").where(~hit)
     merged = keep.unionByName(fresh).checkpoint(eager=True)
     parts = [tuple(r) for r in touched.collect()]
+    if merged.select(*SILVER_PARTITIONS).distinct().count() < len(parts):
+        # A partition that ends up empty has no file to overwrite it with: publish a new version.
+        silver.replace(current.where(~hit).unionByName(fresh))
+        return parts
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (merged.write.mode("overwrite").partitionBy(*SILVER_PARTITIONS)

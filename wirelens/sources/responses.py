@@ -1,9 +1,9 @@
 """Landed news API responses -> article records.
 
-A response counts only when its status is 200 and its body parses as a JSON
-object under the declared payload schema. Everything else (errors, HTML,
+A response counts only when its status is 200 and its body is a JSON object. A
+field of an unexpected type reads as NULL and costs nothing else. Everything else (errors, HTML,
 truncated JSON, NULL bodies) yields no articles and never fails the job:
-parsing is PERMISSIVE and failures surface as a corrupt-record field.
+parsing is PERMISSIVE.
 """
 
 from __future__ import annotations
@@ -28,12 +28,21 @@ REMOVED_MARKER = "[Removed]"
 def with_payload(responses: DataFrame) -> DataFrame:
     """Add ``payload`` (parsed body) and ``ok`` (200 with a well-formed JSON object)."""
     parsed = responses.withColumn("payload", F.from_json("body", PAYLOAD, JSON_OPTIONS))
-    ok = (F.coalesce(F.col("status_code") == 200, F.lit(False))
-          & F.col("payload").isNotNull()
-          & F.col(f"payload.{CORRUPT_RECORD}").isNull())
+    ok = F.coalesce(F.col("status_code") == 200, F.lit(False)) & is_json_object(F.col("body"))
     return parsed.withColumn("ok", ok)
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether ``body`` is one well-formed JSON object and nothing else.
+
+    The parser stops after the first value. Inside brackets, whatever follows
+    the object makes the text malformed or adds a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce(body.rlike(r"^\s*\{") & listed.isNotNull()
+                      & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def articles_of(payload: Column) -> Column:
     """The payload's article list; a missing list is empty."""
     return F.coalesce(payload.getField("articles"), F.array().cast(PAYLOAD["articles"].dataType))

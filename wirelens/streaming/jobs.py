@@ -32,6 +32,7 @@ from wirelens.plans.common import SILVER_CTE_SQL, lexicon
 from wirelens.schemas import BRONZE, BRONZE_PARTITIONS, NEWS_RESPONSES, SILVER_PARTITIONS
 from wirelens.session import job_folder
 from wirelens.sources.responses import bronze_rows
+from wirelens.sources.tables import table_path
 from wirelens.tables import Table, ensure_folder
 
 
@@ -106,7 +107,16 @@ def run_daily_sentiment_stream(silver_stream: DataFrame, gold: Table, checkpoint
 
 # --- jobs over an input folder -----------------------------------------------------
 def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, BRONZE, file_glob="raw_articles.parquet")
+    return table_stream(spark, data_dir, "raw_articles", BRONZE)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream of a whole input table, be it one Parquet file or a folder of part files.
+
+    The table's name is written as a pattern because a stream accepts a plain
+    path only if it is a folder.
+    """
+    return file_stream(spark, f"{table_path(data_dir, name)[:-1]}[t]", schema)
 
 
 def _read_output(spark: SparkSession, run: StreamRun, schema: T.StructType | None = None) -> DataFrame:
@@ -129,7 +139,7 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stream of landed responses into Bronze, then return Bronze."""
     run = StreamRun.fresh(spark, "stream_ingest_responses")
-    responses = file_stream(spark, data_dir, NEWS_RESPONSES, file_glob="news_responses.parquet")
+    responses = table_stream(spark, data_dir, "news_responses", NEWS_RESPONSES)
     rows = bronze_rows(responses)
     _drain(to_file_sink(rows, run, BRONZE_PARTITIONS))
     return _read_output(spark, run, rows.schema).select(
