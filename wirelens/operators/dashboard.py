@@ -45,7 +45,8 @@ def sentiment_over_time(daily: DataFrame, topics: Sequence[str] = TRACKED_TOPICS
 
 def commodity_distribution(silver: DataFrame) -> DataFrame:
     """Mentions per commodity, share of all mentions, mean polarity of mentioning rows."""
-    per = (silver.select(F.explode("mentioned_commodities").alias("commodity"), "sentiment_polarity")
+    per = (silver.select(F.explode_outer("mentioned_commodities").alias("commodity"), "sentiment_polarity")
+           .where(F.col("commodity").isNotNull())
            .groupBy("commodity")
            .agg(F.count(F.lit(1)).alias("mentions"), F.avg("sentiment_polarity").alias("avg_sentiment")))
     # One row per commodity keyword: the total is a window over a handful of rows.
