@@ -14,7 +14,8 @@ comparing all pairs:
 5. Groups that meet are expanded and their members verified on their whole sets,
    first against a few nodes per meeting place. Pairs that this leaves in different
    components are then verified one by one; pairs within a component would change
-   nothing.
+   nothing. A bitmap of each set bounds the overlap of a pair, so most pairs that
+   merely share a passage are ruled out where they meet.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ EXTRA = 10  # percent of a set sent beyond the plain prefix, so that more than o
 STARS = 5  # nodes that each gathering of similar documents is first compared with
 BROADCAST_SHINGLES = 4_000_000  # sets of at most 32 MB in all go to all executors; larger ones are joined by shuffle
 ROUNDS = 2  # such comparisons before the remaining pairs are verified one by one
+MARKS = 16  # 64-bit words of the bitmap that bounds the overlap of two sets
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -86,14 +88,25 @@ def _lowest(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.Record
                                               pa.array(np.concatenate(nodes))], ["token", "node"])
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap whose bits tell if an odd number of shingles fall on them.
+
+    Shingles that two sets share cancel out, so their bitmaps differ in at most
+    as many bits as the sets differ in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for i in range(0, len(texts), 500):
             sets = [shingle_set(t) for t in texts[i:i + 500]]
             yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()),
-                                              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                             ["node", "shingles"])
+                                              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                              pa.array([_marks(s) for s in sets], pa.list_(pa.int64()))],
+                                             ["node", "shingles", "marks"])
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
@@ -137,6 +150,13 @@ def _alike(a: Column, b: Column) -> Column:
     return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
 
 
+def _may_overlap() -> Column:
+    """Whether the bitmaps of nodes ``a`` and ``b`` leave room for enough common shingles."""
+    apart = sum((F.bit_count(F.col(f"a_m{i}").bitwiseXOR(F.col(f"b_m{i}"))) for i in range(MARKS)), F.lit(0))
+    total = F.col("a_n") + F.col("b_n")
+    return (100 + PERCENT) * (total - apart) >= 2 * PERCENT * total
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
     held = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
@@ -163,7 +183,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     total = sized.agg(F.sum("n")).first()[0] or 0
     wanted = _candidates(docs, nodes, total).checkpoint()
     sets = (docs.join(small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-            .mapInArrow(_sets, "node long, shingles array<long>")
+            .mapInArrow(_sets, "node long, shingles array<long>, marks array<long>")
             .join(small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
     grouped = Window.partitionBy("n", "key")
     members = (_prefixes(sets).withColumn("key", F.xxhash64("prefix"))
@@ -180,11 +200,12 @@ def similar_components(docs: DataFrame) -> DataFrame:
         links = links.unionByName(_verified(stars, sets)).checkpoint()
 
     # What still meets across components.
-    mixed = _places(members, components(links))
-    left, right = (mixed.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "component")])
+    marks = sets.select("node", *[F.col("marks")[i].alias(f"m{i}") for i in range(MARKS)])
+    mixed = _places(members, components(links)).join(small(marks), "node")
+    left, right = (mixed.select("token", *[F.col(c).alias(f"{side}_{c}") for c in mixed.columns if c != "token"])
                    for side in ("a", "b"))
-    rest = (left.join(right, "token").where("a_component < b_component")
-            .where(_alike(F.col("a_n"), F.col("b_n")))
+    rest = (left.join(right, "token").where(F.col("a_component") < F.col("b_component"))
+            .where(_alike(F.col("a_n"), F.col("b_n")) & _may_overlap())
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
     found = components(links.unionByName(_verified(rest, sets).checkpoint()))
 
