@@ -40,19 +40,20 @@ def test_fetch_runs_on_executors_and_isolates_failures(spark):
         [("alpha", "https://alpha.invalid/api", True), ("beta", "https://beta.invalid/api", True),
          ("gamma", "https://gamma.invalid/api", False)], "source string, endpoint string, active boolean")
 
-    def fake_fetch(endpoint, topic):
-        # Made-up API behaviour for the test: beta is rate limited.
+    def fake_fetch(endpoint, topic, page):
+        # Made-up API behaviour for the test: beta is rate limited, gold has two pages.
         if "beta" in endpoint:
             return 429, '{"status":"error"}', None
-        return 200, '{"status":"ok","articles":[{"title":"%s news","url":"%s/%s"}]}' % (topic, endpoint, topic), None
+        return 200, '{"status":"ok","totalResults":%d,"articles":[{"title":"%s news %d","url":"%s/%s"}]}' % (
+            2 if topic == "gold" else 1, topic, page, endpoint, topic), None
 
     requests = FE.request_table(sources, topics=["gold", "silver"])
     landed = FE.fetch_responses(requests, fake_fetch, concurrency=2)
     rows = landed.collect()
     assert sorted((r.source, r.topic, r.status_code) for r in rows) == [
-        ("alpha", "gold", 200), ("alpha", "silver", 200), ("beta", "gold", 429), ("beta", "silver", 429)]
+        ("alpha", "gold", 200), ("alpha", "gold", 200), ("alpha", "silver", 200), ("beta", "gold", 429), ("beta", "silver", 429)]
     parsed = bronze_rows(landed.withColumn("response_id", landed["status_code"].cast("bigint")))
-    assert sorted(r.title for r in parsed.collect()) == ["gold news", "silver news"]
+    assert sorted(r.title for r in parsed.collect()) == ["gold news 1", "gold news 2", "silver news 1"]
 
 
 def test_offline_fetch_lands_failures(spark, sf0001):

@@ -59,18 +59,21 @@ def payload_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch a page for every active source and each topic it is asked about.
+    """Fetch all pages for every active source and each topic it is asked about, and store them.
 
     Requests join the source registry with the (source, topic) pairs of the
-    request log. With an API key in ``spark.wirelens.newsApiKey`` the pages
-    are fetched live in parallel; without one every request is landed as a
-    failed response, so the job runs and records that nothing was fetched.
+    request log. With an API key in ``spark.wirelens.newsApiKey`` the pages are
+    fetched live by as many tasks as the session has cores; without one every
+    request is landed as a failed response. The result reads the stored
+    responses, so using it again repeats no request.
     """
     sources = read_table(spark, data_dir, "news_sources")
     requests = FE.request_table(sources, wanted=responses(spark, data_dir))
     key = spark.conf.get(API_KEY_CONF, None)
     fetcher = FE.http_fetcher(key) if key else FE.offline_fetcher()
-    return FE.fetch_responses(requests, fetcher)
+    landed = new_table(spark, "fetch_articles", "responses")
+    landed.replace(FE.fetch_responses(requests, fetcher, spark.sparkContext.defaultParallelism))
+    return landed.read()
 
 
 # Reference SQL (DuckDB). A good response is a 200 whose body is a JSON object.

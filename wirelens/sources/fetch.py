@@ -12,6 +12,7 @@ so it cannot leak into stored error text.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -28,16 +29,16 @@ LANDED_SCHEMA = ("source string, topic string, requested_at timestamp, "
 DEFAULT_PARAMS = {"language": "en", "sortBy": "publishedAt", "pageSize": 100}
 DEFAULT_TIMEOUT_S = 30
 
-Fetcher = Callable[[str, str], tuple[int | None, str | None, str | None]]
+Fetcher = Callable[[str, str, int], tuple[int | None, str | None, str | None]]  # endpoint, topic, page
 
 
 def http_fetcher(api_key: str, timeout_s: int = DEFAULT_TIMEOUT_S,
                  params: dict | None = None) -> Fetcher:
-    """A fetcher that GETs ``endpoint?q=topic&...`` and returns (status, body, error)."""
+    """A fetcher that GETs ``endpoint?q=topic&page=...`` and returns (status, body, error)."""
     query = {**DEFAULT_PARAMS, **(params or {})}
 
-    def fetch(endpoint: str, topic: str):
-        url = f"{endpoint}?{urllib.parse.urlencode({'q': topic, **query})}"
+    def fetch(endpoint: str, topic: str, page: int):
+        url = f"{endpoint}?{urllib.parse.urlencode({'q': topic, 'page': page, **query})}"
         req = urllib.request.Request(url, headers={"X-Api-Key": api_key})
         try:
             with urllib.request.urlopen(req, timeout=timeout_s) as resp:
@@ -50,8 +51,23 @@ def http_fetcher(api_key: str, timeout_s: int = DEFAULT_TIMEOUT_S,
     return fetch
 
 
+def more_pages(status: int | None, body: str | None, seen: int) -> tuple[bool, int]:
+    """Whether articles remain after this page, and how many have been seen with it."""
+    try:
+        answer = json.loads(body) if status == 200 and body else {}
+        articles, total = answer["articles"], answer["totalResults"]
+        seen += len(articles)
+        return bool(articles) and seen < total, seen
+    except (ValueError, KeyError, TypeError):  # failed, or no statement of how many there are
+        return False, seen
+
+
 def fetch_responses(requests: DataFrame, fetcher: Fetcher, concurrency: int | None = None) -> DataFrame:
-    """Fetch one page per request row (source, endpoint, topic) on the executors."""
+    """Fetch all pages of each request row (source, endpoint, topic) on the executors.
+
+    Pages are requested until the stated number of articles has been seen or a
+    page fails. ``concurrency`` is the number of tasks that fetch side by side.
+    """
     reqs = requests.select("source", "endpoint", "topic")
     if concurrency:
         reqs = reqs.repartition(concurrency)
@@ -60,9 +76,13 @@ def fetch_responses(requests: DataFrame, fetcher: Fetcher, concurrency: int | No
         for pdf in batches:
             out = []
             for source, endpoint, topic in pdf[["source", "endpoint", "topic"]].itertuples(index=False):
-                at = dt.datetime.now(dt.timezone.utc)
-                status, body, error = fetcher(endpoint, topic)
-                out.append((source, topic, pd.Timestamp(at), status, body, error))
+                page, seen, more = 1, 0, True
+                while more:
+                    at = dt.datetime.now(dt.timezone.utc)
+                    status, body, error = fetcher(endpoint, topic, page)
+                    out.append((source, topic, pd.Timestamp(at), status, body, error))
+                    more, seen = more_pages(status, body, seen)
+                    page += 1
             yield pd.DataFrame(out, columns=["source", "topic", "requested_at", "status_code",
                                              "body", "error"]).astype({"status_code": "Int32"})
 
@@ -71,7 +91,7 @@ def fetch_responses(requests: DataFrame, fetcher: Fetcher, concurrency: int | No
 
 def offline_fetcher(reason: str = "no API key configured") -> Fetcher:
     """A fetcher that lands every request as failed with ``reason`` (no network use)."""
-    def fetch(endpoint: str, topic: str):
+    def fetch(endpoint: str, topic: str, page: int):
         return None, None, reason
     return fetch
 
@@ -89,12 +109,4 @@ def request_table(sources: DataFrame, topics: Sequence[str] | None = None,
     return active.withColumn("topic", F.explode(F.array(*[F.lit(t) for t in (topics or [])])))
 
 
-def summary(landed: DataFrame) -> DataFrame:
-    """Requests per (source, topic) by outcome, for the fetch log."""
-    return landed.groupBy("source", "topic").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status_code") == 200).alias("status_200"),
-        F.count_if(F.col("error").isNotNull()).alias("errors"))
-
-
-__all__ = ["http_fetcher", "offline_fetcher", "fetch_responses", "request_table", "summary"]
+__all__ = ["http_fetcher", "offline_fetcher", "fetch_responses", "request_table"]
