@@ -53,12 +53,14 @@ def test_reprocess_rewrites_only_touched_partitions(spark, sf0001):
 
 def test_incremental_daily_equals_full_daily(spark, odd):
     raw, lex = inputs(spark, odd)
-    state = new_table(spark, "test_daily_inc", "state", P.DAILY_STATE_KEYS)
-    P.merge_daily_batch(state, enrich_articles(raw.where(F.col("extraction_date") <= "2026-07-15"), lex))
-    P.merge_daily_batch(state, enrich_articles(raw.where(F.col("extraction_date") > "2026-07-15"), lex))
-    got = P.daily_from_partials(state.read()).collect()
-    want = daily_sentiment(enrich_articles(raw, lex)).collect()
-    assert_same_rows(got, want)
+    gold = new_table(spark, "test_daily_inc", "gold", P.DAILY_KEYS)
+    early, late = (enrich_articles(raw.where(F.col("extraction_date") <= "2026-07-15"), lex),
+                   enrich_articles(raw.where(F.col("extraction_date") > "2026-07-15"), lex))
+    everything = enrich_articles(raw.where(F.col("extraction_date").isNotNull()), lex)
+    P.refresh_daily_groups(gold, early, early)
+    for _ in range(2):  # a batch that comes again changes nothing
+        P.refresh_daily_groups(gold, everything, late)
+        assert_same_rows(gold.read().collect(), daily_sentiment(everything).collect())
 
 
 def test_upsert_is_idempotent_and_batch_independent(spark, sf0001):
@@ -72,6 +74,8 @@ def test_upsert_is_idempotent_and_batch_independent(spark, sf0001):
     assert P.upsert_batch(table, "early", early)
     assert P.upsert_batch(table, "late", late)
     assert not P.upsert_batch(table, "late", late)
+    P._record_batches(table, {"early", "late", "unfinished"})  # a stop before the batch's rows were written
+    assert P._applied_batches(table) == ["early", "late"]
     assert_same_rows(table.read().collect(), P.latest_per_key(enriched).collect())
     enriched.unpersist()
 

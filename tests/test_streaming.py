@@ -89,6 +89,22 @@ def test_stream_dedup_keeps_first_fetch_per_key(spark, odd):
     assert_same_rows(got, firsts.unionByName(nulls).collect())
 
 
+def test_late_first_fetch_replaces_the_stored_one(spark):
+    from wirelens.streaming import dedup as D
+    root = tempfile.mkdtemp(prefix="wirelens-stream-")
+    # Made-up fetches for the test: the earliest one of "a" comes last, months behind the others.
+    batches = [[("a", "t", "s", "x", None, "2026-06-02", None), (None, "t", "s", "x", None, "2026-06-02", None)],
+               [("b", "t", "s", "x", None, "2026-09-01", None), (None, "t", "s", "x", None, "2026-06-02", None)],
+               [("a", "t", "s", "y", None, "2026-01-01", None), ("b", "t", "s", "y", None, "2026-09-02", None)]]
+    assert D.first_fetch_table(spark, f"{root}/table").count() == 0
+    for rows in batches:
+        spark.createDataFrame(rows, D.OUT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = spark.readStream.schema(D.OUT_SCHEMA).parquet(f"{root}/landing")
+        J._drain(D.keep_first_fetches(stream, f"{root}/table", f"{root}/checkpoint"))
+    assert_same_rows(D.first_fetch_table(spark, f"{root}/table").collect(),
+                     [batches[2][0], batches[1][0], batches[0][1], batches[1][1]])
+
+
 def test_stream_ingest_restarts_exactly_once(spark, sf001):
     from wirelens.schemas import BRONZE_PARTITIONS, NEWS_RESPONSES
     from wirelens.sources.responses import bronze_rows

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from wirelens.operators import quality as Q
 from wirelens.operators.enrich import enrich_articles
+from wirelens.operators.gold import daily_sentiment
 from wirelens.plans.common import SILVER_CTE_SQL, bronze, lexicon, log, new_table
 from wirelens.plans.gold import write_silver
 from wirelens.schemas import BRONZE_PARTITIONS, FETCH_IDENTITY, SILVER_PARTITIONS
@@ -123,75 +124,34 @@ def _date_range(first: str, last: str):
 
 
 # --- incremental Gold ------------------------------------------------------------
-DAILY_STATE_KEYS = ["publish_date", "topic"]
-
-
-def daily_partials(silver_rows: DataFrame) -> DataFrame:
-    """Mergeable per-(date, topic) state: sums, counts and maximum."""
-    label = F.col("sentiment_label")
-    return (silver_rows.groupBy(*DAILY_STATE_KEYS)
-            .agg(F.sum(F.col("sentiment_polarity").cast("double")).alias("sum_polarity"),
-                 F.count(F.lit(1)).alias("article_count"),
-                 F.count_if(label == "positive").alias("positive_count"),
-                 F.count_if(label == "negative").alias("negative_count"),
-                 F.count_if(label == "neutral").alias("neutral_count"),
-                 F.sum("impact_score").alias("sum_impact"),
-                 F.max("impact_score").alias("max_impact_score")))
-
-
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two partial states group by group (a group may be in either or both)."""
-    both = a.unionByName(b)
-    return (both.groupBy(*DAILY_STATE_KEYS)
-            .agg(F.sum("sum_polarity").alias("sum_polarity"), F.sum("article_count").alias("article_count"),
-                 F.sum("positive_count").alias("positive_count"),
-                 F.sum("negative_count").alias("negative_count"),
-                 F.sum("neutral_count").alias("neutral_count"), F.sum("sum_impact").alias("sum_impact"),
-                 F.max("max_impact_score").alias("max_impact_score")))
-
-
-def daily_from_partials(state: DataFrame) -> DataFrame:
-    n = F.col("article_count")
-    return state.select("publish_date", "topic", (F.col("sum_polarity") / n).alias("avg_sentiment"),
-                        "article_count", "positive_count", "negative_count", "neutral_count",
-                        (F.col("sum_impact") / n).alias("avg_impact_score"), "max_impact_score") \
-        .orderBy(F.col("publish_date").asc_nulls_first(), "topic")
-
-
-def merge_daily_batch(state_table: Table, batch_silver: DataFrame) -> int:
-    """Fold a batch of Silver rows into the daily state, rewriting only touched groups.
-
-    The state is partitioned by (publish_date, topic), one small folder per
-    group; a dynamic partition overwrite replaces exactly the touched groups.
+DAILY_KEYS = ["publish_date", "topic"]
+
+
+def refresh_daily_groups(gold: Table, silver: DataFrame, batch: DataFrame) -> None:
+    """Recompute the daily groups that ``batch`` touches from all of ``silver``.
+
+    Gold has one small folder per group, and only those of touched groups are
+    rewritten. ``silver`` includes the batch, so refreshing again changes nothing.
     """
-    spark = batch_silver.sparkSession
-    batch = daily_partials(batch_silver)
-    if state_table.exists():
-        old = state_table.read()
-        keys = batch.select(*DAILY_STATE_KEYS)
-        touched_old = old.join(keys, _null_safe_on(old, keys, DAILY_STATE_KEYS), "left_semi")
-        merged = merge_partials(touched_old, batch).checkpoint(eager=True)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (merged.write.mode("overwrite").partitionBy(*DAILY_STATE_KEYS)
-             .parquet(f"{state_table.path}/{state_table.current_version()}"))
-        finally:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    else:
-        state_table.replace(batch)
-    return batch.count()
+    touched = batch.select(F.col("publish_date").alias("_date"), F.col("topic").alias("_topic")).distinct()
+    same = F.col("publish_date").eqNullSafe(F.col("_date")) & F.col("topic").eqNullSafe(F.col("_topic"))
+    groups = daily_sentiment(silver.join(touched, same, "left_semi"), ordered=False)
+    if not gold.exists():
+        gold.replace(groups)
+        return
+    (groups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*DAILY_KEYS)
+     .parquet(f"{gold.path}/{gold.current_version()}"))
 
 
 def daily_sentiment_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold from the first batch, then merge the second batch's touched groups."""
-    state = new_table(spark, "daily_sentiment_incremental", "daily_state", DAILY_STATE_KEYS)
+    """Gold from the first batch, then refresh the groups that the second batch touches."""
+    gold = new_table(spark, "daily_sentiment_incremental", "daily_sentiment", DAILY_KEYS)
     raw, lex = bronze(spark, data_dir), lexicon(spark, data_dir)
-    first = enrich_articles(raw.where(F.col("extraction_date") <= FIRST_BATCH_LAST_DATE), lex)
-    rest = enrich_articles(raw.where(F.col("extraction_date") > FIRST_BATCH_LAST_DATE), lex)
-    merge_daily_batch(state, first)
-    touched = merge_daily_batch(state, rest)
-    log.info("daily sentiment: merged %d touched groups", touched)
-    return daily_from_partials(state.read())
+    early = F.col("extraction_date") <= FIRST_BATCH_LAST_DATE
+    gold.replace(daily_sentiment(enrich_articles(raw.where(early), lex), ordered=False))
+    late = raw.where(~F.coalesce(early, F.lit(False)))
+    refresh_daily_groups(gold, enrich_articles(raw, lex), enrich_articles(late, lex))
+    return gold.read().orderBy(F.col("publish_date").asc_nulls_first(), "topic")
 
 
 # --- keyed upsert ------------------------------------------------------------------
@@ -218,8 +178,9 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 def upsert_batch(table: Table, batch_key: str, enriched_batch: DataFrame) -> bool:
     """Merge one batch into the keyed table; a batch already merged is skipped.
 
-    Applied batch keys are stored in the table's schema metadata, so re-running
-    a batch changes nothing. Returns whether the batch was applied.
+    The keys of applied batches are noted under the name of the version that holds
+    them, before that version is written. Both therefore take effect at once, and
+    re-running a batch changes nothing. Returns whether the batch was applied.
     """
     applied = set(_applied_batches(table))
     if batch_key in applied:
@@ -238,18 +199,18 @@ def upsert_batch(table: Table, batch_key: str, enriched_batch: DataFrame) -> boo
                           F.col("b.impact_score").alias("impact_score"), "fetches"))
     else:
         merged = incoming
+    _record_batches(table, applied | {batch_key})
     table.replace(merged)
-    _record_batch(table, applied | {batch_key})
     return True
 
 
 def _applied_batches(table: Table) -> list[str]:
-    text = table.fs.read_text(f"{table.path}/_batches.txt")
+    text = table.fs.read_text(f"{table.path}/_batches_{table.current_version()}.txt")
     return [x for x in (text or "").split("\n") if x]
 
 
-def _record_batch(table: Table, batches: set[str]) -> None:
-    table.fs.write_text(f"{table.path}/_batches.txt", "\n".join(sorted(batches)))
+def _record_batches(table: Table, batches: set[str]) -> None:
+    table.fs.write_text(f"{table.path}/_batches_{table.next_version()}.txt", "\n".join(sorted(batches)))
 
 
 def upsert_latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,101 +1,50 @@
-"""Streaming first-fetch deduplication with keyed state.
+"""Keep the first fetch of every article in a stored table that a stream feeds.
 
-For each (url, topic) only the fetch with the least ``extracted_at`` is passed
-on, even when a later-stored row carries an earlier fetch time, and no key is
-emitted twice across restarts. Rows are keyed and held in state until the
-event-time watermark (the greatest fetch time seen minus ``lateness``) passes
-the key's earliest fetch; then the earliest row is emitted and the key is
-marked as done. Marks are kept for ``retention`` after emission, so a key
-re-fetched within that horizon is not emitted again. Rows without a url are
-passed through unchanged.
+Each micro-batch is reduced to one row per (url, topic), the one fetched first,
+and added to the table as an increment. A read takes the first row over all
+increments, so a row that was fetched earlier replaces the stored one however late
+it comes, and no key has to be held in the stream's state. Rows without a url
+can't be told apart and are all kept.
 
-A finite replay ends with an end-of-input marker (see ``flush``) that moves
-the watermark past every pending key; a continuous stream never needs it.
+The cost of a micro-batch depends on its own size alone. An increment counts once
+it is complete, and once per micro-batch, so a batch that runs again after a stop
+changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from wirelens.functions.timefeatures import parse_instant
-from wirelens.schemas import BRONZE
+from wirelens.tables import complete_folders
 
 OUT_COLS = ["url", "topic", "source", "title", "description", "extracted_at", "published_at"]
 OUT_SCHEMA = ", ".join(f"{c} string" for c in OUT_COLS)
-STATE_SCHEMA = OUT_SCHEMA + ", ts_ms long, emitted boolean"
-END_OF_INPUT_URL = "\u0000end-of-input"
-DEFAULT_LATENESS = "1 hour"
-DEFAULT_RETENTION_MS = 45 * 24 * 3600 * 1000
+ORDER = ["extracted_at", "source", "title", "description", "published_at"]  # the least row is kept, NULL first
 
 
-def _first_fetch(retention_ms: int, lateness_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        out = []
-        if state.hasTimedOut:
-            row = dict(zip(OUT_COLS + ["ts_ms", "emitted"], state.get))
-            if row["emitted"]:
-                state.remove()
-            else:
-                row["emitted"] = True
-                state.update(tuple(row[c] for c in OUT_COLS + ["ts_ms", "emitted"]))
-                state.setTimeoutTimestamp(max(int(row["ts_ms"]) + retention_ms,
-                                              state.getCurrentWatermarkMs() + 1))
-                if key[0] != END_OF_INPUT_URL:
-                    out.append({c: row[c] for c in OUT_COLS})
-        else:
-            pdf = pd.concat(list(batches), ignore_index=True)
-            saved = dict(zip(OUT_COLS + ["ts_ms", "emitted"], state.get)) if state.exists else None
-            if saved is None or not saved["emitted"]:
-                if saved is not None:
-                    pdf = pd.concat([pdf, pd.DataFrame([saved])[OUT_COLS + ["ts_ms"]]], ignore_index=True)
-                order = ["extracted_at", "source", "title", "description", "published_at"]
-                best = pdf.sort_values(order, na_position="first", kind="mergesort").iloc[0]
-                record = tuple(None if pd.isna(best[c]) else str(best[c]) for c in OUT_COLS)
-                ts_ms = int(best["ts_ms"])
-                state.update(record + (ts_ms, False))
-                state.setTimeoutTimestamp(max(ts_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=OUT_COLS)
+def first_fetches(rows: DataFrame) -> DataFrame:
+    """The first fetch per (url, topic), and all rows without a url."""
+    firsts = (rows.where(F.col("url").isNotNull()).groupBy("url", "topic")
+              .agg(F.min(F.struct(*ORDER)).alias("first")).select("url", "topic", "first.*"))
+    return firsts.select(*OUT_COLS).unionByName(rows.where(F.col("url").isNull()).select(*OUT_COLS))
 
-    return step
 
+def keep_first_fetches(articles: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Feed the table in ``folder`` from a stream of articles."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        first_fetches(batch).write.parquet(f"{folder}/{batch_id:012d}-{uuid.uuid4().hex}")
 
-def _lateness_ms(lateness: str) -> int:
-    n, unit = lateness.split()
-    return int(float(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600,
-                           "hours": 3600, "day": 86400, "days": 86400}[unit] * 1000)
+    w = articles.select(*OUT_COLS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")).start()
 
 
-def first_fetch_stream(bronze_stream: DataFrame, lateness: str = DEFAULT_LATENESS,
-                       retention_ms: int = DEFAULT_RETENTION_MS) -> DataFrame:
-    """The deduplicated stream: first fetch per (url, topic), plus url-less rows as they come."""
-    rows = bronze_stream.select(*OUT_COLS).withColumn("ts", parse_instant("extracted_at"))
-    keyed = (rows.where(F.col("url").isNotNull() & F.col("ts").isNotNull())
-             .withColumn("ts_ms", F.unix_millis("ts"))
-             .withWatermark("ts", lateness))
-    firsts = keyed.groupBy("url", "topic").applyInPandasWithState(
-        _first_fetch(retention_ms, _lateness_ms(lateness)), OUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    passthrough = rows.where(F.col("url").isNull()).select(*OUT_COLS)
-    return firsts.unionByName(passthrough)
-
-
-def end_of_input_rows(spark: SparkSession, far_future: dt.datetime = dt.datetime(2200, 1, 1)) -> DataFrame:
-    """One Bronze-shaped marker row whose fetch time moves the watermark past all keys."""
-    stamp = far_future.strftime("%Y-%m-%dT%H:%M:%S.000000+00:00")
-    return spark.createDataFrame(
-        [("", "", None, None, None, END_OF_INPUT_URL, None, None, stamp, stamp[:10], None, None)], BRONZE)
-
-
-def flush(spark: SparkSession, control_folder: str) -> None:
-    """Land two end-of-input markers: the first moves the watermark, the second fires the timeouts."""
-    for _ in range(2):
-        end_of_input_rows(spark).coalesce(1).write.mode("append").parquet(
-            f"{control_folder}/{uuid.uuid4().hex}")
+def first_fetch_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table in ``folder`` as of now."""
+    increments = {name.split("-")[0]: f"{folder}/{name}" for name in complete_folders(spark, folder)}
+    if not increments:
+        return spark.createDataFrame([], OUT_SCHEMA)
+    return first_fetches(spark.read.schema(OUT_SCHEMA).parquet(*increments.values()))

@@ -33,7 +33,8 @@ from wirelens.schemas import BRONZE, BRONZE_PARTITIONS, NEWS_RESPONSES, SILVER_P
 from wirelens.session import job_folder
 from wirelens.sources.responses import bronze_rows
 from wirelens.sources.tables import table_path
-from wirelens.tables import Table, ensure_folder
+from wirelens.streaming.dedup import first_fetch_table, keep_first_fetches
+from wirelens.tables import Table
 
 
 @dataclass
@@ -165,29 +166,10 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First fetch per (url, topic) from the Bronze stream; return the emitted rows.
-
-    The Bronze file stream is unioned with a control stream in this job's own
-    folder. After the stream has caught up, two end-of-input markers are landed
-    there and the query is restarted from its checkpoint, which emits the keys
-    still held back by the lateness allowance.
-    """
-    from wirelens.streaming import dedup as D
-
+    """Keep the first fetch per (url, topic) of the Bronze stream in a table; return the table."""
     run = StreamRun.fresh(spark, "stream_dedup_articles")
-    control = f"{run.output}_control"
-    ensure_folder(spark, control)
-
-    def start():
-        data = _bronze_stream(spark, data_dir)
-        # Each marker is its own small dataset folder; the glob lists their files.
-        markers = file_stream(spark, f"{control}/*", BRONZE, max_files_per_trigger=1)
-        return to_file_sink(D.first_fetch_stream(data.unionByName(markers)), run)
-
-    _drain(start())
-    D.flush(spark, control)
-    _drain(start())
-    return _read_output(spark, run).select(*D.OUT_COLS)
+    _drain(keep_first_fetches(_bronze_stream(spark, data_dir), run.output, run.checkpoint))
+    return first_fetch_table(spark, run.output)
 
 
 # Reference SQL (DuckDB): once caught up, each stream equals its batch query.

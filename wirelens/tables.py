@@ -80,10 +80,10 @@ class _FileSystem:
         return counts
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) if it does not exist."""
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` whose write has been committed, in order."""
     fs = _FileSystem(spark, path)
-    fs._fs.mkdirs(fs._p(path))
+    return [name for name in fs.children(path) if fs.exists(f"{path}/{name}/{SUCCESS}")]
 
 
 class Table:
@@ -110,7 +110,8 @@ class Table:
                 return v
         return None
 
-    def _next_version(self) -> str:
+    def next_version(self) -> str:
+        """The name that the next replacement will get."""
         last = max((int(n[1:]) for n in self._version_names()), default=0)
         return f"v{last + 1:08d}"
 
@@ -176,26 +177,16 @@ class Table:
     def append(self, df: DataFrame) -> None:
         """Append rows to the current version (creating the first one)."""
         self._ensure_schema(df)
-        version = self.current_version() or self._next_version()
+        version = self.current_version() or self.next_version()
         self._writer(self._aligned(df), "append").parquet(f"{self.path}/{version}")
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as a new version; it becomes current when fully committed."""
         self._save_schema(df.schema if self.schema() is None else self.schema())
-        version = self._next_version()
+        version = self.next_version()
         self._writer(self._aligned(df), "errorifexists").parquet(f"{self.path}/{version}")
         return version
 
-    def replace_partitions(self, df: DataFrame, predicate) -> str:
-        """New version = rows of the current version not matching ``predicate`` plus ``df``.
-
-        Unaffected rows are carried over as they are; readers switch only when
-        the whole new version has been committed.
-        """
-        current = self.read()
-        kept = current.where(~F.coalesce(predicate, F.lit(False)))
-        return self.replace(kept.unionByName(self._aligned(df)))
-
     def compact(self, target_files_per_partition: int | None = None) -> str | None:
         """Rewrite the current version into fewer, larger files per partition.
 
@@ -214,7 +205,7 @@ class Table:
             out = old.repartition(*[F.col(c) for c in cols], salt) if cols else old.repartition(salt)
         else:
             out = old.hint("rebalance", *cols) if cols else old.hint("rebalance")
-        new_version = self._next_version()
+        new_version = self.next_version()
         tmp_writer = self._writer(out, "errorifexists")
         staging = f"{self.path}/_staging_{new_version}"
         tmp_writer.parquet(staging)
