@@ -54,6 +54,7 @@ CASES = [
     (A.annotator_disagreements, A.ANNOTATOR_DISAGREEMENTS_SQL),
     (A.label_agreement, A.LABEL_AGREEMENT_SQL),
     (A.source_sentiment_bias, A.SOURCE_SENTIMENT_BIAS_SQL),
+    (A.topic_sentiment_divergence, A.TOPIC_SENTIMENT_DIVERGENCE_SQL),
     (A.commodity_sentiment_trend, A.COMMODITY_SENTIMENT_TREND_SQL),
     (A.sentiment_zscore_alerts, A.SENTIMENT_ZSCORE_ALERTS_SQL),
     (A.feed_symbol_agreement, A.FEED_SYMBOL_AGREEMENT_SQL),

@@ -57,6 +57,25 @@ def commodity_analysis(silver: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.desc("mention_count"), F.col("commodity"), F.col("publish_date").asc_nulls_first())
 
 
+def sentiment_divergence(silver: DataFrame, flat: float = 1e-9) -> DataFrame:
+    """Days on which a topic and a commodity point in opposite directions.
+
+    Daily means are compared, so the join meets only a few rows per day. A mean
+    within ``flat`` of 0 has no direction.
+    """
+    topics = daily_sentiment(silver, ordered=False).select(
+        "publish_date", "topic", F.col("avg_sentiment").alias("topic_sentiment"),
+        F.col("article_count").alias("topic_articles"))
+    commodities = commodity_analysis(silver, ordered=False).select(
+        F.col("publish_date").alias("_date"), "commodity", F.col("avg_sentiment").alias("commodity_sentiment"),
+        F.col("mention_count").alias("commodity_mentions"))
+    topic, commodity = F.col("topic_sentiment"), F.col("commodity_sentiment")
+    opposite = ((topic > flat) & (commodity < -flat)) | ((topic < -flat) & (commodity > flat))
+    return (topics.join(commodities, F.col("publish_date") == F.col("_date")).where(opposite)
+            .select("publish_date", "topic", "commodity", "topic_sentiment", "topic_articles", "commodity_sentiment",
+                    "commodity_mentions", (topic - commodity).alias("gap")))
+
+
 def _impact_order(*tie_break: str) -> list[Column]:
     return [F.col("impact_score").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in tie_break]
 

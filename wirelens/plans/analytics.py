@@ -98,6 +98,10 @@ def source_sentiment_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.source_sentiment_bias(silver(spark, data_dir))
 
 
+def topic_sentiment_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.sentiment_divergence(silver(spark, data_dir))
+
+
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.topic_hourly_volume(bronze(spark, data_dir))
 
@@ -504,3 +508,14 @@ r AS (SELECT publish_date, CAST(row_number() OVER (PARTITION BY publish_date ORD
                                 AS INTEGER) AS rank, term, df, score
       FROM s WHERE df >= 3)
 SELECT publish_date, rank, term, df, score FROM r WHERE rank <= 20"""
+
+TOPIC_SENTIMENT_DIVERGENCE_SQL = SILVER_CTE_SQL + """,
+t AS (SELECT publish_date, topic, avg(CAST(sentiment_polarity AS DOUBLE)) AS ts, count(*) AS n
+      FROM silver_rows GROUP BY publish_date, topic),
+m AS (SELECT publish_date, unnest(mentioned_commodities) AS commodity, sentiment_polarity FROM silver_rows),
+c AS (SELECT publish_date, commodity, avg(CAST(sentiment_polarity AS DOUBLE)) AS cs, count(*) AS k
+      FROM m GROUP BY publish_date, commodity)
+SELECT publish_date, topic, commodity, ts AS topic_sentiment, n AS topic_articles, cs AS commodity_sentiment,
+       k AS commodity_mentions, ts - cs AS gap
+FROM t JOIN c USING (publish_date)
+WHERE abs(ts) > 1e-9 AND abs(cs) > 1e-9 AND sign(ts) <> sign(cs)"""
