@@ -20,9 +20,8 @@ WORDS_KEPT = 1_000_000  # per worker; further words are encoded each time they o
 END_ID = 1  # closes every document
 _UNEVEN = re.compile(r"\s ")  # a space that follows white space is no place to cut
 _CUT = re.compile(r"(?<=\S) ")
-_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"(?:[{_LETTERS}]+|[.,]+|\n(?!\n))+")
-_PARTS = re.compile(rf"[{_LETTERS}]+|[.,]+|\n")
+_STOPS = str.maketrans("", "", ".,\n")
+_PARTS = re.compile(r"[^.,\n]+|[.,]+|\n")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,6 +34,11 @@ def cut_words(text: str) -> list[str]:
     return _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word is made of Latin letters, stops and single line ends."""
+    return word.translate(_STOPS).isalpha() and (word.isascii() or max(word) <= "ÿ") and "\n\n" not in word
+
+
 class Encoder(dict):
     """Ids of words that follow a space, as little-endian unsigned 32-bit integers."""
 
@@ -43,6 +47,7 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self.parts: dict[str, bytes] = {}
         self.spelled = {ord(c): self._spell(c) for c in map(chr, range(256)) if c.isalpha()}
         self.space = self._spell(" a").removesuffix(self._spell("a"))
@@ -63,7 +68,7 @@ class Encoder(dict):
             letters = part.lstrip(" ")
             if letters.isalpha():
                 spelled = self.space * (part != letters) + letters.translate(self.spelled)
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+                ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
             else:
                 ids = self._encode(part)
             if len(self.parts) < WORDS_KEPT:
@@ -71,7 +76,7 @@ class Encoder(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
+        if is_plain(word):
             first, *rest = _PARTS.findall(word)
             ids = self._encode(" " + word) if first == "\n" else self._part(" " + first) + b"".join(map(self._part, rest))
         else:
