@@ -54,6 +54,9 @@ CASES = [
     (A.annotator_disagreements, A.ANNOTATOR_DISAGREEMENTS_SQL),
     (A.label_agreement, A.LABEL_AGREEMENT_SQL),
     (A.source_sentiment_bias, A.SOURCE_SENTIMENT_BIAS_SQL),
+    (A.author_sentiment_drift, A.AUTHOR_SENTIMENT_DRIFT_SQL),
+    (A.backtest_features, A.BACKTEST_FEATURES_SQL),
+    (I.plan_follow_up_requests, I.PLAN_FOLLOW_UP_REQUESTS_SQL),
     (A.topic_sentiment_divergence, A.TOPIC_SENTIMENT_DIVERGENCE_SQL),
     (A.commodity_sentiment_trend, A.COMMODITY_SENTIMENT_TREND_SQL),
     (A.sentiment_zscore_alerts, A.SENTIMENT_ZSCORE_ALERTS_SQL),

@@ -15,10 +15,11 @@ from wirelens.operators import dashboard as DB
 from wirelens.operators import gold as G
 from wirelens.operators import labels as L
 from wirelens.operators import quality as Q
+from wirelens.operators import research as RS
 from wirelens.operators import sketches as SK
 from wirelens.operators import tickers as TK
 from wirelens.operators import trends as TR
-from wirelens.plans.common import SILVER_CTE_SQL, bronze, silver
+from wirelens.plans.common import SILVER_CTE_SQL, bronze, lexicon, silver
 from wirelens.sources.tables import read_table
 
 DASHBOARD_DAY = dt.date(2026, 7, 15)
@@ -102,6 +103,22 @@ def topic_sentiment_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.sentiment_divergence(silver(spark, data_dir))
 
 
+def author_sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RS.author_sentiment_drift(silver(spark, data_dir))
+
+
+def backtest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RS.backtest_features(silver(spark, data_dir))
+
+
+def corroborated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RS.corroborated_alerts(silver(spark, data_dir), _feed(spark, data_dir))
+
+
+def article_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RS.article_master(bronze(spark, data_dir), _feed(spark, data_dir), lexicon(spark, data_dir))
+
+
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.topic_hourly_volume(bronze(spark, data_dir))
 
@@ -519,3 +536,33 @@ SELECT publish_date, topic, commodity, ts AS topic_sentiment, n AS topic_article
        k AS commodity_mentions, ts - cs AS gap
 FROM t JOIN c USING (publish_date)
 WHERE abs(ts) > 1e-9 AND abs(cs) > 1e-9 AND sign(ts) <> sign(cs)"""
+
+_WHITE_SQL = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+AUTHOR_SENTIMENT_DRIFT_SQL = SILVER_CTE_SQL + f""",
+n AS (SELECT CAST(date_trunc('week', publish_date) AS DATE) AS w, CAST(sentiment_polarity AS DOUBLE) AS p,
+             unnest(list_distinct(list_transform(string_split(author, ','),
+                 lambda x: lower(trim(regexp_replace(x, '{_WHITE_SQL}', ' ', 'g')))))) AS author
+      FROM silver_rows WHERE publish_date IS NOT NULL AND author IS NOT NULL),
+g AS (SELECT author, w, count(*) AS k, avg(p) AS m FROM n WHERE author <> '' GROUP BY ALL)
+SELECT a.author, a.w AS week_start, a.k AS articles, b.k AS previous_articles, a.m AS mean_sentiment,
+       b.m AS previous_sentiment, a.m - b.m AS shift
+FROM g a JOIN g b ON a.author = b.author AND b.w = a.w - 7"""
+
+# Every day is worked out on its own from all rows known by then.
+BACKTEST_FEATURES_SQL = SILVER_CTE_SQL + """,
+s AS (SELECT *, CAST(extraction_date AS DATE) AS day, CAST(sentiment_polarity AS DOUBLE) AS p
+      FROM silver_rows WHERE url IS NOT NULL),
+d AS (SELECT topic, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS as_of_date
+      FROM s GROUP BY topic),
+v AS (SELECT d.topic, d.as_of_date, s.publish_date, s.p, s.impact_score
+      FROM d JOIN s ON s.topic = d.topic AND s.day <= d.as_of_date
+      QUALIFY row_number() OVER (PARTITION BY d.topic, d.as_of_date, s.url
+          ORDER BY extracted_at DESC, description DESC NULLS LAST, title DESC NULLS LAST,
+                   content DESC NULLS LAST, published_at DESC NULLS LAST) = 1)
+SELECT topic, as_of_date, count(*) FILTER (publish_date = as_of_date) AS articles_1d,
+       avg(p) FILTER (publish_date = as_of_date) AS sentiment_1d,
+       count(*) FILTER (publish_date BETWEEN as_of_date - 6 AND as_of_date) AS articles_7d,
+       avg(p) FILTER (publish_date BETWEEN as_of_date - 6 AND as_of_date) AS sentiment_7d,
+       avg(impact_score) FILTER (publish_date BETWEEN as_of_date - 6 AND as_of_date) AS impact_7d
+FROM v GROUP BY topic, as_of_date"""

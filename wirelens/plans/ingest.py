@@ -58,6 +58,11 @@ def payload_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.payload_field_coverage(responses(spark, data_dir))
 
 
+def plan_follow_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests to repeat and further pages to fetch, for every active source."""
+    return R.follow_up_requests(responses(spark, data_dir), read_table(spark, data_dir, "news_sources"))
+
+
 def fetch_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch all pages for every active source and each topic it is asked about, and store them.
 
@@ -119,3 +124,21 @@ SELECT field, count(*) AS elements,
        count(*) FILTER (WHERE regexp_full_match(v, '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')) AS empty_values,
        count(*) FILTER (WHERE v = '[Removed]') AS removed
 FROM x GROUP BY field"""
+
+PLAN_FOLLOW_UP_REQUESTS_SQL = """
+WITH r AS (
+  SELECT source, topic, requested_at, response_id, endpoint,
+         CASE WHEN status_code = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok,
+         CASE WHEN json_valid(body) AND json_type(body -> 'totalResults') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(body ->> 'totalResults' AS BIGINT) END AS total
+  FROM news_responses JOIN news_sources USING (source) WHERE active),
+n AS (SELECT *, row_number() OVER (PARTITION BY source, topic ORDER BY requested_at DESC, response_id DESC) AS k FROM r),
+g AS (SELECT source, topic, min(k) FILTER (ok) AS good, count(*) AS n FROM n GROUP BY source, topic),
+o AS (SELECT n.*, coalesce(good - 1, g.n) AS failures, (SELECT requested_at FROM n m
+             WHERE m.source = n.source AND m.topic = n.topic AND m.k = g.good) AS last_success_at
+      FROM n JOIN g USING (source, topic) WHERE k = 1)
+SELECT source, topic, CAST(1 AS INTEGER) AS page, 'failed' AS reason, endpoint, failures, last_success_at
+FROM o WHERE NOT ok
+UNION ALL
+SELECT source, topic, CAST(unnest(range(2, (total + 99) // 100 + 1)) AS INTEGER), 'next_page', endpoint, 0, last_success_at
+FROM o WHERE ok AND total > 100"""

@@ -127,3 +127,27 @@ def payload_field_coverage(responses: DataFrame, fields=AUDITED_FIELDS) -> DataF
                  F.count_if("null_value").alias("null_values"),
                  F.count_if("empty_value").alias("empty_values"),
                  F.count_if("removed").alias("removed")))
+
+
+def follow_up_requests(responses: DataFrame, sources: DataFrame, page_size: int = 100) -> DataFrame:
+    """Requests still owed to active sources: failed ones to repeat, and result pages never fetched.
+
+    Only the latest response of each (source, topic) decides. ``failures`` counts
+    the failed responses since the last successful one.
+    """
+    pair = ["source", "topic"]
+    judged = with_payload(responses).select(*pair, F.struct("requested_at", "response_id").alias("at"), "ok",
+                                            F.col("payload.totalResults").alias("total"))
+    latest = judged.groupBy(*pair).agg(F.max(F.struct("at", "ok", "total")).alias("latest"),
+                                       F.max(F.when(F.col("ok"), F.col("at"))).alias("good"))
+    failures = (judged.where(~F.col("ok")).join(latest.select(*pair, "good"), pair)
+                .where(F.col("good").isNull() | (F.col("at") > F.col("good")))
+                .groupBy(*pair).agg(F.count(F.lit(1)).alias("failures")))
+    last_page = F.ceil(F.col("latest.total") / page_size).cast("int")
+    pages = (F.when(~F.col("latest.ok"), F.array(F.lit(1)))
+             .when(F.col("latest.total") > page_size, F.sequence(F.lit(2), last_page)))
+    return (latest.join(sources.where("active").select("source", "endpoint"), "source").join(failures, pair, "left")
+            .select(*pair, F.explode(pages).alias("page"),
+                    F.when(F.col("latest.ok"), "next_page").otherwise("failed").alias("reason"), "endpoint",
+                    F.coalesce("failures", F.lit(0)).alias("failures"),
+                    F.col("good.requested_at").alias("last_success_at")))
