@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,26 +62,30 @@ class Encoder(dict):
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _letters(self, letters: str, spaced: bool) -> bytes:
+        """Ids of Latin letters that follow a space or not."""
+        spelled = letters.translate(self.spelled)
+        tokens = self.model.tokenize(self.space + spelled if spaced else spelled)
+        return array("I", [t.id for t in tokens]).tobytes()
+
     def _part(self, part: str) -> bytes:
         """Ids of letters, stops or a line end, which no merge joins with what stands around them."""
         ids = self.parts.get(part)
         if ids is None:
             letters = part.lstrip(" ")
-            if letters.isalpha():
-                spelled = self.space * (part != letters) + letters.translate(self.spelled)
-                ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
-            else:
-                ids = self._encode(part)
+            ids = self._letters(letters, part != letters) if letters.isalpha() else self._encode(part)
             if len(self.parts) < WORDS_KEPT:
                 self.parts[part] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if is_plain(word):
+        if not is_plain(word):
+            ids = self._encode(" " + word)
+        elif word.isalpha():
+            ids = self._letters(word, True)
+        else:
             first, *rest = _PARTS.findall(word)
             ids = self._encode(" " + word) if first == "\n" else self._part(" " + first) + b"".join(map(self._part, rest))
-        else:
-            ids = self._encode(" " + word)
         if len(self) < WORDS_KEPT:
             self[word] = ids
         return ids
