@@ -51,14 +51,18 @@ def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
         if not len(often):
             break
         chosen = keys[often]
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[at] == pairs)
+        opens, closes = np.zeros((2, first_symbol + len(rules)), bool)
+        opens[chosen >> np.uint64(32)] = closes[chosen & np.uint64(0xFFFFFFFF)] = True
+        hit = np.flatnonzero(opens[seq[:-1]] & closes[seq[1:]])  # only these can be a chosen pair
+        found = pairs[hit]
+        at = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
+        hit, at = hit[chosen[at] == found], at[chosen[at] == found]
         run = np.concatenate([[True], np.diff(hit) > 1])  # in a run of overlapping pairs take every other one
         start = np.maximum.accumulate(np.where(run, hit, 0))
-        hit = hit[(hit - start) % 2 == 0]
+        hit, at = hit[(hit - start) % 2 == 0], at[(hit - start) % 2 == 0]
         if len(hit) < MIN_GAIN * len(seq):
             break
-        seq[hit] = first_symbol + len(rules) + at[hit]
+        seq[hit] = first_symbol + len(rules) + at
         rules += [(int(k) >> 32, int(k) & 0xFFFFFFFF) for k in chosen]
         ends = ends - np.searchsorted(hit, ends)
         seq = np.delete(seq, hit + 1)
@@ -161,7 +165,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 totals = np.concatenate([[0], np.cumsum(lengths[seq], dtype=np.int64)])[[0, *ends]]
                 for i in range(0, len(ends), 500):  # a few documents at a time bound the memory
                     part = range(i, min(i + 500, len(ends)))
-                    ids = [expand(seq[ends[k - 1] if k else 0:ends[k]], rules, first).astype("<u4") for k in part]
+                    joined = expand(seq[ends[i - 1] if i else 0:ends[part[-1]]], rules, first).astype("<u4")
+                    ids = np.split(joined, totals[i + 1:part[-1] + 1] - totals[i])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["block"]] * len(part), pa.int32()), pa.array([row["shard"]] * len(part), pa.int32()),
                          pa.array(row["doc_ids"][i:i + 500], pa.int64()), pa.array(totals[i:i + len(part)]),
