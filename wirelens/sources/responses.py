@@ -60,27 +60,29 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
         F.col("a.content").alias("content"))
 
 
-def bronze_rows(responses: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def bronze_rows(responses: DataFrame, as_of: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows (12 columns) from landed responses: one per article element.
 
+    ``keep`` names columns of the responses to carry along after the 12.
+
     Fields are kept exactly as written (JSON escapes decoded, no trimming).
     The fetch time is the request time in UTC; ingestion stamps are the run time.
     """
     stamp_ts, stamp_date = run_stamps(as_of)
     good = with_payload(responses).where("ok")
-    rows = good.select("source", "topic", "requested_at",
+    rows = good.select("source", "topic", "requested_at", *keep,
                        F.explode(articles_of(F.col("payload"))).alias("a"))
     extracted = utc_iso_text("requested_at")
     out = rows.select(
         "source", "topic", F.col("a.title").alias("title"),
         F.col("a.description").alias("description"), F.col("a.content").alias("content"),
         F.col("a.url").alias("url"), F.col("a.author").alias("author"),
-        F.col("a.publishedAt").alias("published_at"), extracted.alias("extracted_at"))
+        F.col("a.publishedAt").alias("published_at"), extracted.alias("extracted_at"), *keep)
     return out.withColumns({
         "extraction_date": F.substring("extracted_at", 1, 10),
         "ingestion_timestamp": stamp_ts,
         "ingestion_date": stamp_date,
-    }).select(*BRONZE_COLUMNS)
+    }).select(*BRONZE_COLUMNS, *keep)
 
 
 def fetch_status_report(responses: DataFrame) -> DataFrame:
