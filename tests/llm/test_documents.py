@@ -68,6 +68,21 @@ def test_cutoffs_keep_their_promise_on_unseen_documents(spark):
     assert few.count() == 0  # too few labels certify nothing
 
 
+def test_strata_with_few_labels_use_pooled_cutoffs(spark):
+    # 8 languages with 40 good and 10 bad labels each; good texts of the last one have very long words.
+    rows = [(100 * k + i, f"l{k}", 100, 5000 if k == 7 else 500, 0 if i < 40 else 90, 10, 0, 0, int(i < 40))
+            for k in range(8) for i in range(50)]
+    rows += [(100 * k + 90, f"l{k}", 100, 3000, 0, 10, 0, 0, 0) for k in range(7)]
+    rows += [(9000, "new", 100, 500, 90, 10, 0, 0, None), (9001, None, 100, 500, 0, 10, 0, 0, None)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+                                           "n_lines long, n_dup_lines long, n_repeat_words long, quality int")
+    cutoffs = quality_rules.calibrate(measured.drop("quality"), measured.select("doc_id", "quality"))
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(measured, cutoffs).collect()}
+    assert all(kept[r[0]] for r in rows if r[-1] == 1)
+    assert not any(kept[r[0]] for r in rows if r[4] == 90)
+    assert kept[9001]
+
+
 def test_binomial_tail(spark):
     from math import comb
 

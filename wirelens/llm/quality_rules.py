@@ -1,15 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee on falsely rejected documents.
 
 Each rule compares one measure of a text with a cutoff and rejects above it.
-The cutoffs are not guessed. Labelled documents act as a holdout: for every
-stratum (by default the language) and rule, cutoffs are tried from the most
-lenient to the strictest. A cutoff is certified while an exact binomial test
-shows that it rejects at most the allowed share of good documents. The error
-probability is split over all strata and rules (Bonferroni). Walking in a fixed
-order and stopping at the first failure needs no further correction, so all
-certified cutoffs of a stratum hold together with the stated confidence. Among
-them the one that separates bad from good documents best is used.
-A stratum with too few labels to certify anything rejects nothing.
+The cutoffs are not guessed but learned from labelled documents, for every stratum
+(by default the language) and once more for all strata pooled. The bad documents
+and half of the good ones propose a cutoff per rule: the one that separates them
+best. The other half of the good ones tests the proposal: rules are added from the
+most useful down while an exact binomial test shows that their combined verdict
+rejects at most the allowed share of good documents. As each rule can only add
+rejections, this is a walk in fixed order that stops at the first failure, and needs
+no correction for the number of rules. The error probability is split over the
+strata and the pool (Bonferroni).
+
+A stratum that certifies nothing, or has no labels, uses the pooled cutoffs. For it
+the guarantee holds on all strata together, not on the stratum alone, so a pooled
+rule that its own labels speak against is left out.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
@@ -43,8 +47,8 @@ class Risk:
     """What calibration guarantees.
 
     ``false_rejection`` bounds the share of good documents that all rules
-    together reject in a stratum; ``error`` is the probability that any bound
-    fails. ``good_weight`` says how many rejected bad documents justify one
+    together reject in a stratum, or in all strata together where pooled cutoffs
+    are used; ``error`` is the probability that any bound fails. ``good_weight`` says how many rejected bad documents justify one
     rejected good one when choosing among certified cutoffs.
     """
 
@@ -122,42 +126,72 @@ def _at_most(k: Column, n: Column, p: float) -> Column:
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
-    """One row per stratum: ``stratum`` and a map ``cutoffs`` from rule to its cutoff.
+    """Maps ``cutoffs`` from rule to its cutoff: one row per ``stratum``, and one with ``pooled`` = true.
 
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad). Labels that are
-    null, or contradict each other for one document, are ignored. Rules without
-    a certified cutoff are absent from the map.
+    The pooled row is for strata without a row of their own. ``labels`` holds
+    ``doc_id`` and ``quality`` (1 good, 0 bad). Labels that are null, or contradict
+    each other for one document, are ignored. Rules without a certified cutoff are
+    absent from the map.
     """
-    values = _values()
-    rules = F.array(*[F.struct(F.lit(name).alias("rule"), values[name].alias("value"),
-                               F.array(*map(F.lit, cuts)).alias("cuts")) for name, cuts in CUTOFFS.items()])
     verdicts = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
                 .groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("most"))
                 .where("good = most").select("doc_id", "good"))
-    tried = (measured.select("doc_id", F.col(stratum).alias("stratum"), F.explode(rules).alias("r"))
-             .join(verdicts, "doc_id")
-             .select("stratum", "good", "r.rule", "r.value", F.posexplode("r.cuts").alias("rank", "cutoff")))
-    rejected = (F.col("value") > F.col("cutoff")).cast("long")
-    counts = tried.groupBy("stratum", "rule", "rank", "cutoff").agg(
-        F.sum("good").cast("long").alias("n_good"), F.sum(rejected * F.col("good")).alias("good_out"),
-        F.sum(rejected * (1 - F.col("good"))).alias("bad_out"))
-    strata = counts.agg(F.count_distinct(F.coalesce(F.col("stratum").cast("string"), F.lit(""))).alias("strata"))
-    share = risk.false_rejection / len(CUTOFFS)
-    # Few rows from here on: strata x rules x cutoffs.
-    p_value = F.when(F.col("good_out") >= share * F.col("n_good"), F.lit(1.0)).otherwise(
-        _at_most(F.col("good_out"), F.col("n_good"), share))
-    tested = counts.join(F.broadcast(strata)).withColumn(
-        "passes", p_value <= risk.error / (len(CUTOFFS) * F.greatest(F.col("strata"), F.lit(1))))
-    gain = F.col("t.bad_out") - risk.good_weight * F.col("t.good_out")
-    first_failure = F.coalesce(F.min(F.when(~F.col("passes"), F.col("rank"))), F.lit(10**6))
-    chosen = (tested.groupBy("stratum", "rule")
-              .agg(first_failure.alias("end"),
-                   F.collect_list(F.struct("rank", "cutoff", "bad_out", "good_out")).alias("all"))
-              .select("stratum", "rule", "end", F.explode("all").alias("t"))
-              .where((F.col("t.rank") < F.col("end")) & (gain > 0))
-              .groupBy("stratum", "rule").agg(F.max_by("t.cutoff", F.struct(gain, F.col("t.cutoff"))).alias("cutoff")))
-    return chosen.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    groups = F.array(*[F.struct(F.lit(pooled).alias("pooled"), F.when(F.lit(not pooled), F.col(stratum)).alias("stratum"))
+                       for pooled in (False, True)])
+    values = F.create_map(*[x for name, value in _values().items() for x in (F.lit(name), value)])
+    # Several steps read these short rows.
+    labelled = (measured.join(verdicts, "doc_id")
+                .select("good", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("tests"), values.alias("values"),
+                        F.explode(groups).alias("group"))).checkpoint()
+    certified = _certified(labelled, _proposed(labelled, risk), risk).checkpoint()
+    pool = certified.where("group.pooled").select(F.col("cutoffs").alias("pool"))
+
+    # Where a stratum's own labels speak against a pooled rule: so many rejections are unlikely within the allowed share.
+    good = labelled.where("good = 1 and not group.pooled").join(F.broadcast(pool), F.lit(True), "left")
+    out = {name: F.count_if(F.element_at("values", F.lit(name)) > F.element_at("pool", F.lit(name))) for name in CUTOFFS}
+    seen = good.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.first("pool").alias("pool"),
+                                     *[n.alias(name) for name, n in out.items()])
+    refuted = F.create_map(*[x for name in CUTOFFS for x in (F.lit(name), (F.col(name) > 0) & (
+        1 - _at_most(F.col(name) - 1, F.col("n"), risk.false_rejection) <= risk.error))])
+    lent = seen.select("group", F.map_filter("pool", lambda name, _: ~F.element_at(refuted, name)).alias("lent"))
+    own = certified.where("not group.pooled").withColumnRenamed("group", "own")
+    strata = lent.join(own, F.col("group").eqNullSafe(F.col("own")), "left").select(
+        "group", F.coalesce("cutoffs", "lent").alias("cutoffs"))
+    return (strata.unionByName(certified.where("group.pooled")).where("cutoffs is not null")
+            .select("group.stratum", "group.pooled", "cutoffs"))
+
+
+def _proposed(labelled: DataFrame, risk: Risk) -> DataFrame:
+    """Per group the best cutoff of each rule that helps, the most useful rule first."""
+    cuts = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(cut).alias("cutoff"))
+                     for name, tried in CUTOFFS.items() for cut in tried])
+    # Only half of the good documents propose, so each stands for two.
+    worth = F.when(F.col("good") == 0, 1.0).otherwise(-2 * risk.good_weight)
+    return (labelled.where("good = 0 or not tests").select("group", "good", "values", F.explode(cuts).alias("t"))
+            .where(F.element_at("values", F.col("t.rule")) > F.col("t.cutoff"))
+            .groupBy("group", "t.rule", "t.cutoff").agg(F.sum(worth).alias("gain")).where("gain > 0")
+            .groupBy("group", "rule").agg(F.max(F.struct("gain", "cutoff")).alias("best"))
+            .groupBy("group").agg(F.sort_array(F.collect_list(F.struct("best.gain", "rule", "best.cutoff")), False)
+                                  .alias("rules")))
+
+
+def _certified(labelled: DataFrame, proposed: DataFrame, risk: Risk) -> DataFrame:
+    """Per group the longest run of proposed rules whose combined verdict passes the test; none gives no row."""
+    tests = labelled.where("good = 1 and tests").select(F.col("group").alias("tested"), "values")
+    exceeds = F.transform("rules", lambda r: F.element_at("values", r["rule"]) > r["cutoff"])
+    first = F.array_position(exceeds, True)  # 0 if the document passes all rules
+    ranks = range(1, len(CUTOFFS) + 1)
+    counts = (tests.join(F.broadcast(proposed), F.col("tested").eqNullSafe(F.col("group")))
+              .select("group", "rules", first.alias("first")).groupBy("group")
+              .agg(F.first("rules").alias("rules"), F.count(F.lit(1)).alias("n"),
+                   *[F.count_if(F.col("first").between(1, k)).alias(f"out{k}") for k in ranks]))
+    groups = labelled.agg(F.count_distinct("group").alias("groups"))
+    passes = [F.when(F.col(f"out{k}") < risk.false_rejection * F.col("n"), _at_most(
+        F.col(f"out{k}"), F.col("n"), risk.false_rejection) <= risk.error / F.col("groups")).otherwise(False) for k in ranks]
+    length = sum((p.cast("int") for p in passes), F.lit(0))
+    kept = F.transform(F.slice("rules", 1, length), lambda r: F.struct(r["rule"], r["cutoff"]))
+    return (counts.join(F.broadcast(groups)).where(length > 0)
+            .select("group", F.map_from_entries(kept).alias("cutoffs")))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -166,15 +200,17 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
     ``base_failed`` marks texts under 20 words or with over 30% repeated words.
     """
     values = _values()
-    cuts = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
-    joined = measured.join(cuts, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    own = cutoffs.where("not pooled").select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_own"))
+    pool = cutoffs.where("pooled").select(F.col("cutoffs").alias("_pool"))
+    joined = (measured.join(own, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+              .join(F.broadcast(pool), F.lit(True), "left").withColumn("_cutoffs", F.coalesce("_own", "_pool")))
     failed = F.array_compact(F.array(*[
         F.when(values[name] > F.element_at("_cutoffs", F.lit(name)), F.lit(name)) for name in CUTOFFS]))
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (joined.withColumn("failed_rules", F.coalesce(failed, F.array().cast("array<string>")))
             .withColumn("base_failed", base)
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-            .drop("_stratum", "_cutoffs"))
+            .drop("_stratum", "_own", "_pool", "_cutoffs"))
 
 
 def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
@@ -185,7 +221,7 @@ def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, risk: Risk =
     """
     work_root(spark)
     measured = measure(docs.select("doc_id", "lang", "text")).drop("text").checkpoint()
-    return apply_rules(measured, calibrate(measured, labels, risk=risk))
+    return apply_rules(measured, calibrate(measured, labels, risk=risk).checkpoint())
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
