@@ -105,6 +105,18 @@ def test_personal_data(spark):
     assert masked.first()[0] == "é <email>, <ip>."
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, followed by made-up text.
+    numbers = {"DE89 3704 0044 0532 0130 00": " BIC COBADEFFXXX", "GB82 WEST 1234 5698 7654 32": " EUR 500",
+               "NO9386011117947": " 12", "FR1420041010050500013M02606": " GB82 WEST 1234 5698 7654 32"}
+    texts = [(n + rest,) for n, rest in numbers.items()] + [("DE89 3704 0044 0532 0130 01 BIC",)]
+    found = {r.text: [r.text[s.start:s.end] for s in r.spans if s.kind == "iban"]
+             for r in personal_data.find(spark.createDataFrame(texts, "text string")).collect()}
+    want = {n + rest: [n] for n, rest in numbers.items()} | {texts[-1][0]: []}
+    want[texts[3][0]].append("GB82 WEST 1234 5698 7654 32")
+    assert found == want
+
+
 def test_shards_hold_every_row_once(docs, rows, no_docs):
     placed = sharding.shuffle_into_shards(docs.select("doc_id", "text"), "doc_id", shards=4, seed=3).collect()
     slots = defaultdict(list)

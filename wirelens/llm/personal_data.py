@@ -1,8 +1,8 @@
 """Find personal data in texts: patterns propose, checksums confirm, context scores.
 
 A regular expression proposes spans of each kind. A validator then confirms
-them: card numbers by the Luhn checksum, bank accounts (IBAN) by the remainder
-mod 97, addresses and phone numbers by the range of their parts. Words just
+them: card numbers by the Luhn checksum, bank accounts (IBAN) by the length their
+country prescribes and the remainder mod 97, addresses and phone numbers by the range of their parts. Words just
 before or after a span, such as "card" or "tel", raise or lower its score. Kinds
 whose form alone says little (national phone numbers, social security numbers)
 count only with such words around them.
@@ -69,6 +69,16 @@ class Kind:
     context: str = ""
 
 
+# Characters of an account number (IBAN) by country, check digits and country code included.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, countries in _ACCOUNT_LENGTHS.items())
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"  # 0 to 255, leading zeros allowed
 
 KINDS = [
@@ -81,7 +91,7 @@ KINDS = [
          context="card|visa|credit|debit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
          lambda m: F.length(_digits(m)).between(10, 15), 0.7, context="phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
          _mod97, 0.8, context="iban|account|bank|konto"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, 0.4, "ssn|social security"),
