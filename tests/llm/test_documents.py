@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from wirelens.llm import fingerprints, licences, near_duplicates, personal_data, quality_rules, sharding
+from wirelens.llm import fingerprints, html_text, licences, near_duplicates, personal_data, quality_rules, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -164,3 +164,15 @@ def test_licence_notices(spark):
     got = licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.licence, r.matched_words) for r in got} == {(1, "MIT", 5), (5, "GPL-3.0", 12)}
     assert texts[0][1][got[0].start_char:got[0].end_char] == "Released under the MIT License"
+
+
+def test_pages_hide_only_what_browsers_hide():
+    shown = ['<div class="flex hidden md:block">x</div>', '<a title="The hidden cost of debt">x</a>',
+             '<p data-style="display:none">x</p>', '<p style="display:none; display:block">x</p>',
+             "<svg><title>no</title><defs><text>no</text></defs><text>x</text></svg>", "<math><mi>x</mi></math>"]
+    assert [html_text.render(p) for p in shown] == ["x"] * len(shown)
+    gone = ["<p hidden>x</p>", "<p class=a HIDDEN=''>x</p>", "<p style='color:red;Display : none !important'>x</p>",
+            '<p style="visibility:hidden">x</p>', "<p style=display:none>x</p>"]
+    assert [html_text.render(p) for p in gone] == [""] * len(gone)
+    assert html_text.render("a <math><mfrac><mn>1</mn> <mn>2</mn></mfrac><msup><mi>x</mi><mn>3</mn></msup></math> b") == "a 1/2x^3 b"
+    assert html_text.render('<ol data-start="7" start="3"><li>x</ol>') == "3. x"

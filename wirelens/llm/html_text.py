@@ -21,12 +21,18 @@ from pyspark.sql.types import StringType
 from wirelens.sources.tables import read_table
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_ORDERED_START = re.compile(r"""start\s*=\s*["']?(-?\d+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_TELLING = re.compile("hidden|style|start", re.I)  # tags without these words need no parsing
+_WHOLE = re.compile(r"\s*([+-]?\d+)")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title"}  # their content holds no tags
-INVISIBLE = set("head script style template noscript title datalist select iframe object svg math".split())
+INVISIBLE = set("head script style template noscript title datalist select iframe object "
+                # Parts of drawings and formulas that are described or defined, not shown.
+                "desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+# What stands between the parts of a formula that are set above, below or beside each other.
+FORMULAS = {"mfrac": "/", "msup": "^", "msub": "_", "mroot": " ", "munder": "_", "mover": "^",
+            "msubsup": "_^", "munderover": "_^"}
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure hr".split())
 BLOCKS = PARAGRAPHS | set("address article aside body dd details div dt fieldset figcaption footer form header html "
                           "legend li main nav section summary tr caption".split())
@@ -90,6 +96,25 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
     yield from close(0)
 
 
+def attributes_of(tag: str) -> dict[str, str]:
+    """Names in lower case and values of a start tag's attributes; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(tag):
+        found.setdefault(m[1].lower(), html.unescape(m[2] or m[3] or m[4] or ""))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether the attribute ``hidden`` or the element's own style hides it."""
+    if "hidden" in attributes:
+        return True
+    style = {}
+    for declaration in re.sub(r"/\*.*?\*/", "", attributes.get("style", ""), flags=re.S).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 class _Flow:
     """Text set in lines: runs of white space shrink, breaks collapse to the largest asked for."""
 
@@ -134,22 +159,34 @@ def render(page: str) -> str:
     flows, tables, lists = [_Flow()], [], []
     hidden, pre = 0, 0
     marks: list[bool] = []  # for each open element: whether it is hidden
-    for kind, data, attributes in elements(page):
+    formulas: list[tuple[int, bool, str]] = []  # open ones: depth, whether a part has begun, signs still to come
+    for kind, data, tag in elements(page):
         flow, indent = flows[-1], "  " * max(0, len(lists) - 1)
         if kind == "text":
             if not hidden:
                 flow.write(html.unescape(data), indent, pre > 0)
         elif kind == "start":
-            marks.append(data in INVISIBLE or bool(attributes and _HIDDEN.search(attributes)))
+            attributes = attributes_of(tag) if _TELLING.search(tag) else {}
+            marks.append(data in INVISIBLE or is_hidden(attributes))
             hidden += marks[-1]
             if hidden:
                 continue
-            if data == "br":
+            if formulas and formulas[-1][0] == len(marks) - 1:
+                depth, started, signs = formulas[-1]
+                if started and signs:
+                    flow.space = False
+                    flow.write(signs[0], indent, True)
+                formulas[-1] = (depth, True, signs[started:])
+            if data in FORMULAS:
+                formulas.append((len(marks), False, FORMULAS[data]))
+            if data == "text":  # a line of a drawing
+                flow.newline(1)
+            elif data == "br":
                 flow.breaks, flow.space = flow.breaks + 1, False
             elif data in BLOCKS:
                 flow.newline(2 if data in PARAGRAPHS and not (lists and data in ("ul", "ol")) else 1)
             if data in ("ul", "ol"):
-                start = _ORDERED_START.search(attributes)
+                start = _WHOLE.match(attributes.get("start", ""))
                 lists.append([data, int(start[1]) if start else 1])
             elif data == "li" and lists:
                 flow.prefix = "- " if lists[-1][0] == "ul" else f"{lists[-1][1]}. "
@@ -167,7 +204,11 @@ def render(page: str) -> str:
             hidden -= marks.pop()
             if was_hidden:
                 continue
-            if data in ("td", "th") and tables and len(flows) > 1:
+            if data in FORMULAS:
+                formulas.pop()
+            elif data == "text":
+                flow.newline(1)
+            elif data in ("td", "th") and tables and len(flows) > 1:
                 if not tables[-1]:
                     tables[-1].append([])
                 tables[-1][-1].append("".join(flows.pop().parts))
