@@ -176,3 +176,19 @@ def test_pages_hide_only_what_browsers_hide():
     assert [html_text.render(p) for p in gone] == [""] * len(gone)
     assert html_text.render("a <math><mfrac><mn>1</mn> <mn>2</mn></mfrac><msup><mi>x</mi><mn>3</mn></msup></math> b") == "a 1/2x^3 b"
     assert html_text.render('<ol data-start="7" start="3"><li>x</ol>') == "3. x"
+
+
+def test_licences_and_their_versions_are_told_apart():
+    index = licences.TemplateIndex(licences.notices(), licences.full_texts())
+    names = {"Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+             "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"], "Licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+             "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+             "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+             "Released under the GNU Affero General Public License v3": ["AGPL-3.0"],
+             "Licensed under the Mozilla Public License, version 2.0": ["MPL-2.0"], "Released under the ISC License": ["ISC"],
+             "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+             "Licensed under the Example License, version 9": []}
+    assert {t: [m[0] for m in index.scan(t)] for t in names} == names
+    for name, text in licences.full_texts().items():
+        found = index.scan(f"Some words before. {text} And after. {text}")
+        assert [m[0] for m in found] == [name, name] and min(m[1] for m in found) > 0.95, (name, found)
