@@ -147,6 +147,11 @@ def test_fingerprints_add_up_over_paragraphs():
     assert (vector(f"{a}\n{b}") != vector(f"{a} {b}")).any()
 
 
+def test_fingerprints_of_very_repetitive_texts_stay_alike():
+    long, edited = (fingerprints.paragraphs_vector("word " * n) for n in (40_000, 26_666))
+    assert fingerprints.likeness(long, edited) > 0.9
+
+
 def test_next_document_closes_a_ring(spark, no_docs):
     docs = spark.range(100).selectExpr("id * 3 as doc_id", "concat('t', id) as text")
     seen = {}

@@ -2,7 +2,7 @@
 
 A paragraph hashes to a wide vector: the sum of pseudo-random vectors of +1 and
 -1, one for the paragraph itself and one for each run of three words in it. A
-document's fingerprint is the sum of its paragraphs' vectors modulo 2**16 per lane.
+document's fingerprint is the sum of its paragraphs' vectors modulo 2**32 per lane.
 Texts with the same paragraphs in any order therefore have equal fingerprints.
 Inserting or deleting a paragraph adds or subtracts its vector; the rest of the
 text isn't needed. As the vectors are nearly orthogonal, the distance of two
@@ -39,7 +39,7 @@ def paragraphs_vector(text: str) -> np.ndarray:
         bits = np.stack([mix(seeds + np.uint64(k)) for k in range(1, LANES // 64 + 1)], axis=1)
         ones = np.unpackbits(bits.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
         total += 2 * ones - len(seeds)
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def _portions(text: str, size: int = 1 << 20) -> Iterator[list[str]]:
@@ -67,18 +67,18 @@ def delete(fingerprint: np.ndarray, paragraph: str) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common content, from 0 to 1; 1 for equal fingerprints."""
-    x, y = a.view(np.int16).astype(np.float64), b.view(np.int16).astype(np.float64)
+    x, y = a.view(np.int32).astype(np.float64), b.view(np.int32).astype(np.float64)
     size = x @ x + y @ y
     return 1.0 if size == 0 else float(min(1.0, max(0.0, 2 * (x @ y) / size)))
 
 
 def _written(fingerprint: np.ndarray) -> str:
-    return base64.b64encode(fingerprint.astype("<u2").tobytes()).decode()
+    return base64.b64encode(fingerprint.astype("<u4").tobytes()).decode()
 
 
 def read_fingerprint(text: str) -> np.ndarray:
     """The fingerprint that a result column holds as text."""
-    return np.frombuffer(base64.b64decode(text), "<u2")
+    return np.frombuffer(base64.b64decode(text), "<u4")
 
 
 def with_next(docs: DataFrame) -> DataFrame:
