@@ -16,7 +16,7 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers[0]) < n:
         size = max(1 << 16, 1 << n.bit_length())
@@ -41,7 +41,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     space[1:-1] = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * powers[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
