@@ -33,6 +33,32 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert Counter(map(tuple, got.collect())) == want
 
 
+def edited_copies(spark, n, seed=6):
+    """``n`` copies of one text, each with its own edits; many pairs lie just above or below the limit."""
+    rng = np.random.default_rng(seed)
+    base = [f"w{i}" for i in range(240)]
+    texts = []
+    for i in range(n):
+        words = list(base)
+        for j in rng.choice(240, rng.integers(2, 9), replace=False):
+            words[j] = f"x{i}_{j}"
+        texts.append((i, " ".join(words)))
+    return texts, spark.createDataFrame(texts, "doc_id long, text string")
+
+
+def test_near_duplicates_close_to_the_limit_equal_all_pairs(spark):
+    texts, docs = edited_copies(spark, 150)
+    sets = [shingles(t) for _, t in texts]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if label[i] != label[j] and 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    assert len(set(label)) > 20
+    assert {r.doc_id: r.component_id for r in near_duplicates.similar_components(docs).collect()} == dict(enumerate(label))
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert near_duplicates.similar_components(no_docs).count() == 0
 

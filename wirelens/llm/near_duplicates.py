@@ -10,12 +10,13 @@ comparing all pairs:
 3. The shingles that the remaining nodes share are ordered from rare to common. Partners must agree on one
    of the first few, the prefix. Passages that many documents share come last and
    rarely count.
-4. Nodes with equal prefix and size form one group, and only groups are paired.
-5. Groups that meet are expanded and their members verified on their whole sets,
-   first against a few nodes per meeting place. Pairs that this leaves in different
-   components are then verified one by one; pairs within a component would change
-   nothing. A bitmap of each set bounds the overlap of a pair, so most pairs that
-   merely share a passage are ruled out where they meet.
+4. Nodes with equal prefix, size and number of shared shingles form one group.
+   Members are verified on their whole sets, first against a few nodes per meeting place.
+5. Then only groups are paired, and only where different components are left; pairs within
+   a component would change nothing. What two groups can still share from their meeting place on
+   bounds their overlap and rules most pairs out, those of a group with itself included.
+6. The remaining group pairs are expanded. A bitmap of each set bounds the overlap of
+   two members, and those who pass are verified one by one.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ EXTRA = 10  # percent of a set sent beyond the plain prefix, so that more than o
 STARS = 5  # nodes that each gathering of similar documents is first compared with
 BROADCAST_SHINGLES = 4_000_000  # sets of at most 32 MB in all go to all executors; larger ones are joined by shuffle
 ROUNDS = 2  # such comparisons before the remaining pairs are verified one by one
-MARKS = 16  # 64-bit words of the bitmap that bounds the overlap of two sets
+MARKS = 32  # 64-bit words of the bitmap that bounds the overlap of two sets
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -121,13 +122,17 @@ def _candidates(docs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """``node``, ``n`` and ``prefix``: the rarest shared shingles, one of which any partner has too."""
+    """``node``, ``n``, ``shared`` and ``prefix``.
+
+    The prefix holds the rarest shared shingles, one of which any partner has too.
+    All nodes order their shingles alike.
+    """
     needed = F.expr(f"({PERCENT} * n + 99) div 100")
     return (sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
             .withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1")
             .groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("s"))
             .where(F.size("s") >= needed)
-            .select("node", "n", F.transform(F.slice("s", F.lit(1), (F.size("s") - needed + 1).cast("int")),
+            .select("node", "n", F.size("s").alias("shared"), F.transform(F.slice("s", F.lit(1), (F.size("s") - needed + 1).cast("int")),
                                              lambda x: x["token"]).alias("prefix")))
 
 
@@ -139,12 +144,36 @@ def _places(members: DataFrame, found: DataFrame | None) -> DataFrame:
     if found is None:
         return members.where("node = head").select("node", "n", F.col("node").alias("component"),
                                                    F.explode("prefix").alias("token"))
-    rows = (members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            .select("node", "n", "component", F.explode("prefix").alias("token")))
+    rows = _placed(members, found).select("node", "n", "component", F.explode("prefix").alias("token"))
     several = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     return rows.join(several.select("token"), "token", "left_semi")
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with the component of each."""
+    return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _sides(rows: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` twice, with all columns but ``on`` named a_... and b_..."""
+    a, b = (rows.select(*on, *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in on]) for side in "ab")
+    return a, b
+
+
+def _group_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs of groups ``a_head``, ``b_head`` that may hold similar nodes of different components."""
+    groups = placed.groupBy("head").agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.first("prefix").alias("prefix"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = groups.select("head", "n", "low", "high", "shared", F.posexplode("prefix").alias("i", "token")).select(
+        "head", "n", "low", "high", "token", (F.col("shared") - F.col("i")).alias("left"))
+    several = rows.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).where("x <> y")
+    a, b = _sides(rows.join(several.select("token"), "token", "left_semi"), ["token"])
+    # At their first common shingle, two nodes share no more than either has left from there on.
+    enough = (100 + PERCENT) * F.least("a_left", "b_left") >= PERCENT * (F.col("a_n") + F.col("b_n"))
+    return (a.join(b, "token").where((F.col("a_head") <= F.col("b_head")) & _alike(F.col("a_n"), F.col("b_n")) & enough)
+            .where("least(a_low, b_low) <> greatest(a_high, b_high)").select("a_head", "b_head").distinct())
+
+
 def _alike(a: Column, b: Column) -> Column:
     """Whether two set sizes allow the similarity at all."""
     return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
@@ -185,7 +214,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     sets = (docs.join(small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
             .mapInArrow(_sets, "node long, shingles array<long>, marks array<long>")
             .join(small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
-    grouped = Window.partitionBy("n", "key")
+    grouped = Window.partitionBy("n", "shared", "key")
     members = (_prefixes(sets).withColumn("key", F.xxhash64("prefix"))
                .withColumn("head", F.min("node").over(grouped)).drop("key").checkpoint())
 
@@ -200,13 +229,12 @@ def similar_components(docs: DataFrame) -> DataFrame:
         links = links.unionByName(_verified(stars, sets)).checkpoint()
 
     # What still meets across components.
+    placed = _placed(members, components(links)).checkpoint()
     marks = sets.select("node", *[F.col("marks")[i].alias(f"m{i}") for i in range(MARKS)])
-    mixed = _places(members, components(links)).join(small(marks), "node")
-    left, right = (mixed.select("token", *[F.col(c).alias(f"{side}_{c}") for c in mixed.columns if c != "token"])
-                   for side in ("a", "b"))
-    rest = (left.join(right, "token").where(F.col("a_component") < F.col("b_component"))
-            .where(_alike(F.col("a_n"), F.col("b_n")) & _may_overlap())
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+    a, b = _sides(placed.select("head", "node", "n", "component").join(small(marks), "node"), [])
+    rest = (_group_pairs(placed).join(a, "a_head").join(b, "b_head").where(F.col("a_component") != F.col("b_component"))
+            .where((F.col("a_head") != F.col("b_head")) | (F.col("a_node") < F.col("b_node"))).where(_may_overlap())
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
     found = components(links.unionByName(_verified(rest, sets).checkpoint()))
 
     joined = sized.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
