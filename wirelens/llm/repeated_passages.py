@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a 200-byte string that starts at another place too. Sorting
 the suffixes at every byte would need many times the corpus in space, so only some
-are kept: each 200-byte window picks an anchor, the 32 bytes in it with the least hash.
+are kept: each 200-byte window picks an anchor, the short string in it with the least hash.
 Equal windows pick equal anchors, so no repeat is missed.
 
 1. The windows that pick the same anchor form one slice. The suffix array of a
@@ -13,13 +13,15 @@ Equal windows pick equal anchors, so no repeat is missed.
    So a task knows at once what it has met before, and a passage that very many
    documents share leaves it only a few times.
 3. A sorted shuffle brings the arrays of all tasks together. A slice that occurs
-   twice is repeated as a whole. Slices that share only the anchor may still share some windows:
-   these are compared window by window, in the same way.
+   twice is repeated as a whole. Slices that share only the anchor may still share some windows.
+   These go through the same steps again with longer anchors, and so with fewer windows to
+   a slice. The last anchors are whole windows, which leaves nothing open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from wirelens.session import work_root
 from wirelens.sources.tables import read_table
 
 LENGTH = 200  # bytes of a string that counts as repeated
-ANCHOR = 32  # bytes that stand for a window
+ANCHORS = (32, 176, LENGTH)  # bytes that stand for a window, in each pass
 STRETCH = 1 << 20  # bytes of text that form a batch; longer texts are cut, with an overlap
 PLACE = np.uint64((1 << 22) - 1)  # the bits that hold a position within a batch
 
@@ -86,12 +88,12 @@ class Stretches:
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverses[start] + (end - start).astype(np.uint64))
 
-    def slices(self) -> tuple[np.ndarray, ...]:
-        """Anchor hash, slice hash, start and number of windows of each slice."""
-        at = np.arange(len(self.data) - ANCHOR + 1)
-        anchors = self.hashes(at, at + ANCHOR)
+    def slices(self, size: int) -> tuple[np.ndarray, ...]:
+        """Anchor hash, slice hash, start and number of windows of each slice, with anchors of ``size`` bytes."""
+        at = np.arange(len(self.data) - size + 1)
+        anchors = self.hashes(at, at + size)
         least = (anchors & ~PLACE) | at.astype(np.uint64)
-        width, whole = 1, LENGTH - ANCHOR + 1
+        width, whole = 1, LENGTH - size + 1
         while 2 * width <= whole:  # the least of twice as many anchors each time
             least = np.minimum(least[:-width], least[width:])
             width *= 2
@@ -165,29 +167,35 @@ class Meetings:
                                           [c.split()[0] for c in ENTRIES.split(", ")])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The slices of all texts."""
-    meetings = Meetings()
-    texts = (row for b in batches for row in zip(b.column("id").to_pylist(), b.column("mark").to_pylist(),
-                                                 [0] * b.num_rows, b.column("text").to_pylist()))
-    for batch in _stretches(texts):
-        yield meetings.entries(*batch.slices(), batch)
-
+def _runs(places: list[dict]) -> Iterator[tuple[int, int]]:
+    """Start and end of the text around the listed windows; windows in a row share one run."""
+    start = end = None
+    for at, n in sorted((p["at"], p["n"]) for p in places):
+        if end is None or at > end:
+            if end is not None:
+                yield start, end + LENGTH - 1
+            start, end = at, at
+        end = max(end, at + n)
+    if end is not None:
+        yield start, end + LENGTH - 1
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The slices of whole texts or, if there are ``places``, of those windows only."""
+    def texts() -> Iterator[tuple[int, int, int, bytes]]:
+        for b in batches:
+            places = b.column("places").to_pylist() if "places" in b.schema.names else [None] * b.num_rows
+            for id_, mark, text, listed in zip(*[b.column(c).to_pylist() for c in ("id", "mark", "text")], places):
+                for start, end in [(0, len(text))] if listed is None else _runs(listed):
+                    yield id_, mark, start, text[start:end]
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of the slices listed in ``places``."""
     meetings = Meetings()
-    texts = ((id_, mark, place["at"], text[place["at"]:place["at"] + place["n"] + LENGTH - 1])
-             for b in batches for id_, mark, text, places in zip(*[b.column(c).to_pylist() for c in ("id", "mark", "text", "places")])
-             for place in places)
-    for batch in _stretches(texts):
-        at = batch.windows
-        whole = batch.hashes(at, at + LENGTH)
-        yield meetings.entries(whole, whole, at, np.ones(len(at), np.int64), batch)
+    for batch in _stretches(texts()):
+        yield meetings.entries(*batch.slices(size), batch)
 
 
 def _met(entries: DataFrame) -> DataFrame:
-    """``id``, ``mark``, ``at``, ``n``; whether the slice is ``again`` elsewhere; whether it is to be ``compared`` by windows."""
+    """``id``, ``mark``, ``at``, ``n``; whether the slice is ``again`` elsewhere; whether it is to be ``compared`` in smaller slices."""
     same = Window.partitionBy("meet", "anchor", "slice").orderBy("id", "mark", "at")
     others = Window.partitionBy("meet", "anchor")
     return (entries.repartition("meet")
@@ -236,10 +244,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"), F.xxhash64(text).alias("mark"),
                         text.alias("text"))
-    found = _met(texts.select("id", "mark", "text").mapInArrow(_slices, ENTRIES)).checkpoint()
-    compared = texts.select("id", "mark", "text").join(small(_per_text(found.where("compared"))), ["id", "mark"])
-    windows = _met(compared.mapInArrow(_windows, ENTRIES)).where("again")
-    repeated = found.where("again").unionByName(windows).select("id", "mark", "at", "n").checkpoint()
+    todo, found = texts.select("id", "mark", "text"), []
+    for size in ANCHORS:
+        found.append(_met(todo.mapInArrow(partial(_slices, size=size), ENTRIES)).checkpoint())
+        todo = texts.select("id", "mark", "text").join(small(_per_text(found[-1].where("compared"))), ["id", "mark"])
+    repeated = reduce(DataFrame.unionByName, found).where("again")
     return (texts.join(small(_per_text(repeated)), ["id", "mark"], "left").select("doc_id", "text", "places")
             .mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
                               "spans array<struct<start: long, end: long>>, kept binary"))
