@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wirelens.llm.columns import small
+from wirelens.llm.columns import BROADCAST_ROWS
 from wirelens.llm.word_hashes import mix, power_tables
 from wirelens.session import work_root
 from wirelens.sources.tables import read_table
@@ -39,6 +39,7 @@ STRETCH = 1 << 20  # bytes of text that form a batch; longer texts are cut, with
 PLACE = np.uint64((1 << 22) - 1)  # the bits that hold a position within a batch
 
 _BYTE = np.random.Generator(np.random.PCG64(20240301)).integers(1, 2**63, 256, dtype=np.uint64)
+RUNS = "array<struct<start: long, end: long>>"
 ENTRIES = ("meet long, anchor long, slice long, id long, mark long, at long, n long, again boolean, mixed boolean")
 
 
@@ -167,27 +168,32 @@ class Meetings:
                                           [c.split()[0] for c in ENTRIES.split(", ")])
 
 
-def _runs(places: list[dict]) -> Iterator[tuple[int, int]]:
-    """Start and end of the text around the listed windows; windows in a row share one run."""
-    start = end = None
-    for at, n in sorted((p["at"], p["n"]) for p in places):
-        if end is None or at > end:
-            if end is not None:
-                yield start, end + LENGTH - 1
-            start, end = at, at
-        end = max(end, at + n)
-    if end is not None:
-        yield start, end + LENGTH - 1
+def _merged(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """Per text, the runs of bytes that its ``places`` cover; windows up to ``gap`` apart share a run."""
+    for batch in batches:
+        lists = batch.column("places")
+        row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+        at, n = (lists.flatten().field(c).to_numpy() for c in ("at", "n"))
+        at = at + (row << 40)  # texts stay apart
+        order = np.argsort(at, kind="stable")
+        end = np.maximum.accumulate((at + n)[order])
+        first = np.flatnonzero(np.concatenate([[True], at[order][1:] > end[:-1] + gap]))
+        last = np.append(first[1:], len(end)) - 1
+        runs = pa.StructArray.from_arrays([pa.array(x & ((1 << 40) - 1)) for x in (at[order][first], end[last] + LENGTH - 1)],
+                                          ["start", "end"])
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(row[order][first], minlength=batch.num_rows))])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("mark"),
+                                          pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], ["id", "mark", "runs"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The slices of whole texts or, if there are ``places``, of those windows only."""
+    """The slices of whole texts or, if there are ``runs``, of these parts only."""
     def texts() -> Iterator[tuple[int, int, int, bytes]]:
         for b in batches:
-            places = b.column("places").to_pylist() if "places" in b.schema.names else [None] * b.num_rows
-            for id_, mark, text, listed in zip(*[b.column(c).to_pylist() for c in ("id", "mark", "text")], places):
-                for start, end in [(0, len(text))] if listed is None else _runs(listed):
-                    yield id_, mark, start, text[start:end]
+            runs = b.column("runs").to_pylist() if "runs" in b.schema.names else [[{"start": 0, "end": None}]] * b.num_rows
+            for id_, mark, text, parts in zip(*[b.column(c).to_pylist() for c in ("id", "mark", "text")], runs):
+                for part in parts:
+                    yield id_, mark, part["start"], text[part["start"]:part["end"]]
 
     meetings = Meetings()
     for batch in _stretches(texts()):
@@ -207,30 +213,22 @@ def _met(entries: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without its repeated windows, and the spans that were taken out."""
+    """Each text without its ``runs``."""
     for batch in batches:
-        lists = batch.column("places")
-        ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        at, n = (lists.flatten().field(c).to_numpy() for c in ("at", "n"))
-        kept, spans = [], []
-        for i, text in enumerate(batch.column("text").to_pylist()):
-            start = at[ends[i]:ends[i + 1]]
-            order = np.argsort(start, kind="stable")
-            start = start[order]
-            end = np.maximum.accumulate(start + n[ends[i]:ends[i + 1]][order] + LENGTH - 1)
-            first = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])) if len(start) else start
-            runs = list(zip(start[first].tolist(), np.append(end[first[1:] - 1], end[-1:]).tolist()))
-            edges = [0, *[x for run in runs for x in run], len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"start": a, "end": b} for a, b in runs])
+        texts, runs = batch.column("text").to_pylist(), batch.column("runs").to_pylist()
+        edges = [[0, *(x for run in found for x in (run["start"], run["end"])), None] for found in runs]
+        kept = [b"".join(text[a:b] for a, b in zip(at[::2], at[1::2])) for text, at in zip(texts, edges)]
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(t) for t in batch.column("text").to_pylist()], pa.int64()),
-            pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "spans", "kept"])
+            batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), batch.column("runs"),
+            pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
-def _per_text(places: DataFrame) -> DataFrame:
-    return places.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n")).alias("places"))
+def _runs(places: DataFrame, gap: int) -> DataFrame:
+    """``id``, ``mark`` and merged ``runs`` per text, marked for broadcast if all runs together are few."""
+    runs = (places.groupBy("id", "mark").agg(F.collect_list(F.struct("at", "n")).alias("places"))
+            .mapInArrow(partial(_merged, gap=gap), f"id long, mark long, runs {RUNS}").checkpoint())
+    held = runs.agg(F.sum(F.size("runs") + 1)).first()[0] or 0
+    return F.broadcast(runs) if held <= BROADCAST_ROWS else runs
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -247,11 +245,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     todo, found = texts.select("id", "mark", "text"), []
     for size in ANCHORS:
         found.append(_met(todo.mapInArrow(partial(_slices, size=size), ENTRIES)).checkpoint())
-        todo = texts.select("id", "mark", "text").join(small(_per_text(found[-1].where("compared"))), ["id", "mark"])
-    repeated = reduce(DataFrame.unionByName, found).where("again")
-    return (texts.join(small(_per_text(repeated)), ["id", "mark"], "left").select("doc_id", "text", "places")
+        if size < LENGTH:
+            todo = texts.select("id", "mark", "text").join(_runs(found[-1].where("compared"), 0), ["id", "mark"])
+    repeated = _runs(reduce(DataFrame.unionByName, found).where("again"), LENGTH - 1)
+    return (texts.join(repeated, ["id", "mark"], "left")
+            .select("doc_id", "text", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
             .mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
-                              "spans array<struct<start: long, end: long>>, kept binary"))
+                              f"spans {RUNS}, kept binary"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
