@@ -76,35 +76,20 @@ def incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "publish_date", "transformation_timestamp")
 
 
-def reprocess_dates(silver: Table, raw: DataFrame, lexicon_df: DataFrame, dates: list[str]) -> list[tuple]:
+def reprocess_dates(silver: Table, raw: DataFrame, lexicon_df: DataFrame, dates: list[str]) -> list[str]:
     """Re-enrich Bronze rows of the given extraction dates and replace their Silver rows.
 
     Only Silver partitions that hold affected rows, plus the partitions the new
-    rows land in, are rewritten (dynamic partition overwrite); every other
-    partition keeps its files. The merged rows are checkpointed first, because
-    a partition cannot be overwritten while it is being read.
+    rows land in, are rewritten; every other partition keeps its files. Returns the
+    partitions that were rewritten.
     """
-    spark = raw.sparkSession
-    current = silver.read()
-    hit = F.col("extraction_date").isin(dates)
-    fresh = enrich_articles(raw.where(hit), lexicon_df)
-    touched = (current.where(hit).select(*SILVER_PARTITIONS)
-               .unionByName(fresh.select(*SILVER_PARTITIONS)).distinct())
-    keep = current.join(touched, _null_safe_on(current, touched, SILVER_PARTITIONS), "left_semi").where(~hit)
-    merged = keep.unionByName(fresh).checkpoint(eager=True)
-    parts = [tuple(r) for r in touched.collect()]
-    if merged.select(*SILVER_PARTITIONS).distinct().count() < len(parts):
-        # A partition that ends up empty has no file to overwrite it with: publish a new version.
-        silver.replace(current.where(~hit).unionByName(fresh))
-        return parts
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (merged.write.mode("overwrite").partitionBy(*SILVER_PARTITIONS)
-         .parquet(f"{silver.path}/{silver.current_version()}"))
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    log.info("reprocessed %d extraction dates, rewrote %d partitions", len(dates), len(parts))
-    return parts
+    hit = F.coalesce(F.col("extraction_date").isin(dates), F.lit(False))
+    fresh = enrich_articles(raw.where(hit), lexicon_df).checkpoint()
+    old = silver.read().where(hit).select(*SILVER_PARTITIONS)
+    folders = silver.partitions_with(old.unionByName(fresh.select(*SILVER_PARTITIONS)))
+    silver.rewrite(folders, silver.read_partitions(folders).where(~hit).unionByName(fresh))
+    log.info("reprocessed %d extraction dates, rewrote %d partitions", len(dates), len(folders))
+    return folders
 
 
 def reprocess_extraction_dates(spark: SparkSession, data_dir: str,

@@ -19,6 +19,7 @@ from wirelens.operators.enrich import run_stamps
 from wirelens.schemas import BRONZE_COLUMNS, CORRUPT_RECORD, PAYLOAD
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Article fields whose presence is audited by the coverage report.
 AUDITED_FIELDS = ("author", "title", "description", "url", "publishedAt", "content")
@@ -35,12 +36,12 @@ def with_payload(responses: DataFrame) -> DataFrame:
 def is_json_object(body: Column) -> Column:
     """Whether ``body`` is one well-formed JSON object and nothing else.
 
-    The parser stops after the first value. Inside brackets, whatever follows
-    the object makes the text malformed or adds a second element.
+    The parser stops after the first value, so the text is read as the first of two
+    list elements. Whatever follows the object changes their number. A repeated key is allowed;
+    its last value counts.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    return F.coalesce(body.rlike(r"^\s*\{") & listed.isNotNull()
-                      & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), "array<struct<`_`: string>>", STRICT_JSON)
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(listed) == 2), F.lit(False))
 
 
 def articles_of(payload: Column) -> Column:

@@ -9,12 +9,18 @@ files or the new ones, never a mix, and a crashed rewrite leaves the previous
 version current. The table's declared schema is kept beside the versions, so
 reads never merge Parquet footers and added columns read as NULL in old files.
 
+Single partitions can be rewritten in place. Their new rows are stored beside the
+versions first, so a rewrite that was stopped can be finished.
+
 Concurrent writers to one table are not coordinated; run one writer per table.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +71,9 @@ class _FileSystem:
         reader.close()
         return "\n".join(lines)
 
-    def count_files(self, path: str, suffix: str = ".parquet") -> dict[str, int]:
-        """Data files per leaf folder below ``path`` (relative folder -> count)."""
-        counts: dict[str, int] = {}
+    def file_sizes(self, path: str, suffix: str = ".parquet") -> dict[str, list[int]]:
+        """Bytes of each data file per leaf folder below ``path`` (by relative folder)."""
+        sizes: dict[str, list[int]] = {}
         it = self._fs.listFiles(self._p(path), True)
         root = str(self._fs.makeQualified(self._p(path)).toString())
         while it.hasNext():
@@ -76,8 +82,8 @@ class _FileSystem:
             if name.endswith(suffix) and not name.startswith((".", "_")):
                 parent = str(st.getPath().getParent().toString())
                 rel = parent[len(root):].lstrip("/")
-                counts[rel] = counts.get(rel, 0) + 1
-        return counts
+                sizes.setdefault(rel, []).append(int(st.getLen()))
+        return sizes
 
 
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
@@ -86,6 +92,11 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in fs.children(path) if fs.exists(f"{path}/{name}/{SUCCESS}")]
 
 
+def _nullable(kind: T.DataType) -> T.DataType:
+    """The type as files give it back, where lists may hold nulls."""
+    return T.ArrayType(_nullable(kind.elementType)) if isinstance(kind, T.ArrayType) else kind
+
+
 class Table:
     """One table: a folder of committed version folders and a declared schema."""
 
@@ -161,7 +172,7 @@ class Table:
     def _ensure_schema(self, df: DataFrame) -> None:
         declared = self.schema()
         if declared is None:
-            self._save_schema(df.schema)
+            self._save_schema(T.StructType([T.StructField(f.name, _nullable(f.dataType)) for f in df.schema.fields]))
             return
         missing = [f for f in df.schema.fields if f.name not in declared.fieldNames()]
         if missing:
@@ -182,44 +193,83 @@ class Table:
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as a new version; it becomes current when fully committed."""
-        self._save_schema(df.schema if self.schema() is None else self.schema())
+        self._ensure_schema(df)
         version = self.next_version()
         self._writer(self._aligned(df), "errorifexists").parquet(f"{self.path}/{version}")
         return version
 
-    def compact(self, target_files_per_partition: int | None = None) -> str | None:
-        """Rewrite the current version into fewer, larger files per partition.
-
-        Rows are redistributed by their partition columns (AQE splits a hot
-        partition over several tasks and merges small ones). The new version
-        becomes current only after its row count equals the old one.
+    # --- rewrites of single partitions ----------------------------------------------
+    def partitions_with(self, rows: DataFrame) -> list[str]:
+        """Folders of the partitions whose values occur in ``rows``."""
+        version, names = self.current_version(), self.partition_by
+        values = rows.select(*[F.col(c).alias(f"_{c}") for c in names]).distinct()
+        stored = self.spark.read.schema(self.schema()).parquet(f"{self.path}/{version}").select(
+            *names, F.regexp_extract("_metadata.file_path", f"/{version}/(.*)/[^/]*$", 1).alias("_folder")).distinct()
+        same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names])
+        return sorted(unquote(r[0]) for r in stored.join(values, same, "left_semi").select("_folder").collect())
+
+    def read_partitions(self, folders: list[str]) -> DataFrame:
+        """The current rows of some partitions; no other file is opened."""
+        if not folders:
+            return self.spark.createDataFrame([], self.schema())
+        base = f"{self.path}/{self.current_version()}"
+        rows = self.spark.read.schema(self.schema()).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+        return rows.select(*self.schema().fieldNames())
+
+    def rewrite(self, folders: list[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the partitions ``folders``; all others keep their files.
+
+        ``rows`` hold everything that is to remain there, and may fill new partitions.
+        They are stored on their own first, because a partition can't be overwritten while
+        it is read, and so that ``finish_rewrites`` can repeat the rest after a stop.
         """
-        version = self.current_version()
-        if version is None:
-            return None
-        old = self.read(version)
-        before = old.count()
-        cols = self.partition_by
-        if target_files_per_partition:
-            salt = (F.abs(F.xxhash64(*old.columns)) % target_files_per_partition)
-            out = old.repartition(*[F.col(c) for c in cols], salt) if cols else old.repartition(salt)
-        else:
-            out = old.hint("rebalance", *cols) if cols else old.hint("rebalance")
-        new_version = self.next_version()
-        tmp_writer = self._writer(out, "errorifexists")
-        staging = f"{self.path}/_staging_{new_version}"
-        tmp_writer.parquet(staging)
-        staged = self.spark.read.schema(self.schema()).parquet(staging)
-        after = staged.count()
-        if after != before:
-            raise RuntimeError(f"compaction of {self.path} changed the row count {before} -> {after}")
-        # The staged files become the new version in one rename.
-        src = self.fs._p(staging)
-        dst = self.fs._p(f"{self.path}/{new_version}")
-        if not self.fs._fs.rename(src, dst):
-            raise RuntimeError(f"could not publish {new_version} of {self.path}")
-        return new_version
+        self.finish_rewrites()
+        staged = f"{self.path}/_rewrite_{uuid.uuid4().hex}"
+        self._writer(self._aligned(rows).hint("rebalance", *self.partition_by), "errorifexists").parquet(f"{staged}/rows")
+        self.fs.write_text(f"{staged}/folders", "\n".join(folders))
+        self._put_in_place(staged)
+
+    def finish_rewrites(self) -> None:
+        """Complete rewrites whose run stopped after their rows were stored."""
+        for name in self.fs.children(self.path):
+            staged = f"{self.path}/{name}"
+            if name.startswith("_rewrite_") and self.fs.exists(f"{staged}/folders") and not self.fs.exists(f"{staged}/done"):
+                self._put_in_place(staged)
+
+    def _put_in_place(self, staged: str) -> None:
+        target = f"{self.path}/{self.current_version()}"
+        rows = self.spark.read.schema(self.schema()).parquet(f"{staged}/rows")
+        (rows.hint("rebalance", *self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(target))
+        emptied = set((self.fs.read_text(f"{staged}/folders") or "").split("\n")) - set(self.fs.file_sizes(f"{staged}/rows")) - {""}
+        nothing = self.spark.createDataFrame([], self.schema()).drop(*self.partition_by)
+        for folder in sorted(emptied):  # a partition without rows is overwritten by an empty file
+            nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
+        nothing.write.mode("overwrite").parquet(f"{staged}/rows")
+        self.fs.write_text(f"{staged}/done", "")
+
+    def erase_old_versions(self) -> None:
+        """Overwrite all but the current version by empty ones, so that no file keeps their rows."""
+        nothing = self.spark.createDataFrame([], self.schema())
+        for version in self.versions()[:-1]:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{version}")
+
+    def compact(self, small_file: int = 64 << 20) -> list[str]:
+        """Merge the small files of each partition that has several; returns these partitions.
+
+        A survey of file sizes finds them, so partitions in good shape are neither read
+        nor written. Adaptive execution splits a large partition over several tasks.
+        """
+        if not self.exists():
+            return []
+        worth = [folder for folder, sizes in self.fs.file_sizes(f"{self.path}/{self.current_version()}").items()
+                 if sum(size < small_file for size in sizes) > 1]
+        if not self.partition_by and worth:
+            self.replace(self.read().hint("rebalance"))
+        elif worth:
+            self.rewrite(worth, self.read_partitions(worth))
+        return worth
 
     def file_counts(self, version: str | None = None) -> dict[str, int]:
         version = version or self.current_version()
-        return self.fs.count_files(f"{self.path}/{version}") if version else {}
+        return {k: len(v) for k, v in self.fs.file_sizes(f"{self.path}/{version}").items()} if version else {}
