@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tests.conftest import assert_same_rows
+import pytest
+
+from tests.conftest import assert_same_rows, duck
+from wirelens.plans import ingest
 from wirelens.plans.common import new_table
 from wirelens.plans.ingest import ingest_to_bronze
 from wirelens.schemas import BRONZE_PARTITIONS
@@ -60,3 +63,33 @@ def test_offline_fetch_lands_failures(spark, sf0001):
     from wirelens.plans.ingest import fetch_articles
     rows = fetch_articles(spark, sf0001).collect()
     assert rows and all(r.status_code is None and r.error for r in rows)
+
+
+def test_each_request_is_made_once_also_after_a_stop(spark, odd, tmp_path, monkeypatch):
+    landed = read_table(spark, odd, "news_responses")
+    requests = landed.select("response_id", "source", "topic", "requested_at")
+    made = []
+
+    def api(due):
+        made.append(due.count())
+        return ingest.stored_answers(landed)(due)
+
+    early = requests.where("requested_at < '2026-07-01'")
+    with monkeypatch.context() as stop:  # the answers are stored, then the run ends
+        stop.setattr(ingest.R, "bronze_rows", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            ingest.ingest_requests(early, api, str(tmp_path))
+    added = [ingest.ingest_requests(due, api, str(tmp_path)) for due in (early, requests, requests)]
+    assert made == [early.count(), requests.count() - early.count()]
+    assert added[0]["responses"] == 0 < added[0]["articles"] and added[2] == {"responses": 0, "articles": 0}
+    assert added[0]["articles"] + added[1]["articles"] == bronze_rows(landed).count()
+    assert_same_rows(ingest.ingest_report(spark, str(tmp_path)).collect(), duck(odd).execute(ingest.EXTRACT_TO_BRONZE_SQL).fetchall())
+
+
+def test_repeated_json_keys_cost_no_articles(spark):
+    # Made-up responses for the test.
+    bodies = ['{"status":"ok","status":"ok","articles":[{"title":"a","title":"b","url":"u"}]}', '{"articles":[{"url":"u"}]}}',
+              "{'articles':[{'url':'u'}]}", '{"articles":[]},{}', '{"articles":[{"url":"v"}]}\n']
+    rows = [(i, "s", "gold", dt.datetime(2026, 6, 1), 200, b, None) for i, b in enumerate(bodies)]
+    got = bronze_rows(spark.createDataFrame(rows, SCHEMA)).select("title", "url").collect()
+    assert sorted(map(tuple, got), key=str) == [("b", "u"), (None, "v")]

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wirelens.functions.timefeatures import utc_iso_text
 from wirelens.plans.common import log, new_table
-from wirelens.schemas import BRONZE_PARTITIONS
+from wirelens.schemas import BRONZE, BRONZE_PARTITIONS, NEWS_RESPONSES
+from wirelens.session import job_folder
 from wirelens.sources import fetch as FE
 from wirelens.sources import responses as R
 from wirelens.sources.tables import read_table
-from wirelens.tables import Table
+from wirelens.tables import Deliveries, Table
 
 API_KEY_CONF = "spark.wirelens.newsApiKey"
+STORED_ANSWERS = T.StructType([*NEWS_RESPONSES.fields, T.StructField("ingest_date", T.DateType())])
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +88,71 @@ def fetch_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.read()
 
 
+Answer = Callable[[DataFrame], DataFrame]  # requests -> their responses, as landed
+
+
+def live_answers(fetcher: FE.Fetcher, tasks: int) -> Answer:
+    """Ask the news API itself. Requests need ``endpoint`` too; all pages of one share its ``response_id``."""
+    def ask(requests: DataFrame) -> DataFrame:
+        pages = FE.fetch_responses(requests, fetcher, tasks)
+        return pages.join(requests.select("response_id", "source", "topic"), ["source", "topic"])
+
+    return ask
+
+
+def stored_answers(landed: DataFrame) -> Answer:
+    """Answer each request by the response that was recorded for it."""
+    return lambda requests: landed.join(requests.select("response_id"), "response_id", "left_semi")
+
+
+def ingest_requests(requests: DataFrame, answer: Answer, root: str) -> dict[str, int]:
+    """Make each request once, store its answer, and load the articles into Bronze.
+
+    The stored answers are the record of what was asked: a request found there is never
+    made again. Bronze takes the name of each delivery of answers, so a run
+    that stopped between the two is completed from what is stored. A delivery without articles
+    writes nothing to Bronze. Returns how many answers and articles were added.
+    """
+    spark = requests.sparkSession
+    answers, bronze = Deliveries(spark, f"{root}/responses", ["ingest_date"]), Deliveries(spark, f"{root}/bronze", BRONZE_PARTITIONS)
+    asked = answers.read(STORED_ANSWERS).select("response_id").distinct()
+    due = requests.join(asked, "response_id", "left_anti")
+    added = {"responses": 0, "articles": 0}
+    if not due.isEmpty():
+        ingest_date = F.to_date(F.substring(utc_iso_text("requested_at"), 1, 10))
+        added["responses"] = answers.add(uuid.uuid4().hex, answer(due).withColumn("ingest_date", ingest_date)
+                                         .select(*STORED_ANSWERS.fieldNames()))
+    for name in sorted(answers.folders().keys() - bronze.folders().keys()):
+        articles = R.bronze_rows(answers.read(STORED_ANSWERS, [name]))
+        if not articles.isEmpty():
+            added["articles"] += bronze.add(name, articles)
+    log.info("ingest into %s: %s", root, added)
+    return added
+
+
+def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and topic, and per day over all topics (null): requests, failed ones, and articles in Bronze."""
+    answers = Deliveries(spark, f"{root}/responses", ["ingest_date"]).read(STORED_ANSWERS)
+    articles = (Deliveries(spark, f"{root}/bronze", BRONZE_PARTITIONS).read(BRONZE)
+                .select(F.to_date("extraction_date").alias("ingest_date"), "topic", F.lit(0).alias("asked"),
+                        F.lit(0).alias("failed"), F.lit(1).alias("loaded")))
+    asked = R.with_payload(answers).select("ingest_date", "topic", F.lit(1).alias("asked"),
+                                           (~F.col("ok")).cast("int").alias("failed"), F.lit(0).alias("loaded"))
+    # Partial sums shrink both sides to one row per day and topic before they meet.
+    per_topic = asked.unionByName(articles).groupBy("ingest_date", "topic").agg(
+        *[F.sum(c).alias(c) for c in ("asked", "failed", "loaded")])
+    per_day = per_topic.withColumn("topic", F.lit(None).cast("string"))
+    return per_topic.unionByName(per_day).groupBy("ingest_date", "topic").agg(
+        F.sum("asked").alias("requests"), F.sum("failed").alias("failed_requests"), F.sum("loaded").alias("articles"))
+
+
+def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make all requests, with the recorded responses as the API, and report each day's ingest."""
+    root, landed = job_folder(spark, "extract_to_bronze"), responses(spark, data_dir)
+    ingest_requests(landed.select("response_id", "source", "topic", "requested_at"), stored_answers(landed), root)
+    return ingest_report(spark, root)
+
+
 # Reference SQL (DuckDB). A good response is a 200 whose body is a JSON object.
 _GOOD_RESPONSES_SQL = """
 WITH r AS (
@@ -101,6 +173,16 @@ SELECT response_id, CAST(position AS INTEGER) AS position, a -> 'source' ->> 'na
        a ->> 'url' AS url, a ->> 'publishedAt' AS published_at, a ->> 'content' AS content
 FROM el"""
 
+EXTRACT_TO_BRONZE_SQL = """
+WITH r AS (
+  SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, topic, body,
+         CASE WHEN status_code = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
+  FROM news_responses)
+SELECT ingest_date, topic, count(*) AS requests, count(*) FILTER (WHERE NOT ok) AS failed_requests,
+       CAST(coalesce(sum(CASE WHEN ok AND json_type(body -> 'articles') = 'ARRAY'
+                              THEN json_array_length(body -> 'articles') END), 0) AS BIGINT) AS articles
+FROM r GROUP BY GROUPING SETS ((ingest_date, topic), (ingest_date))"""
+
 FETCH_STATUS_REPORT_SQL = """
 WITH r AS (
   SELECT source, topic,

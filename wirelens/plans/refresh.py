@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wirelens.operators import gold as G
 from wirelens.operators.enrich import enrich_articles
@@ -21,7 +20,7 @@ from wirelens.schemas import BRONZE_PARTITIONS, SILVER_PARTITIONS
 from wirelens.session import job_folder
 from wirelens.sources.responses import bronze_rows
 from wirelens.sources.tables import read_table
-from wirelens.tables import Table, complete_folders
+from wirelens.tables import Deliveries, Table
 
 DELIVERY_ENDS = ("2026-07-01T00:00:00Z", "2026-08-01T00:00:00Z", None, None)
 GOLD = {
@@ -31,34 +30,6 @@ GOLD = {
 }
 
 
-class Deliveries:
-    """A Parquet table that grows by whole deliveries, each in a folder ``delivery=NAME.ATTEMPT``."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: list[str]):
-        self.spark, self.path, self.partition_by = spark, path, partition_by
-
-    def folders(self) -> dict[str, str]:
-        """The committed folder of each delivery."""
-        return {f.removeprefix("delivery=").split(".")[0]: f for f in complete_folders(self.spark, self.path)}
-
-    def add(self, name: str, rows: DataFrame) -> int:
-        """Store ``rows`` as a new delivery and return their number."""
-        written = Observation()
-        (rows.observe(written, F.count(F.lit(1)).alias("rows")).hint("rebalance", *self.partition_by)
-         .write.partitionBy(*self.partition_by).parquet(f"{self.path}/delivery={name}.{uuid.uuid4().hex}"))
-        return int(written.get["rows"])
-
-    def read(self, schema: T.StructType, names: list[str] | None = None) -> DataFrame:
-        """Rows of the named deliveries, by default of all."""
-        known = self.folders()
-        paths = [f"{self.path}/{known[n]}" for n in (known if names is None else names)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        stored = T.StructType([*schema.fields, T.StructField("delivery", T.StringType())])
-        return (self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
-                .select(*schema.fieldNames()))
-
-
 def refresh(spark: SparkSession, responses: DataFrame, words: DataFrame, root: str) -> dict[str, int]:
     """Bring the tables below ``root`` up to date with ``responses``; returns the rows added.
 
