@@ -29,8 +29,8 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024  # components become whole numbers of this fraction
-SPLITS = 8  # split points of a node
-LEAF = 12  # entries that are compared one by one
+SPLITS = 16  # split points of a node
+LEAF = 32  # entries that are compared one by one
 SLACK = 1e-9  # relative widening of every bound, far above the rounding of square roots
 
 
@@ -59,7 +59,7 @@ class Node:
 
 
 def build(entries: np.ndarray, chosen: np.ndarray) -> Node | None:
-    """The tree over the ``chosen`` entries."""
+    """The tree over the ``chosen`` entries, given in ascending order."""
     if not len(chosen):
         return None
     if len(chosen) <= LEAF:
@@ -71,6 +71,7 @@ def build(entries: np.ndarray, chosen: np.ndarray) -> Node | None:
         nearest = np.minimum(nearest, squared_distances(entries[chosen], entries[chosen[splits[-1:]]])[:, 0])
     if len(splits) < 2:
         return Node(chosen, np.empty(0), np.empty(0), [])  # equal entries
+    splits.sort()
     rest = np.delete(chosen, splits)
     apart = squared_distances(entries[rest], entries[chosen[splits]])
     home = apart.argmin(1)
@@ -98,13 +99,13 @@ class NearestEntry:
 
     def _visit(self, node: Node, queries: np.ndarray, rows: np.ndarray, best: np.ndarray, code: np.ndarray) -> None:
         squares = squared_distances(queries[rows], self.entries[node.splits])
-        for j, index in enumerate(node.splits):  # whole numbers decide, ties included
-            nearer = (squares[:, j] < best[rows]) | ((squares[:, j] == best[rows]) & (index < code[rows]))
-            best[rows[nearer]], code[rows[nearer]] = squares[nearer, j], index
+        home = squares.argmin(1)  # split points are in ascending order, so the first of equally near ones is the lowest
+        least, index = squares[np.arange(len(rows)), home], node.splits[home]
+        nearer = (least < best[rows]) | ((least == best[rows]) & (index < code[rows]))  # whole numbers decide
+        best[rows[nearer]], code[rows[nearer]] = least[nearer], index[nearer]
         if not node.children:
             return
         far = np.sqrt(squares)
-        home = squares.argmin(1)
         for at_home in (True, False):  # the child around the nearest split point first: it narrows the search
             for j, child in enumerate(node.children):
                 if child is None:
