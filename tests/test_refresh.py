@@ -37,3 +37,20 @@ def test_a_stopped_run_is_made_good_by_the_next(spark, sf0001, tmp_path, monkeyp
     first, second = (RF.refresh(spark, landed, words, root) for _ in range(2))
     assert first["bronze"] == 0 and first["silver"] > 0 and second == {"bronze": 0, "silver": 0}
     assert_same_rows(Table(spark, f"{root}/gold/daily_sentiment").read().collect(), expected(spark, sf0001))
+
+
+def test_a_refresh_reads_only_new_deliveries_into_gold(spark, odd, tmp_path, monkeypatch):
+    landed, words, root = read_table(spark, odd, "news_responses"), lexicon(spark, odd), str(tmp_path)
+    RF.refresh(spark, landed.where("requested_at < '2026-07-10'"), words, root)
+    read, whole = [], RF.Deliveries.read
+    monkeypatch.setattr(RF.Deliveries, "read", lambda self, schema, names=None: (
+        read.append((self.path.rsplit("/", 1)[1], names)), whole(self, schema, names))[1])
+    RF.refresh(spark, landed, words, root)
+    assert {len(names) for path, names in read if path == "silver"} == {0, 1}  # 0: only its columns are asked for
+    read.clear()
+    version = Table(spark, f"{root}/gold/daily_sentiment").current_version()
+    RF.refresh(spark, landed, words, root)
+    assert Table(spark, f"{root}/gold/daily_sentiment").current_version() == version
+    silver = enrich_articles(bronze_rows(landed), words)
+    for name, build in RF.GOLD.items():
+        assert_same_rows(Table(spark, f"{root}/gold/{name}").read().collect(), build(silver).collect())

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from wirelens.functions.sentiment import score_by_join
 from wirelens.operators.enrich import enrich_articles
 from wirelens.operators.gold import daily_sentiment
 from wirelens.schemas import BRONZE, SILVER_PARTITIONS
@@ -125,3 +126,16 @@ def test_stream_ingest_restarts_exactly_once(spark, sf001):
     # partition folders into a DATE column.
     got = J._read_output(spark, run, bronze_rows(landed).schema).select(*cols).collect()
     assert_same_rows(got, bronze_rows(landed).select(*cols).collect())
+
+
+def test_a_lexicon_of_any_usual_size_scores_alike_in_batch_and_stream(spark, sf0001, tmp_path):
+    raw, lex = read_table(spark, sf0001, "raw_articles"), read_table(spark, sf0001, "sentiment_lexicon")
+    more = spark.range(50_001).selectExpr("concat('w', id) as word", "'NN' as pos", "0.5D as polarity", "0.5D as subjectivity",
+                                          "cast(null as double) as intensity")
+    large = lex.unionByName(more)
+    cols = ["url", "extracted_at", "sentiment_polarity", "sentiment_subjectivity", "sentiment_label"]
+    want = score_by_join(raw, large).select(*cols).collect()
+    assert_same_rows(enrich_articles(raw, large).select(*cols).collect(), want)
+    run = J.StreamRun(f"{tmp_path}/out", f"{tmp_path}/progress")
+    J._drain(J.to_file_sink(J.enrich_stream(J._bronze_stream(spark, sf0001), large).select(*cols), run))
+    assert_same_rows(spark.read.parquet(run.output).select(*cols).collect(), want)

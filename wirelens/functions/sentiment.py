@@ -13,16 +13,17 @@ Daelemans, JMLR 2012):
    negator, p is multiplied by -0.5.
 5. Polarity and subjectivity are the means over hits; no hits give (0, 0).
 
-The lexicon is small and bounded, so it is folded into the plan as a constant
-map and every article is scored by a per-row lookup: no explode, no join and no
-shuffle, whatever the table size. A lexicon above ``MAX_MAP_WORDS`` words is
-scored by a token join instead (``score_by_join``).
+The lexicon is folded into the plan as a constant hash table, and every article is
+scored by a per-row lookup: no explode, no join and no shuffle, whatever the table
+size, in batches and in streams. A lexicon above ``MAX_MAP_WORDS`` words, more than
+a language has, is scored by a token join instead (``score_by_join``), in batches only.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,8 @@ NEGATORS = ("not", "no", "never")
 # Labels: above +0.1 is positive, below -0.1 negative, otherwise neutral.
 LABEL_THRESHOLD = 0.1
 NEGATION_FACTOR = -0.5
-# Lexicons up to this many distinct words are folded into the plan as a map.
-MAX_MAP_WORDS = 50_000
+# Lexicons up to this many distinct words are folded into the plan.
+MAX_MAP_WORDS = 500_000
 # Up to this many words the hits are found by one alternation regex.
 MAX_REGEX_WORDS = 5_000
 
@@ -65,11 +66,22 @@ class CompiledLexicon:
     def modifiers(self) -> list[str]:
         return [w for w, (_, _, f) in self.words.items() if f is not None]
 
-    def map_literal(self) -> Column:
-        """The lexicon as a constant ``map<word, struct<p, s, f>>`` column."""
-        payload = json.dumps({w: {"p": p, "s": s, "f": f} for w, (p, s, f) in self.words.items()})
-        # from_json of a literal is constant-folded into a map literal by Catalyst.
-        return F.from_json(F.lit(payload), f"map<string,{LEXICON_ENTRY}>")
+    def table_literal(self) -> Column:
+        """The lexicon as a constant hash table: an array of small ``map<word, struct<p, s, f>>``.
+
+        Spark searches a map entry by entry, so words are dealt into many short maps by their checksum.
+        """
+        slots: list[dict] = [{} for _ in range(max(1, len(self.words) // 2))]
+        for w, (p, s, f) in self.words.items():
+            slots[zlib.crc32(w.encode("utf-8", "surrogatepass")) % len(slots)][w] = {"p": p, "s": s, "f": f}
+        # from_json of a literal is constant-folded by Catalyst.
+        return F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{LEXICON_ENTRY}>>")
+
+
+def look_up(table: Column, word: Column) -> Column:
+    """The entry of ``word`` in a constant hash table; null if it has none."""
+    word = F.coalesce(word, F.lit(""))
+    return F.try_element_at(F.get(table, F.pmod(F.crc32(word.cast("binary")), F.size(table)).cast("int")), word)
 
 
 def compile_lexicon(lexicon: DataFrame, max_words: int = MAX_MAP_WORDS) -> CompiledLexicon | None:
@@ -103,13 +115,12 @@ def _shifted(toks: Column, k: int) -> Column:
 
 
 def _context(lex: Column, word: Column, prev1: Column, prev2: Column) -> Column:
-    """One map lookup each for a token and its predecessor, kept in a struct.
+    """One lookup each for a token and its predecessor, kept in a struct.
 
     Later steps read the struct's fields, so no lookup is repeated when the
     score expressions refer to them several times.
     """
-    return F.struct(F.try_element_at(lex, F.coalesce(word, F.lit(""))).alias("w"),
-                    F.try_element_at(lex, F.coalesce(prev1, F.lit(""))).getField("f").alias("f"),
+    return F.struct(look_up(lex, word).alias("w"), look_up(lex, prev1).getField("f").alias("f"),
                     prev1.alias("p1"), prev2.alias("p2"))
 
 
@@ -222,7 +233,7 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame,
     compiled = compile_lexicon(lexicon, max_map_words) if method != "join" else None
     if compiled is None:
         return score_by_join(df, lexicon, text_cols, negators)
-    lex = compiled.map_literal()
+    lex = compiled.table_literal()
     text = sentiment_text(text_cols)
     negs = [n for n in negators if n not in compiled.modifiers]
     regex_ok = (not set(negators) & set(compiled.scoring)) and len(compiled.words) <= MAX_REGEX_WORDS

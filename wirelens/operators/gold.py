@@ -34,6 +34,37 @@ def daily_sentiment(silver: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.col("publish_date").asc_nulls_first(), F.col("topic").asc_nulls_first()) if ordered else out
 
 
+def daily_sentiment_sums(silver: DataFrame) -> DataFrame:
+    """Sums and counts of a part of Silver, from which ``merge_daily_sentiment`` gives the means."""
+    label = F.col("sentiment_label")
+    return silver.groupBy("publish_date", "topic").agg(
+        F.count(F.lit(1)).alias("article_count"), F.sum("sentiment_polarity").alias("sentiment"),
+        *[F.count_if(label == name).alias(f"{name}_count") for name in ("positive", "negative", "neutral")],
+        F.sum("impact_score").alias("impact"), F.max("impact_score").alias("max_impact_score"))
+
+
+def merge_daily_sentiment(sums: DataFrame) -> DataFrame:
+    """``daily_sentiment`` of all parts together."""
+    n = F.sum("article_count")
+    return sums.groupBy("publish_date", "topic").agg(
+        (F.sum("sentiment") / n).alias("avg_sentiment"), n.alias("article_count"),
+        *[F.sum(f"{name}_count").alias(f"{name}_count") for name in ("positive", "negative", "neutral")],
+        (F.sum("impact") / n).alias("avg_impact_score"), F.max("max_impact_score").alias("max_impact_score"))
+
+
+def commodity_sums(silver: DataFrame) -> DataFrame:
+    """Sums and counts of a part of Silver, from which ``merge_commodities`` gives the means."""
+    return commodity_mentions(silver).groupBy("commodity", "publish_date").agg(
+        F.count(F.lit(1)).alias("mention_count"), F.sum("sentiment_polarity").alias("sentiment"), F.sum("impact_score").alias("impact"))
+
+
+def merge_commodities(sums: DataFrame) -> DataFrame:
+    """``commodity_analysis`` of all parts together."""
+    n = F.sum("mention_count")
+    return sums.groupBy("commodity", "publish_date").agg(
+        n.alias("mention_count"), (F.sum("sentiment") / n).alias("avg_sentiment"), (F.sum("impact") / n).alias("avg_impact"))
+
+
 def commodity_mentions(silver: DataFrame) -> DataFrame:
     """One row per article and commodity it mentions; articles with none drop out.
 
@@ -89,6 +120,12 @@ def top_by_impact(silver: DataFrame, n: int = 100) -> DataFrame:
     return ranked.select("rank", "url", "topic", "extracted_at", "title", "impact_score")
 
 
+def leading_articles(silver: DataFrame, top_n: int = 100) -> DataFrame:
+    """The rows of a part of Silver that can be among the ``top_n`` of the whole."""
+    order = _impact_order("url", "topic", "title", "publish_timestamp")
+    return silver.select(*HIGH_IMPACT_COLUMNS).orderBy(*order).limit(top_n)
+
+
 def high_impact_articles(silver: DataFrame, top_n: int = 100, dedup_first: bool = False) -> DataFrame:
     """Top ``top_n`` articles by impact, then one per (title, publish_date).
 
@@ -99,7 +136,7 @@ def high_impact_articles(silver: DataFrame, top_n: int = 100, dedup_first: bool
     projected = silver.select(*HIGH_IMPACT_COLUMNS)
     if dedup_first:
         return _best_per_title_date(projected).orderBy(*order).limit(top_n)
-    top = projected.orderBy(*order).limit(top_n)
+    top = leading_articles(silver, top_n)
     return _first_per_key(top, ["title", "publish_date"], order).orderBy(*order)
 
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wirelens.operators import gold as G
 from wirelens.operators.enrich import enrich_articles
@@ -28,13 +29,34 @@ GOLD = {
     "commodity_analysis": lambda silver: G.commodity_analysis(silver, ordered=False),
     "high_impact_articles": G.high_impact_articles,
 }
+# What a delivery adds to each Gold table, and the table from what all deliveries add.
+GOLD_PARTS = {
+    "daily_sentiment": (G.daily_sentiment_sums, G.merge_daily_sentiment),
+    "commodity_analysis": (G.commodity_sums, G.merge_commodities),
+    "high_impact_articles": (G.leading_articles, G.high_impact_articles),
+}
+
+
+def update_gold(silver: Deliveries, schema: T.StructType, root: str) -> None:
+    """Bring the Gold tables below ``root`` up to date with ``silver``.
+
+    Each delivery is read once and leaves a few sums and counts; later runs
+    only read those. Without new deliveries nothing is written.
+    """
+    for name, (part, merge) in GOLD_PARTS.items():
+        parts, table = Deliveries(silver.spark, f"{root}/parts/{name}", []), Table(silver.spark, f"{root}/{name}")
+        new = sorted(silver.folders().keys() - parts.folders().keys())
+        for delivery in new:
+            parts.add(delivery, part(silver.read(schema, [delivery])))
+        if new or not table.exists():
+            table.replace(merge(parts.read(part(silver.read(schema, [])).schema)))
 
 
 def refresh(spark: SparkSession, responses: DataFrame, words: DataFrame, root: str) -> dict[str, int]:
     """Bring the tables below ``root`` up to date with ``responses``; returns the rows added.
 
     Responses already in Bronze are skipped by their id, and Bronze deliveries
-    already in Silver by their name. The Gold tables are replaced from all of Silver.
+    already in Silver by their name. The Gold tables are replaced from the sums of all deliveries.
     """
     bronze = Deliveries(spark, f"{root}/bronze", BRONZE_PARTITIONS)
     silver = Deliveries(spark, f"{root}/silver", SILVER_PARTITIONS)
@@ -46,9 +68,7 @@ def refresh(spark: SparkSession, responses: DataFrame, words: DataFrame, root: s
         report["bronze"] = bronze.add(uuid.uuid4().hex, fresh)
     for name in sorted(bronze.folders().keys() - silver.folders().keys()):
         report["silver"] += silver.add(name, enrich_articles(bronze.read(bronze_schema, [name]), words))
-    enriched = silver.read(enrich_articles(bronze.read(bronze_schema), words).schema)
-    for name, build in GOLD.items():
-        Table(spark, f"{root}/gold/{name}").replace(build(enriched))
+    update_gold(silver, enrich_articles(bronze.read(bronze_schema, []), words).schema, f"{root}/gold")
     log.info("refresh of %s: rows added %s", root, report)
     return report
 
