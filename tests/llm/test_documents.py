@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -223,3 +224,15 @@ def test_licences_and_their_versions_are_told_apart():
     for name, text in licences.full_texts().items():
         found = index.scan(f"Some words before. {text} And after. {text}")
         assert [m[0] for m in found] == [name, name] and min(m[1] for m in found) > 0.95, (name, found)
+
+
+def test_broken_pages_keep_their_visible_text():
+    assert html_text.render("<p class=it's>Hello</p><p>that's all</p><p>end</p>") == "Hello\n\nthat's all\n\nend"
+    table = "<table><tr><td>a<td>b</div><td>c<tr><td>w</p></span><td>x<td>y</table>"
+    assert html_text.render("<div>" + table + "</div>") == "a  b  c\nw  x  y"
+    hidden = "<canvas>no</canvas><video>no</video><dialog>no</dialog><dialog open>yes</dialog><!-- no > no"
+    assert html_text.render(hidden) == "yes"
+    start = time.process_time()
+    assert html_text.render("x" + "<a " * 100_000).startswith("x")
+    assert html_text.render("<span><p>x" * 50_000).count("x") == 50_000
+    assert time.process_time() - start < 5

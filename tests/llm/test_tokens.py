@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import functools
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wirelens.llm import grammar_ids, html_text, packing, unigram
 from wirelens.llm.token_ids import END_ID, encoder, tokenizer_path
 from wirelens.session import job_folder
 
 
+@functools.cache
+def tokenizer(path):
+    return Tokenizer.from_file(path)
+
+
 def whole(path, text):
-    return [*encoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+    return [*tokenizer(path).encode(text or "", add_special_tokens=False).ids, END_ID]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -99,3 +108,15 @@ def test_page_layout():
     assert html_text.render(page) == ("One & two\n\nThree\nfour bold!\n\n- a\n- b\n  3. c\n\nName  N\nAl    100\n\n"
                                       "x\n  y\n\nend")
     assert html_text.render("") == "" and html_text.render("<div>" * 5000 + "deep") == "deep"
+
+
+def test_very_long_words_encode_like_short_ones_in_little_memory():
+    model = unigram.PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
+    for word in ("übermorgen日本語\U0001F600\x00xyz", "a", "", "aaaaaaaaab" * 30):
+        assert model.encode_long(word).tolist() == model.encode_words([word])[0].tolist()
+    text = "日本語のテキスト" * 25_000 + " " + " ".join(map(str, range(4000)))
+    tracemalloc.start()
+    ids = unigram.PieceEncoder(model).encode([text])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.decode(ids) == text and peak < 300_000_000

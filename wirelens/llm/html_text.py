@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.types import StringType
 
 from wirelens.sources.tables import read_table
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _TELLING = re.compile("hidden|style|start", re.I)  # tags without these words need no parsing
 _WHOLE = re.compile(r"\s*([+-]?\d+)")
@@ -28,6 +29,7 @@ _WHOLE = re.compile(r"\s*([+-]?\d+)")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title"}  # their content holds no tags
 INVISIBLE = set("head script style template noscript title datalist select iframe object "
+                "canvas video audio "  # what they hold is for browsers that can't show them
                 # Parts of drawings and formulas that are described or defined, not shown.
                 "desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
 # What stands between the parts of a formula that are set above, below or beside each other.
@@ -47,40 +49,50 @@ CLOSES = {
 }
 
 
+# An end tag finds its element only inside the innermost of these.
+CELLS = {"td", "th", "caption", "table"}
+TABLE_PARTS = {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
+
+
 def elements(page: str) -> Iterator[tuple[str, str, str]]:
     """Well-nested events: (start, tag, attributes), (text, data, "") and (end, tag, "")."""
     stack: list[str] = []
+    places: dict[str, list[int]] = {}  # of the open elements in the stack, by tag
 
     def close(depth: int) -> Iterator[tuple[str, str, str]]:
         while len(stack) > depth:
-            yield "end", stack.pop(), ""
+            tag = stack.pop()
+            places[tag].pop()
+            yield "end", tag, ""
+
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=-1)
 
-    at = 0
-    while at < len(page):
-        m = _TOKEN.search(page, at)
+    at, last = 0, page.rfind(">") + 1  # no tag ends after that
+    while at < last:
+        m = _TOKEN.search(page, at, last)
         if m is None:
             break
         if m.start() > at:
             yield "text", page[at:m.start()], ""
         at = m.end()
         if m[2] is None:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)  # an open comment hides the rest
             continue
         tag = m[2].lower()
         if m[1]:
-            # An end tag closes everything inside its element; one without an element is ignored.
-            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i] == tag), None)
-            if open_at is not None:
+            # An end tag closes everything inside its element; one without an element in reach is ignored.
+            reach = () if tag == "table" else ("table",) if tag in TABLE_PARTS else CELLS
+            if (open_at := innermost([tag])) > innermost(reach):
                 yield from close(open_at)
             continue
         closed, bound = CLOSES.get(tag, ({"p"}, {"td", "th", "li", "div", "body"}) if tag in BLOCKS else ((), ()))
-        outermost = None
-        for i in range(len(stack) - 1, -1, -1) if closed else ():
-            if stack[i] in bound:
-                break
-            if stack[i] in closed:
-                outermost = i
-        if outermost is not None:
-            yield from close(outermost)
+        if closed:
+            edge = innermost(bound)
+            inside = [p[bisect_right(p, edge)] for t in closed if (p := places.get(t)) and p[-1] > edge]
+            if inside:
+                yield from close(min(inside))
         yield "start", tag, m[3]
         if tag in VOID or m[3].endswith("/"):
             yield "end", tag, ""
@@ -90,6 +102,7 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
             yield "end", tag, ""
             at = end.end() if end else len(page)
         else:
+            places.setdefault(tag, []).append(len(stack))
             stack.append(tag)
     if at < len(page):
         yield "text", page[at:], ""
@@ -166,8 +179,8 @@ def render(page: str) -> str:
             if not hidden:
                 flow.write(html.unescape(data), indent, pre > 0)
         elif kind == "start":
-            attributes = attributes_of(tag) if _TELLING.search(tag) else {}
-            marks.append(data in INVISIBLE or is_hidden(attributes))
+            attributes = attributes_of(tag) if data == "dialog" or _TELLING.search(tag) else {}
+            marks.append(data in INVISIBLE or is_hidden(attributes) or data == "dialog" and "open" not in attributes)
             hidden += marks[-1]
             if hidden:
                 continue

@@ -41,13 +41,18 @@ def is_plain(word: str) -> bool:
 
 
 class Encoder(dict):
-    """Ids of words that follow a space, as little-endian unsigned 32-bit integers."""
+    """Ids of words that follow a space, as little-endian unsigned 32-bit integers.
 
-    def __init__(self, path: str):
+    The strings of special tokens stand for these tokens, as the tokenizers library has it;
+    with ``special_as_text`` they are ordinary text.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.parts: dict[str, bytes] = {}
         self.spelled = {ord(c): self._spell(c) for c in map(chr, range(256)) if c.isalpha()}
@@ -92,21 +97,24 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
+        if any(token in text for token in self.special):
+            return self._encode(text)
         first, *rest = cut_words(text)
         return self._encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special_as_text: bool = False) -> Encoder:
     """This worker's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    key = path, special_as_text
+    if key not in _encoders:
+        _encoders[key] = Encoder(*key)
+    return _encoders[key]
 
 
-def with_token_ids(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+def with_token_ids(docs: DataFrame, path: str, text: str = "text", special_as_text: bool = False) -> DataFrame:
     """Replace the text column by ``n_tokens`` and ``ids``, the end id included.
 
     ``ids`` are little-endian unsigned 16-bit integers if the vocabulary fits,
@@ -116,7 +124,7 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(path)
+        enc = encoder(path, special_as_text)
         width = id_type(enc.tokenizer.get_vocab_size())
         for batch in batches:
             ids = [np.frombuffer(enc.encode(t or ""), "<u4") for t in batch.column(text).to_pylist()]

@@ -12,6 +12,7 @@ of a batch are encoded together, all in step, and their ids are kept.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from wirelens.llm.token_ids import WORDS_KEPT, cut_words, tokenizer_path
 from wirelens.sources.tables import read_table
 
 MARK = "▁"
+LONG = 1000  # characters from which a word is encoded on its own
+TABLE = 200_000  # characters of the words that are encoded together, padding included
 UNKNOWN_COST = 10.0  # how far an uncovered character scores below the least likely piece
 
 
@@ -93,6 +96,29 @@ class PieceModel:
                             best[rows[hit], start] + self.scores[found[hit]], found[hit])
         return [self._trace(r, back[i], piece[i]) for i, r in enumerate(raw)]
 
+    def encode_long(self, word: str) -> np.ndarray:
+        """Ids of one very long word, such as a text without spaces; memory grows with its length only."""
+        raw = (MARK + word.replace(" ", MARK)).encode("utf-8", "replace")
+        if not hasattr(self, "_trie"):
+            self._trie = self.base.tolist(), self.check.tolist(), self.ends.tolist(), self.scores.tolist()
+        base, check, ends, scores = self._trie
+        best = array("d", [-np.inf]) * (len(raw) + 1)
+        back, piece = array("i", [0]) * (len(raw) + 1), array("i", [-1]) * (len(raw) + 1)
+        best[0] = 0.0
+        for start, lead in enumerate(raw):
+            if lead & 0xC0 == 0x80:
+                continue
+            here, end = best[start], start + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            if here + self.unknown > best[end]:
+                best[end], back[end], piece[end] = here + self.unknown, end - start, -1
+            state, end = 0, start
+            while end < len(raw) and check[after := base[state] + raw[end]] == state:
+                state, end = after, end + 1
+                found = ends[state]
+                if found >= 0 and here + scores[found] > best[end]:
+                    best[end], back[end], piece[end] = here + scores[found], end - start, found
+        return self._trace(raw, back, piece)
+
     @staticmethod
     def _reach(best, back, piece, rows, start, width, score, which) -> None:
         """Keep a way to ``start + width`` where it beats the best one so far."""
@@ -169,18 +195,24 @@ class PieceEncoder(dict):
         for words in cut:
             if len(words) > 1 and not words[0]:  # a leading space joins the marker before the text
                 words[:2] = [" " + words[1]]
-        new = sorted({w for words in cut for w in words if w not in self}, key=len)
-        extra = {}
-        for i in range(0, len(new), 4096):
-            ids = self.model.encode_words(new[i:i + 4096])
-            extra.update(zip(new[i:i + 4096], (x.tobytes() for x in ids)))
-        if len(self) + len(extra) > WORDS_KEPT:
+        wanted = {w for words in cut for w in words}
+        if len(self) + len(wanted) > WORDS_KEPT:
             self.clear()
-            known = {w: self.model.encode_words([w])[0].tobytes() for w in
-                     {w for words in cut for w in words} - extra.keys()} | extra
-            return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in cut]
-        self.update(extra)
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in cut]
+        known = self._encode_new(wanted - self.keys())
+        self.update((w, ids) for w, ids in known.items() if len(w) < LONG)  # a very long word hardly comes again
+        known |= {w: self[w] for w in wanted - known.keys()}
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in cut]
+
+    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
+        """Words of about equal length are encoded together, as many as fit into a bounded table."""
+        out = {w: self.model.encode_long(w).tobytes() for w in words if len(w) >= LONG}
+        new = sorted(words - out.keys(), key=len, reverse=True)
+        at = 0
+        while at < len(new):
+            part = new[at:at + max(1, TABLE // (len(new[at]) + 1))]
+            out.update(zip(part, (x.tobytes() for x in self.model.encode_words(part))))
+            at += len(part)
+        return out
 
 
 _encoders: dict[str, PieceEncoder] = {}
