@@ -213,14 +213,17 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
             .drop("_stratum", "_own", "_pool", "_cutoffs"))
 
 
-def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
+def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame, risk: Risk = Risk(),
+          keep: tuple[str, ...] = ()) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
+    ``keep`` names further columns to carry along.
+
     The texts are read once: their measures are checkpointed, then serve both
     calibration and the verdict.
     """
     work_root(spark)
-    measured = measure(docs.select("doc_id", "lang", "text")).drop("text").checkpoint()
+    measured = measure(docs.select("doc_id", "lang", "text", *keep)).drop("text").checkpoint()
     return apply_rules(measured, calibrate(measured, labels, risk=risk).checkpoint())
 
 
