@@ -8,6 +8,7 @@ from tests.conftest import assert_same_rows, duck
 from wirelens.plans import analytics as A
 from wirelens.plans import gold as G
 from wirelens.plans import ingest as I
+from wirelens.plans import keywords as K
 from wirelens.plans import pipeline as P
 from wirelens.plans import steps as S
 from wirelens.streaming import jobs as J
@@ -38,6 +39,9 @@ CASES = [
     (A.weekday_hour_profile, A.WEEKDAY_HOUR_PROFILE_SQL),
     (A.ticker_mentions, A.TICKER_MENTIONS_SQL),
     (A.ticker_daily_sentiment, A.TICKER_DAILY_SENTIMENT_SQL),
+    (A.ticker_lead_lag, A.TICKER_LEAD_LAG_SQL),
+    (K.add_commodity_keywords, K.ADD_COMMODITY_KEYWORDS_SQL),
+    (I.extract_to_bronze, I.EXTRACT_TO_BRONZE_SQL),
     (A.top_tickers_daily, A.TOP_TICKERS_DAILY_SQL),
     (A.ticker_mention_spikes, A.TICKER_MENTION_SPIKES_SQL),
     (A.ticker_first_seen, A.TICKER_FIRST_SEEN_SQL),

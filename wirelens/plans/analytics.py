@@ -20,6 +20,7 @@ from wirelens.operators import sketches as SK
 from wirelens.operators import tickers as TK
 from wirelens.operators import trends as TR
 from wirelens.plans.common import SILVER_CTE_SQL, bronze, lexicon, silver
+from wirelens.session import work_root
 from wirelens.sources.tables import read_table
 
 DASHBOARD_DAY = dt.date(2026, 7, 15)
@@ -140,6 +141,12 @@ def ticker_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.ticker_daily_sentiment(TK.ticker_mentions(silver(spark, data_dir)))
 
 
+def ticker_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose daily sentiment runs ahead of another's; articles are enriched once for both sides."""
+    work_root(spark)
+    return TK.ticker_lead_lag(ticker_daily_sentiment(spark, data_dir).checkpoint())
+
+
 def top_tickers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.top_tickers_daily(TK.ticker_daily_sentiment(TK.ticker_mentions(silver(spark, data_dir))))
 
@@ -336,6 +343,14 @@ td AS (SELECT ticker, publish_date, count(*) AS mentions, count(DISTINCT url) AS
 
 TICKER_DAILY_SENTIMENT_SQL = _TICKER_DAILY_CTE + " SELECT * FROM td"
 
+TICKER_LEAD_LAG_SQL = _TICKER_DAILY_CTE + """,
+p AS (SELECT a.ticker AS leader, b.ticker AS follower, CAST(b.publish_date - a.publish_date AS INTEGER) AS lag_days,
+             a.avg_sentiment AS x, b.avg_sentiment AS y
+      FROM td a JOIN td b ON b.publish_date - a.publish_date BETWEEN 1 AND 5)
+SELECT leader, follower, lag_days, count(*) AS days, corr(x, y) AS correlation
+FROM p GROUP BY leader, follower, lag_days
+HAVING count(*) >= 30 AND stddev_samp(x) > 1e-9 AND stddev_samp(y) > 1e-9"""
+
 TOP_TICKERS_DAILY_SQL = _TICKER_DAILY_CTE + """,
 r AS (SELECT publish_date, CAST(row_number() OVER (PARTITION BY publish_date ORDER BY mentions DESC, ticker)
                                 AS INTEGER) AS rank, ticker, mentions
