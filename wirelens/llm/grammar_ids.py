@@ -31,6 +31,11 @@ SHARD_SCHEMA = ("block int, shard int, first_symbol long, rules binary, lengths
                 "symbol_ends binary, n_ids long, doc_ids array<long>")
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """Places of pairs in a hash table of 2**20 slots."""
+    return (pairs * 0x1E3779B97F4A7C15 >> 40) & 0xFFFFF
+
+
 def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
                   max_rules: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (pairs of symbols), the shortened sequence, and the documents' ends in it.
@@ -38,31 +43,37 @@ def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
     Each round counts all pairs and replaces the frequent ones together, from
     left to right where occurrences overlap. Pairs never span two documents.
     """
-    seq, rules = ids.astype(np.uint64), []
+    seq, rules = ids.astype(np.int64), []
     ends = np.asarray(ends, np.int64)
     while len(seq) > 1 and len(rules) < max_rules:
-        pairs = (seq[:-1] << np.uint64(32)) | seq[1:]
+        pairs = (seq[:-1] << 32) | seq[1:]
         pairs[ends[(ends > 0) & (ends < len(seq))] - 1] = 0  # (0, 0) stands for no pair
         ordered = np.sort(pairs)
-        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-        counts, keys = np.diff(edges), ordered[edges[:-1]]
-        often = np.flatnonzero((counts >= MIN_COUNT) & (keys > 0))
-        often = np.sort(often[np.argsort(-counts[often], kind="stable")][:min(max_rules - len(rules), 4096)])
-        if not len(often):
+        # A frequent pair equals the one MIN_COUNT - 1 places on; only such runs are counted.
+        repeated = ordered[:max(len(ordered) - MIN_COUNT + 1, 0)]
+        chosen = np.unique(repeated[repeated == ordered[MIN_COUNT - 1:]])
+        chosen = chosen[chosen > 0]
+        counts = np.searchsorted(ordered, chosen, "right") - np.searchsorted(ordered, chosen)
+        chosen = np.sort(chosen[np.argsort(-counts, kind="stable")][:min(max_rules - len(rules), 4096)])
+        if not len(chosen):
             break
-        chosen = keys[often]
+        table = np.zeros(1 << 20, np.int16)
+        table[_slots(chosen)] = np.arange(len(chosen))
+        chosen = chosen[table[_slots(chosen)] == np.arange(len(chosen))]  # pairs that share a slot wait a round
+        table[_slots(chosen)] = np.arange(len(chosen))
         opens, closes = np.zeros((2, first_symbol + len(rules)), bool)
-        opens[chosen >> np.uint64(32)] = closes[chosen & np.uint64(0xFFFFFFFF)] = True
+        opens[chosen >> 32] = closes[chosen & 0xFFFFFFFF] = True
         hit = np.flatnonzero(opens[seq[:-1]] & closes[seq[1:]])  # only these can be a chosen pair
         found = pairs[hit]
-        at = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
-        hit, at = hit[chosen[at] == found], at[chosen[at] == found]
+        at = table[_slots(found)]
+        same = chosen[at] == found
+        hit, at = hit[same], at[same]
         run = np.concatenate([[True], np.diff(hit) > 1])  # in a run of overlapping pairs take every other one
         start = np.maximum.accumulate(np.where(run, hit, 0))
         hit, at = hit[(hit - start) % 2 == 0], at[(hit - start) % 2 == 0]
         if len(hit) < MIN_GAIN * len(seq):
             break
-        seq[hit] = first_symbol + len(rules) + at
+        seq[hit] = at + np.int64(first_symbol + len(rules))
         rules += [(int(k) >> 32, int(k) & 0xFFFFFFFF) for k in chosen]
         ends = ends - np.searchsorted(hit, ends)
         seq = np.delete(seq, hit + 1)

@@ -21,8 +21,9 @@ WORDS_KEPT = 1_000_000  # per worker; further words are encoded each time they o
 END_ID = 1  # closes every document
 _UNEVEN = re.compile(r"\s ")  # a space that follows white space is no place to cut
 _CUT = re.compile(r"(?<=\S) ")
-_STOPS = str.maketrans("", "", ".,\n")
-_PARTS = re.compile(r"[^.,\n]+|[.,]+|\n")
+SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")  # ASCII signs; "'" may open an ending
+_NO_SIGNS = str.maketrans("", "", SIGNS + "\n")
+_PARTS = re.compile(rf"[^{re.escape(SIGNS)}\n]+|[{re.escape(SIGNS)}]+|\n")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,8 +37,8 @@ def cut_words(text: str) -> list[str]:
 
 
 def is_plain(word: str) -> bool:
-    """Whether a word is made of Latin letters, stops and single line ends."""
-    return word.translate(_STOPS).isalpha() and (word.isascii() or max(word) <= "ÿ") and "\n\n" not in word
+    """Whether a word is made of Latin letters, signs and single line ends."""
+    return word.translate(_NO_SIGNS).isalpha() and (word.isascii() or max(word) <= "ÿ") and "\n\n" not in word
 
 
 class Encoder(dict):
@@ -74,23 +75,22 @@ class Encoder(dict):
         return array("I", [t.id for t in tokens]).tobytes()
 
     def _part(self, part: str) -> bytes:
-        """Ids of letters, stops or a line end, which no merge joins with what stands around them."""
+        """Ids of letters, signs or a line end, which no merge joins with what stands around them."""
         ids = self.parts.get(part)
         if ids is None:
-            letters = part.lstrip(" ")
-            ids = self._letters(letters, part != letters) if letters.isalpha() else self._encode(part)
+            ids = self._letters(part, False) if part.isalpha() else self._encode(part)
             if len(self.parts) < WORDS_KEPT:
                 self.parts[part] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if not is_plain(word):
-            ids = self._encode(" " + word)
-        elif word.isalpha():
+        if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
             ids = self._letters(word, True)
-        else:
+        elif is_plain(word):
             first, *rest = _PARTS.findall(word)
-            ids = self._encode(" " + word) if first == "\n" else self._part(" " + first) + b"".join(map(self._part, rest))
+            ids = (self[first] if first.isalpha() else self._encode(" " + first)) + b"".join(map(self._part, rest))
+        else:
+            ids = self._encode(" " + word)
         if len(self) < WORDS_KEPT:
             self[word] = ids
         return ids
