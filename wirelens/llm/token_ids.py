@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 WORDS_KEPT = 1_000_000  # per worker; further words are encoded each time they occur
 END_ID = 1  # closes every document
-_UNEVEN = re.compile(r"\s ")  # a space that follows white space is no place to cut
+_END = END_ID.to_bytes(4, "little")
+_UNEVEN = re.compile(r" (?<=\s\s)")  # a space that follows white space is no place to cut
 _CUT = re.compile(r"(?<=\S) ")
 SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")  # ASCII signs; "'" may open an ending
 _NO_SIGNS = str.maketrans("", "", SIGNS + "\n")
@@ -127,8 +128,7 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text", special_as_te
         enc = encoder(path, special_as_text)
         width = id_type(enc.tokenizer.get_vocab_size())
         for batch in batches:
-            ids = [np.frombuffer(enc.encode(t or ""), "<u4") for t in batch.column(text).to_pylist()]
-            ids = [np.append(x, END_ID).astype(width) for x in ids]
+            ids = [np.frombuffer(enc.encode(t or "") + _END, "<u4").astype(width) for t in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([x.tobytes() for x in ids], pa.binary())], [*kept, "n_tokens", "ids"])
