@@ -22,6 +22,36 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def in_blocks(items: Column) -> Column:
+    """Cut a list of n items, one at least, into about sqrt(n) lists of about sqrt(n) items.
+
+    A fold that appends to a list copies it at every step. Folding each block on its own
+    keeps these copies short.
+    """
+    def cut(xs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(xs))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / size).cast("int")),
+                           lambda i: F.slice(xs, i * size + 1, size))
+
+    return let(items, cut)
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each of one or more integers in a list, the sum of those before it."""
+    def running(start: Column, xs: Column) -> Column:
+        return F.aggregate(xs, F.array(start), lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)))
+
+    def total(xs: Column) -> Column:
+        return F.aggregate(xs, F.lit(0), lambda acc, x: acc + x)
+
+    def joined(both: Column) -> Column:
+        return F.flatten(F.transform(both["blocks"], lambda xs, i: F.slice(
+            running(F.get(both["starts"], i), xs), 1, F.size(xs))))
+
+    return let(in_blocks(numbers), lambda blocks: let(
+        F.struct(blocks.alias("blocks"), running(F.lit(0), F.transform(blocks, total)).alias("starts")), joined))
+
+
 def words(text: Column) -> Column:
     """The runs of characters that are not ASCII white space."""
     return F.array_remove(F.split(text, SPACE + "+"), "")

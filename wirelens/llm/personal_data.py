@@ -19,10 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelens.llm.columns import let
+from wirelens.llm.columns import in_blocks, let, sums_before
 from wirelens.sources.tables import read_table
 
 CONTEXT = 40  # characters on either side that are searched for context words
+PAGE = 1024  # characters of a page, see _pages
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -109,30 +110,36 @@ def _proposed(text: Column, kind: Kind) -> Column:
     sum of both lengths gives each match's place.
     """
     def located(both: Column) -> Column:
-        def step(acc: Column, i: Column) -> Column:
-            start = acc["end"] + F.length(F.get(both["gaps"], i))
-            found = F.get(both["found"], i)
-            return F.struct((start + F.length(found)).alias("end"), F.concat(
-                acc["out"], F.array(F.struct(start.alias("start"), found.alias("found")))).alias("out"))
-
+        lengths = F.transform(both["gaps"], lambda gap, i: F.length(gap) + F.coalesce(
+            F.length(F.get(both["found"], i)), F.lit(0)))
+        places = let(sums_before(lengths), lambda before: F.transform(both["found"], lambda found, i: F.struct(
+            (F.get(before, i) + F.length(F.get(both["gaps"], i))).alias("start"), found.alias("found"))))
         none = F.array().cast("array<struct<start:int,found:string>>")
-        count = F.size(both["found"])
-        return F.when(count == 0, none).otherwise(F.aggregate(
-            F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))),
-            F.struct(F.lit(0).alias("end"), none.alias("out")), step, lambda acc: acc["out"]))
+        return F.when(F.size(both["found"]) == 0, none).otherwise(places)
 
     both = F.struct(F.split(text, kind.pattern, -1).alias("gaps"),
                     F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
     return let(both, located)
 
 
-def _confirmed(text: Column, kind: Kind, threshold: float) -> Column:
+def _pages(text: Column) -> Column:
+    """The text in pages of ``PAGE`` characters, so that a place far inside it is found at once."""
+    return F.when(F.length(text) <= PAGE, F.array(text)).otherwise(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0)))
+
+
+def _passage(pages: Column, start: Column, length: Column) -> Column:
+    """At most ``PAGE`` characters from ``start`` on."""
+    page = F.floor(start / PAGE).cast("int")
+    return F.substring(F.concat_ws("", F.get(pages, page), F.get(pages, page + 1)), start % PAGE + 1, length)
+
+
+def _confirmed(text: Column, pages: Column, kind: Kind, threshold: float) -> Column:
     """Spans of one kind that pass their validator and reach the threshold."""
     def scored(m: Column) -> Column:
         end = m["start"] + F.length(m["found"])
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1,
-                             F.least(m["start"], F.lit(CONTEXT)))
-        around = F.lower(F.concat_ws(" ", before, F.substring(text, end + 1, F.lit(CONTEXT))))
+        before = _passage(pages, F.greatest(m["start"] - CONTEXT, F.lit(0)), F.least(m["start"], F.lit(CONTEXT)))
+        around = F.lower(F.concat_ws(" ", before, _passage(pages, end, F.lit(CONTEXT))))
         score = F.lit(kind.score) + F.when(around.rlike(kind.context), kind.support).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"), end.alias("end"),
                         score.alias("score"))
@@ -149,15 +156,16 @@ def find(docs: DataFrame, text: str = "text", threshold: float = 0.6) -> DataFra
     Spans of one kind never overlap; those of different kinds may. A null or
     empty text has no spans. An existing column ``spans`` is replaced.
     """
-    def ordered(body: Column) -> Column:
+    def ordered(both: Column) -> Column:
         rank = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k.name, i)])
-        keyed = F.transform(F.concat(*[_confirmed(body, k, threshold) for k in KINDS]), lambda s: F.struct(
+        keyed = F.transform(F.concat(*[_confirmed(both["text"], both["pages"], k, threshold) for k in KINDS]), lambda s: F.struct(
             s["start"].alias("start"), F.element_at(rank, s["kind"]).alias("rank"), s.alias("span")))
         return F.transform(F.sort_array(keyed), lambda s: s["span"])
 
     body = F.coalesce(F.col(text), F.lit(""))
     some = body.rlike("[0-9@]")
-    return docs.withColumn("spans", F.when(some, let(body, ordered)).otherwise(F.array().cast(SPANS)))
+    both = F.struct(body.alias("text"), _pages(body).alias("pages"))
+    return docs.withColumn("spans", F.when(some, let(both, ordered)).otherwise(F.array().cast(SPANS)))
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:
@@ -165,16 +173,34 @@ def redact(found: DataFrame, text: str = "text") -> DataFrame:
 
     Of overlapping spans the first is named and their union is removed.
     """
-    def masked(spans: Column) -> Column:
+    body = F.col(text)
+
+    def block(spans: Column, base: Column, part: Column) -> Column:
+        """The text from ``base`` on, which ``part`` holds, to the last end of ``spans``."""
         def step(acc: Column, s: Column) -> Column:
-            gap = F.substring(F.col(text), acc["end"] + 1, s["start"] - acc["end"])
+            gap = F.substring(part, acc["end"] - base + 1, s["start"] - acc["end"])
             piece = F.when(s["start"] >= acc["end"], F.concat(gap, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
             return F.struct(F.greatest(acc["end"], s["end"]).alias("end"),
                             F.concat(acc["out"], F.array(piece)).alias("out"))
 
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("out"))
-        return F.aggregate(spans, start, step, lambda acc: F.concat(
-            F.array_join(acc["out"], ""), F.substring(F.col(text), acc["end"] + 1, F.length(F.col(text)))))
+        start = F.struct(base.alias("end"), F.array().cast("array<string>").alias("out"))
+        return F.aggregate(spans, start, step, lambda acc: F.array_join(acc["out"], ""))
+
+    def reaches(blocks: Column) -> Column:
+        """Where the spans before each block end, and at last those of all blocks."""
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda acc, spans: F.concat(acc, F.array(F.greatest(
+            F.element_at(acc, -1), F.array_max(F.transform(spans, lambda s: s["end"]))))))
+
+    def joined(both: Column) -> Column:
+        ends = both["ends"]
+        parts = F.transform(both["blocks"], lambda spans, i: let(
+            F.substring(body, F.get(ends, i) + 1, F.get(ends, i + 1) - F.get(ends, i)),
+            lambda part: block(spans, F.get(ends, i), part)))
+        return F.concat(F.array_join(parts, ""), F.substring(body, F.element_at(ends, -1) + 1, F.length(body)))
+
+    def masked(spans: Column) -> Column:
+        return let(in_blocks(spans), lambda blocks: let(
+            F.struct(blocks.alias("blocks"), reaches(blocks).alias("ends")), joined))
 
     return found.withColumn(text, F.when(F.size("spans") > 0, masked(F.col("spans"))).otherwise(F.col(text))
                             ).drop("spans")
