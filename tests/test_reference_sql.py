@@ -42,6 +42,7 @@ CASES = [
     (A.ticker_lead_lag, A.TICKER_LEAD_LAG_SQL),
     (K.add_commodity_keywords, K.ADD_COMMODITY_KEYWORDS_SQL),
     (I.extract_to_bronze, I.EXTRACT_TO_BRONZE_SQL),
+    (I.fetch_within_limits, I.FETCH_WITHIN_LIMITS_SQL),
     (A.top_tickers_daily, A.TOP_TICKERS_DAILY_SQL),
     (A.ticker_mention_spikes, A.TICKER_MENTION_SPIKES_SQL),
     (A.ticker_first_seen, A.TICKER_FIRST_SEEN_SQL),

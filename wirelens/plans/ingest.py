@@ -15,6 +15,7 @@ from wirelens.plans.common import log, new_table
 from wirelens.schemas import BRONZE, BRONZE_PARTITIONS, NEWS_RESPONSES
 from wirelens.session import job_folder
 from wirelens.sources import fetch as FE
+from wirelens.sources import limits
 from wirelens.sources import responses as R
 from wirelens.sources.tables import read_table
 from wirelens.tables import Deliveries, Table
@@ -153,6 +154,23 @@ def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_report(spark, root)
 
 
+def recorded_outcome(request, attempt: int) -> tuple[int | None, None, None]:
+    """The recorded status for the first attempt; a repeated request is answered."""
+    status = request.status_code if attempt == 1 else 200
+    return None if status is None or status != status else int(status), None, None
+
+
+def fetch_within_limits(spark: SparkSession, data_dir: str, daily_limit: int = 1) -> DataFrame:
+    """Make every request within each source's daily limit, with the recorded responses as the API.
+
+    Returns on which days each request was first made and answered.
+    """
+    root, landed = job_folder(spark, "fetch_within_limits"), responses(spark, data_dir)
+    limits.make_requests(landed.select("response_id", "source", "topic", "requested_at", "status_code"),
+                         recorded_outcome, root, daily_limit, answers=landed)
+    return limits.answered_requests(limits.attempts_table(spark, root).read(limits.ATTEMPTS))
+
+
 # Reference SQL (DuckDB). A good response is a 200 whose body is a JSON object.
 _GOOD_RESPONSES_SQL = """
 WITH r AS (
@@ -183,6 +201,20 @@ SELECT ingest_date, topic, count(*) AS requests, count(*) FILTER (WHERE NOT ok)
                               THEN json_array_length(body -> 'articles') END), 0) AS BIGINT) AS articles
 FROM r GROUP BY GROUPING SETS ((ingest_date, topic), (ingest_date))"""
 
+# One attempt a day: a request starts when the queue before it is done, counted from its latest idle day.
+FETCH_WITHIN_LIMITS_SQL = """
+WITH r AS (
+  SELECT response_id, source, topic, requested_at, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) - DATE '1970-01-01' AS due,
+         CASE WHEN status_code = 429 THEN 2 ELSE 1 END AS attempts
+  FROM news_responses),
+c AS (SELECT *, coalesce(sum(attempts) OVER (PARTITION BY source ORDER BY requested_at, response_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS days_before FROM r),
+s AS (SELECT *, CAST(days_before + max(due - days_before) OVER (PARTITION BY source ORDER BY requested_at, response_id
+                                                               ROWS UNBOUNDED PRECEDING) AS INTEGER) AS start FROM c)
+SELECT response_id, source, topic, DATE '1970-01-01' + start AS first_attempt_on,
+       DATE '1970-01-01' + (start + attempts - 1) AS answered_on, attempts
+FROM s"""
+
 FETCH_STATUS_REPORT_SQL = """
 WITH r AS (
   SELECT source, topic,
