@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelens.llm.ordering import blocks_of
+from wirelens.llm.ordering import with_blocks
 from wirelens.llm.word_hashes import mix, shingle_hashes, word_hashes
 from wirelens.sources.tables import read_table
 
@@ -88,7 +88,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     ``block``, and borrowed rows, marked by ``own`` = false, end their block.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select((-blocks_of(docs, "doc_id")).alias("block"), "doc_id", text.alias("text"))
+    rows = with_blocks(docs.select("doc_id", text.alias("text")), "doc_id", "block").select(
+        (-F.col("block")).alias("block"), "doc_id", "text")
     # At most one entry per block: its highest id, and which block borrows it.
     heads = [(r[0], r[1]) for r in rows.groupBy("block").agg(F.max("doc_id")).orderBy("block").collect()]
     borrowed = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}

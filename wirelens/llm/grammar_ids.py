@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelens.llm.columns import small
-from wirelens.llm.ordering import blocks_of
+from wirelens.llm.ordering import with_blocks
 from wirelens.llm.token_ids import id_type, tokenizer_path, with_token_ids
 from wirelens.session import job_folder
 from wirelens.sources.tables import read_table
@@ -151,7 +151,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str) -> None:
     from tokenizers import Tokenizer
 
     first_symbol = Tokenizer.from_file(tokenizer).get_vocab_size()
-    blocks = docs.select(blocks_of(docs, "doc_id").alias("block"), "doc_id", "text")
+    blocks = with_blocks(docs.select("doc_id", "text"), "doc_id", "block").select("block", "doc_id", "text")
     (with_token_ids(blocks, tokenizer).repartition("block").sortWithinPartitions("block", "doc_id")
      .mapInArrow(lambda batches: _shards(batches, first_symbol), SHARD_SCHEMA)
      .write.partitionBy("block").parquet(path))

@@ -7,22 +7,33 @@ meets in a single task.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS = 240  # blocks an order is cut into
+BLOCKS = 240  # least number of blocks an order is cut into
+BLOCK_ROWS = 500_000  # rows of a block in larger tables
 
 
-def blocks_of(rows: DataFrame, key: str, blocks: int = BLOCKS) -> Column:
-    """A column 0, 1, ... that grows with ``key`` and splits ``rows`` about evenly.
+def block_count(n_rows: int) -> int:
+    """How many blocks ``n_rows`` rows are cut into, so that no block grows with the table."""
+    return max(BLOCKS, -(-n_rows // BLOCK_ROWS))
+
+
+def with_blocks(rows: DataFrame, key: str, name: str, blocks: int | None = None) -> DataFrame:
+    """Add ``name``: 0, 1, ... growing with the number ``key`` and splitting ``rows`` about evenly.
 
     Rows with equal keys share a block; null keys share the first. The bounds
     are quantiles taken over all rows.
     """
+    blocks = blocks or block_count(rows.count())
     steps = [i / blocks for i in range(1, blocks)]
-    bounds = rows.where(F.col(key).isNotNull()).stat.approxQuantile(key, steps, 0.2 / blocks)
-    return F.coalesce(F.size(F.filter(F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]).cast("array<bigint>"),
-                                      lambda b: b < F.col(key))), F.lit(0))
+    bounds = rows.where(F.col(key).isNotNull()).stat.approxQuantile(key, steps, 0.2 / blocks) if steps else []
+    if not bounds:
+        return rows.withColumn(name, F.lit(0))
+    cut = Bucketizer(inputCol=key, outputCol=name, splits=[float("-inf"), *sorted(set(bounds)), float("inf")],
+                     handleInvalid="keep")
+    return cut.transform(rows.drop(name)).withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
 
 
 def running_total(rows: DataFrame, name: str, value: Column, block: str, order: list, within: list[str] = ()) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelens.llm.ordering import BLOCKS, blocks_of, running_total
+from wirelens.llm.ordering import block_count, running_total, with_blocks
 from wirelens.llm.token_ids import id_type, tokenizer_path, with_token_ids
 from wirelens.session import job_folder
 from wirelens.sources.tables import read_table
@@ -40,7 +40,8 @@ def schedule(lengths: DataFrame, shares: DataFrame | None = None, window: int =
     a share, or with a share of 0, leaves after all others. A null source is a
     source of its own.
     """
-    queued = running_total(lengths.withColumn("_block", blocks_of(lengths, "doc_id")), "_ahead", F.col("n_tokens"),
+    blocks = block_count(lengths.count())
+    queued = running_total(with_blocks(lengths, "doc_id", "_block", blocks), "_ahead", F.col("n_tokens"),
                            "_block", ["doc_id", "row"], ["source"]).drop("_block")
     totals = lengths.groupBy("source").agg(F.sum("n_tokens").alias("_tokens"))
     all_tokens = totals.agg(F.sum("_tokens")).first()[0] or 1
@@ -56,7 +57,7 @@ def schedule(lengths: DataFrame, shares: DataFrame | None = None, window: int =
     served = (queued.join(mixture, F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("window", F.coalesce(leaves, F.lit(int(last) + 2)).cast("long"))
               .drop("_source", "_credit", "_windows", "_ahead"))
-    group = F.floor(F.col("window") * BLOCKS / F.lit(int(last) + 3)).cast("int")
+    group = F.floor(F.col("window") * blocks / F.lit(int(last) + 3)).cast("int")
     return running_total(served.withColumn("_group", group), "at", F.col("n_tokens"), "_group",
                          ["window", "source", "doc_id", "row"]).drop("_group")
 

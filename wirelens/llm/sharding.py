@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from wirelens.llm.ordering import blocks_of, running_total
+from wirelens.llm.ordering import running_total, with_blocks
 from wirelens.llm.word_hashes import mix
 from wirelens.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int = 8, seed: int =
     the same rows always go to the same places. An empty table stays empty.
     """
     others = [F.col(c) for c in rows.columns if c != key]
-    placed = running_total(rows.withColumn("_block", blocks_of(rows, key)), "_row", F.lit(1), "_block",
+    placed = running_total(with_blocks(rows, key, "_block"), "_row", F.lit(1), "_block",
                            [F.col(key), *others]).drop("_block")
     n_rows = rows.count()
 
