@@ -60,6 +60,13 @@ def test_near_duplicates_close_to_the_limit_equal_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.similar_components(docs).collect()} == dict(enumerate(label))
 
 
+def test_near_duplicates_broadcast_nothing_but_ids(docs, monkeypatch):
+    sent = []
+    monkeypatch.setattr(near_duplicates, "small", lambda rows: sent.append(rows.columns) or rows)
+    near_duplicates.similar_components(docs).count()
+    assert sent == [["doc_id"]]
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert near_duplicates.similar_components(no_docs).count() == 0
 

@@ -12,11 +12,11 @@ comparing all pairs:
    rarely count.
 4. Nodes with equal prefix, size and number of shared shingles form one group.
    Members are verified on their whole sets, first against a few nodes per meeting place.
-5. Then only groups are paired, and only where different components are left; pairs within
-   a component would change nothing. What two groups can still share from their meeting place on
-   bounds their overlap and rules most pairs out, those of a group with itself included.
-6. The remaining group pairs are expanded. A bitmap of each set bounds the overlap of
-   two members, and those who pass are verified one by one.
+5. Then nodes are paired only where different components still meet; pairs within a
+   component would change nothing. At each meeting place, those outside its largest component
+   look for partners, so a large component is never paired with itself.
+6. What two nodes can still share from their meeting place on, and a bitmap of each set,
+   bound their overlap. Those who pass are verified one by one.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ WIDTH = 5  # words of a shingle
 PERCENT = 75  # least similarity
 EXTRA = 10  # percent of a set sent beyond the plain prefix, so that more than one shingle must be shared
 STARS = 5  # nodes that each gathering of similar documents is first compared with
-BROADCAST_SHINGLES = 4_000_000  # sets of at most 32 MB in all go to all executors; larger ones are joined by shuffle
 ROUNDS = 2  # such comparisons before the remaining pairs are verified one by one
 MARKS = 32  # 64-bit words of the bitmap that bounds the overlap of two sets
 
@@ -141,10 +140,10 @@ def _places(members: DataFrame, found: DataFrame | None) -> DataFrame:
 
     Before any component is known, the heads stand for their groups.
     """
+    columns = ["node", "n", "shared", "component", F.explode("prefix").alias("token")]
     if found is None:
-        return members.where("node = head").select("node", "n", F.col("node").alias("component"),
-                                                   F.explode("prefix").alias("token"))
-    rows = _placed(members, found).select("node", "n", "component", F.explode("prefix").alias("token"))
+        return members.where("node = head").withColumn("component", F.col("node")).select(*columns)
+    rows = _placed(members, found).select(*columns)
     several = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     return rows.join(several.select("token"), "token", "left_semi")
 
@@ -154,24 +153,24 @@ def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
     return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _sides(rows: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``rows`` twice, with all columns but ``on`` named a_... and b_..."""
-    a, b = (rows.select(*on, *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in on]) for side in "ab")
-    return a, b
+def _rest(placed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes of different components that may be similar.
 
-
-def _group_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs of groups ``a_head``, ``b_head`` that may hold similar nodes of different components."""
-    groups = placed.groupBy("head").agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.first("prefix").alias("prefix"),
-                                        F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = groups.select("head", "n", "low", "high", "shared", F.posexplode("prefix").alias("i", "token")).select(
-        "head", "n", "low", "high", "token", (F.col("shared") - F.col("i")).alias("left"))
-    several = rows.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).where("x <> y")
-    a, b = _sides(rows.join(several.select("token"), "token", "left_semi"), ["token"])
+    Two components meet at a shingle, so at least one node of each pair lies outside the largest component there.
+    """
+    rows = placed.select("node", "n", "shared", "component", F.posexplode("prefix").alias("i", "token")).select(
+        "node", "n", "component", "token", (F.col("shared") - F.col("i")).alias("left"))
+    largest = (rows.groupBy("token", "component").count().groupBy("token")
+               .agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("met"))
+               .where("met > 1").select("token", F.col("most.component").alias("home")))
+    rows = rows.join(largest, "token").join(marks, "node")
+    a, b = (rows.select("token", *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c != "token"]) for side in "ab")
     # At their first common shingle, two nodes share no more than either has left from there on.
     enough = (100 + PERCENT) * F.least("a_left", "b_left") >= PERCENT * (F.col("a_n") + F.col("b_n"))
-    return (a.join(b, "token").where((F.col("a_head") <= F.col("b_head")) & _alike(F.col("a_n"), F.col("b_n")) & enough)
-            .where("least(a_low, b_low) <> greatest(a_high, b_high)").select("a_head", "b_head").distinct())
+    once = (F.col("b_component") == F.col("b_home")) | (F.col("a_node") < F.col("b_node"))
+    return (a.where("a_component <> a_home").join(b, "token")
+            .where((F.col("a_component") != F.col("b_component")) & once & _alike(F.col("a_n"), F.col("b_n")) & enough & _may_overlap())
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 
 def _alike(a: Column, b: Column) -> Column:
@@ -188,8 +187,6 @@ def _may_overlap() -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
-    held = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    sets = F.broadcast(sets) if held <= BROADCAST_SHINGLES else sets
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -213,7 +210,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     wanted = _candidates(docs, nodes, total).checkpoint()
     sets = (docs.join(small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
             .mapInArrow(_sets, "node long, shingles array<long>, marks array<long>")
-            .join(small(wanted.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+            .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
     grouped = Window.partitionBy("n", "shared", "key")
     members = (_prefixes(sets).withColumn("key", F.xxhash64("prefix"))
                .withColumn("head", F.min("node").over(grouped)).drop("key").checkpoint())
@@ -222,7 +219,9 @@ def similar_components(docs: DataFrame) -> DataFrame:
     links = _verified(members.select(F.col("node").alias("a"), F.col("head").alias("b")).where("a <> b"), sets)
     for seed in range(ROUNDS):
         placed = _places(members, components(links) if seed else None)
-        chance = F.xxhash64("node", F.pmod("token", F.lit(STARS)), F.lit(seed))
+        # Later, the node with the fewest shingles of its own comes first: edited copies are closest to their common source.
+        own = F.col("n") - F.col("shared") if seed else F.lit(0)
+        chance = F.struct(own, F.xxhash64("node", F.pmod("token", F.lit(STARS)), F.lit(seed)))
         stars = (placed.withColumn("to", F.min(F.struct(chance, "node", "n", "component")).over(Window.partitionBy("token")))
                  .where(_alike(F.col("n"), F.col("to.n")) & (F.col("component") != F.col("to.component")))
                  .select(F.col("node").alias("a"), F.col("to.node").alias("b")).distinct())
@@ -231,11 +230,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     # What still meets across components.
     placed = _placed(members, components(links)).checkpoint()
     marks = sets.select("node", *[F.col("marks")[i].alias(f"m{i}") for i in range(MARKS)])
-    a, b = _sides(placed.select("head", "node", "n", "component").join(small(marks), "node"), [])
-    rest = (_group_pairs(placed).join(a, "a_head").join(b, "b_head").where(F.col("a_component") != F.col("b_component"))
-            .where((F.col("a_head") != F.col("b_head")) | (F.col("a_node") < F.col("b_node"))).where(_may_overlap())
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
-    found = components(links.unionByName(_verified(rest, sets).checkpoint()))
+    found = components(links.unionByName(_verified(_rest(placed, marks), sets).checkpoint()))
 
     joined = sized.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
