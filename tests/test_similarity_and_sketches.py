@@ -60,6 +60,16 @@ def test_approx_near_duplicates_find_the_close_pairs(spark):
         assert abs(j - (want.get(k) or 0.0)) <= 0.1
 
 
+def test_texts_that_share_a_phrase_are_not_compared(spark, monkeypatch):
+    compared = []
+    verify = SM._verified
+    monkeypatch.setattr(SM, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    texts = [(f"u{i}", " ".join(f"w{i}x{j}" for j in range(40)) + " shares fell on monday") for i in range(30)]
+    for search in (SM.near_duplicate_articles,):
+        assert search(spark.createDataFrame(texts, "url string, text string")).count() == 0
+    assert compared == [0]
+
+
 def test_story_clusters_are_connected_components(spark):
     got = {r.url: (r.story_id, r.story_size) for r in SM.story_clusters(texts_df(spark)).collect()}
     pairs = brute_pairs()
