@@ -65,9 +65,9 @@ def test_texts_that_share_a_phrase_are_not_compared(spark, monkeypatch):
     verify = SM._verified
     monkeypatch.setattr(SM, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
     texts = [(f"u{i}", " ".join(f"w{i}x{j}" for j in range(40)) + " shares fell on monday") for i in range(30)]
-    for search in (SM.near_duplicate_articles,):
+    for search in (SM.near_duplicate_articles, SM.approx_near_duplicates):
         assert search(spark.createDataFrame(texts, "url string, text string")).count() == 0
-    assert compared == [0]
+    assert compared == [0, 0]
 
 
 def test_story_clusters_are_connected_components(spark):
