@@ -70,6 +70,13 @@ def test_texts_that_share_a_phrase_are_not_compared(spark, monkeypatch):
     assert compared == [0, 0]
 
 
+def test_stories_do_not_list_the_pairs_of_their_articles(spark, monkeypatch):
+    monkeypatch.setattr(SM, "similar_sets", None)
+    texts = [(f"u{i:02}", BASE) for i in range(40)]
+    got = SM.story_clusters(spark.createDataFrame(texts, "url string, text string"))
+    assert {tuple(r) for r in got.collect()} == {(u, "u00", 40) for u, _ in texts}
+
+
 def test_story_clusters_are_connected_components(spark):
     got = {r.url: (r.story_id, r.story_size) for r in SM.story_clusters(texts_df(spark)).collect()}
     pairs = brute_pairs()
