@@ -20,6 +20,7 @@ from wirelens.schemas import SILVER_PARTITIONS
 from wirelens.tables import Table
 
 NEW_COMMODITIES = EXTENDED_COMMODITY_KEYWORDS[len(COMMODITY_KEYWORDS):]
+TEXT_COLUMNS = ["description", "content", "clean_title", "clean_content"]
 
 
 def with_new_mentions(silver: DataFrame, keywords: Sequence[str] = NEW_COMMODITIES) -> DataFrame:
@@ -43,12 +44,13 @@ def extend_commodities(silver: Table, gold: dict[str, Table], keywords: Sequence
     """
     silver.finish_rewrites()
     rows = silver.read().withColumn("old_impact", F.col("impact_score"))
-    report = (with_new_mentions(rows, keywords).groupBy("publish_date", "topic").agg(
+    # Texts are searched once; neither the report nor Gold reads them again.
+    updated = with_new_mentions(rows, keywords).drop(*TEXT_COLUMNS).checkpoint()
+    report = (updated.groupBy("publish_date", "topic").agg(
         F.count_if(F.col("added") > 0).alias("changed_rows"), F.sum("added").alias("added_mentions"),
         F.avg("old_impact").alias("old_avg_impact"), F.avg("impact_score").alias("new_avg_impact"))
         .where("changed_rows > 0").checkpoint())
     if not report.isEmpty():
-        updated = with_new_mentions(silver.read(), keywords)
         for name, table in gold.items():
             table.replace(GOLD[name](updated))
         folders = silver.partitions_with(updated.where("added > 0"))
