@@ -76,3 +76,14 @@ def test_rewrites_leave_other_partitions_alone(spark):
     assert len(folders) == 3 and set(folders) < set(before)
     table.rewrite(folders, table.read_partitions(folders).where("v = 1"))
     assert sorted(map(tuple, table.read().collect())) == [("a b", 1), ("e", 5)]
+
+
+def test_rewrites_shuffle_their_rows_once(spark, monkeypatch):
+    table = new_table(spark, "test_rewrite_once", "t", ["k"])
+    table.append(spark.range(20).selectExpr("id % 2 as k", "id as v"))
+    hints, cls = [], type(table.read())
+    hint = cls.hint
+    monkeypatch.setattr(cls, "hint", lambda df, *args: hints.append(args[0]) or hint(df, *args))
+    table.rewrite(["k=1"], table.read_partitions(["k=1"]).where("v > 10"))
+    assert hints == ["rebalance"]
+    assert sorted(r.v for r in table.read().collect()) == sorted([*range(0, 20, 2), 11, 13, 15, 17, 19])
