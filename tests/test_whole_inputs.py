@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wirelens.functions.timefeatures import leading_date, parse_instant
+from wirelens.operators import trends as TR
 from wirelens.operators.dashboard import articles_today
 from wirelens.schemas import BRONZE
 from wirelens.sources.responses import parse_payloads
@@ -45,3 +46,13 @@ def test_times_end_where_the_text_ends(spark):
     row = spark.createDataFrame([("2026-07-01\n", "2026-07-01")], "a string, b string").select(
         parse_instant("a"), leading_date("a"), leading_date("b").isNotNull()).first()
     assert tuple(row) == (None, None, True)
+
+
+def test_trending_terms_pair_terms_with_articles_only_where_fetches_differ(spark):
+    rows = [("a", "gold rises"), ("a", "gold rises"), ("b", "gold falls"), ("b", "gold slips"), ("c", "gold falls")]
+    bronze = spark.createDataFrame([(url, "2026-07-01T10:00:00Z", title, None) for url, title in rows],
+                                   "url string, published_at string, title string, content string")
+    trends = TR.trending_terms(bronze, min_df=1)
+    assert {r.term: r.df for r in trends.collect()} == {"gold": 3, "falls": 2, "rises": 1, "slips": 1}
+    pairs = trends._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [url#")[1:]
+    assert len(pairs) == 1 and "NOT (least#" in pairs[0]

@@ -124,15 +124,22 @@ def trending_terms(bronze: DataFrame, top: int = 20, min_df: int = 3, lookback_d
     An article is a distinct (url, publish_date); its terms are the lower-cased
     letter runs of at least ``min_letters`` letters in its cleaned title and
     content. score = df(day) / (1 + df over the ``lookback_days`` days before).
+
+    Whole texts are grouped by article, so terms can be counted without keeping
+    every (article, term) pair. Only articles whose fetches differ in text need those pairs.
     """
     from wirelens.functions.timefeatures import leading_date
 
     text = F.lower(F.concat_ws(" ", clean_text("title"), clean_text("content")))
-    terms = F.regexp_extract_all(text, F.lit(r"\p{L}{%d,}" % min_letters), 0)
-    art = (bronze.select("url", leading_date("published_at").alias("publish_date"), terms.alias("terms"))
-           .where(F.col("url").isNotNull() & F.col("publish_date").isNotNull()))
-    per_article = art.select("url", "publish_date", F.explode(F.array_distinct("terms")).alias("term")).distinct()
-    df = per_article.groupBy("term", "publish_date").agg(F.count(F.lit(1)).alias("df"))
+    terms = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}{%d,}" % min_letters), 0))).alias("term")
+    article = Window.partitionBy("url", "publish_date")
+    art = (bronze.select("url", leading_date("published_at").alias("publish_date"), text.alias("text"))
+           .where(F.col("url").isNotNull() & F.col("publish_date").isNotNull()).withColumn("key", F.xxhash64("text"))
+           .withColumn("fetch", F.row_number().over(article.orderBy("key")))
+           .withColumns({"least": F.min("key").over(article), "most": F.max("key").over(article)}))
+    alike = art.where("least = most and fetch = 1").select("publish_date", terms)
+    edited = art.where("least <> most").select("url", "publish_date", terms).distinct().select("publish_date", "term")
+    df = alike.unionByName(edited).groupBy("term", "publish_date").agg(F.count(F.lit(1)).alias("df"))
     w = Window.partitionBy("term").orderBy(day_number("publish_date")).rangeBetween(-lookback_days, -1)
     scored = df.withColumn("score", F.col("df") / (1 + F.coalesce(F.sum("df").over(w), F.lit(0))))
     rank_w = Window.partitionBy("publish_date").orderBy(F.desc("score"), F.desc("df"), F.asc("term"))
