@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from wirelens import tables
 from wirelens.operators.enrich import enrich_articles
 from wirelens.operators.gold import daily_sentiment
 from wirelens.plans import pipeline as P
@@ -80,6 +84,23 @@ def test_upsert_is_idempotent_and_batch_independent(spark, sf0001):
     enriched.unpersist()
 
 
+def test_upserts_write_a_batch_without_rewriting_the_table(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 3)
+    table = new_table(spark, "test_upserts", "latest")
+    columns = "url string, topic string, extracted_at string, description string, sentiment_label string, impact_score double"
+    batches = [spark.createDataFrame([(f"u{k}", "t", f"{b}", None if b % 2 else "d", "neutral", float(b)) for k in range(b, b + 4)],
+                                     columns) for b in range(10)]
+    stored = []
+    for b, batch in enumerate(batches):
+        assert P.upsert_batch(table, str(b), batch)
+        stored.append(spark.read.parquet(f"{table.path}/{table.current_version()}").count())
+    assert stored == [4, 4, 6, 4, 4, 6, 4, 4, 12, 4]
+    everything = P.latest_per_key(reduce(DataFrame.unionByName, batches))
+    assert_same_rows(table.read().collect(), everything.collect())
+    table.erase_old_versions()
+    assert_same_rows(table.read().collect(), everything.collect())
+
+
 def test_compaction_keeps_rows_and_cuts_files(spark, sf0001):
     raw, lex = inputs(spark, sf0001)
     silver = new_table(spark, "test_compact", "silver", SILVER_PARTITIONS)

@@ -170,22 +170,8 @@ def upsert_batch(table: Table, batch_key: str, enriched_batch: DataFrame) -> boo
     applied = set(_applied_batches(table))
     if batch_key in applied:
         return False
-    incoming = latest_per_key(enriched_batch)
-    if table.exists():
-        old = table.read()
-        merged = (old.unionByName(incoming)
-                  .groupBy(*UPSERT_KEYS)
-                  .agg(F.max(F.struct(_latest_order().alias("o"), F.col("sentiment_label"),
-                                      F.col("impact_score"))).alias("b"),
-                       F.sum("fetches").alias("fetches"))
-                  .select("url", "topic", F.col("b.o.extracted_at").alias("extracted_at"),
-                          F.col("b.o.description").alias("description"),
-                          F.col("b.sentiment_label").alias("sentiment_label"),
-                          F.col("b.impact_score").alias("impact_score"), "fetches"))
-    else:
-        merged = incoming
     _record_batches(table, applied | {batch_key})
-    table.replace(merged)
+    table.upsert(latest_per_key(enriched_batch), UPSERT_KEYS, latest=["extracted_at", "description"], sums=["fetches"])
     return True
 
 
