@@ -255,3 +255,7 @@ def test_components_stop_as_soon_as_each_is_a_star(spark, monkeypatch):
 
     assert found([(1, 2), (3, 1), (5, 4), (6, 6)]) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4} and not steps
     assert found([(k, k + 1) for k in range(20)]) == dict.fromkeys(range(21), 0) and steps
+
+
+def test_bitmaps_grow_with_the_sets():
+    assert [near_duplicates._width(n * 10, 10) for n in (0, 10, 47, 500, 100_000)] == [1, 1, 2, 32, 32]
