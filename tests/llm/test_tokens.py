@@ -6,6 +6,7 @@ import functools
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -54,6 +55,16 @@ def test_grammar_shortens_and_reads_ranges():
     assert (grammar_ids.read_range(seq, rules, lengths, 50, 4990, 5300) == ids[4990:5300]).all()
 
 
+def test_cutting_many_documents_takes_little_memory():
+    n, ids = 5000, np.ones(1000, "<u2").tobytes()
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(n), "at": range(0, 1000 * n, 1000), "ids": [ids] * n})
+    tracemalloc.start()
+    length = sum(sum(b.column("length").to_pylist()) for b in packing._cut([batch], "<u2", 2048))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert length == 1000 * n and peak < 5e6
+
+
 def test_packing_places_each_id_once(spark, docs, rows):
     tokenizer = tokenizer_path("byte_bpe_50k.json")
     pieces = packing.pack(spark, docs, tokenizer, sequence=64).collect()

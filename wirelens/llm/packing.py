@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirelens.llm.ordering import block_count, running_total, with_blocks
-from wirelens.llm.token_ids import id_type, tokenizer_path, with_token_ids
+from wirelens.llm.token_ids import id_type, in_slices, tokenizer_path, with_token_ids
 from wirelens.session import job_folder
 from wirelens.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def schedule(lengths: DataFrame, shares: DataFrame | None = None, window: int =
 
 def _cut(batches: Iterator[pa.RecordBatch], width: str, sequence: int) -> Iterator[pa.RecordBatch]:
     """One row per piece of a document that lies in one sequence."""
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for doc, at, raw in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "at", "ids"))):
             ids = np.frombuffer(raw, width).astype("<u4")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 WORDS_KEPT = 1_000_000  # per worker; further words are encoded each time they occur
+SLICE_ROWS = 256  # documents that a task turns into Python objects at once
 END_ID = 1  # closes every document
 _END = END_ID.to_bytes(4, "little")
 _UNEVEN = re.compile(r" (?<=\s\s)")  # a space that follows white space is no place to cut
@@ -115,6 +116,13 @@ def encoder(path: str, special_as_text: bool = False) -> Encoder:
     return _encoders[key]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into short ones, so that a task holds few rows as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def with_token_ids(docs: DataFrame, path: str, text: str = "text", special_as_text: bool = False) -> DataFrame:
     """Replace the text column by ``n_tokens`` and ``ids``, the end id included.
 
@@ -127,7 +135,7 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text", special_as_te
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(path, special_as_text)
         width = id_type(enc.tokenizer.get_vocab_size())
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [np.frombuffer(enc.encode(t or "") + _END, "<u4").astype(width) for t in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array([len(x) for x in ids], pa.int64()),
