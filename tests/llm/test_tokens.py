@@ -28,7 +28,8 @@ def whole(path, text):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_joined_words_equal_whole_texts(rows, name):
     path = tokenizer_path(name)
-    extra = ["  a  b", "a \n b", "\t x", " ", "x\n", "don't ", "<|endoftext|> a", "1 2  3\n\n 4", "a.\nb c.\n", "É.Ñ ß"]
+    extra = ["  a  b", "a \n b", "\t x", " ", "x\n", "don't ", "<|endoftext|> a", "1 2  3\n\n 4", "a.\nb c.\n", "É.Ñ ß",
+             "a \nb", "# #\n# (a) \n#", "a.²b ªb. x×y ÷."]
     for text in extra + [r[1] or "" for r in rows]:
         assert np.frombuffer(encoder(path).encode(text), "<u4").tolist() == whole(path, text)[:-1]
 
@@ -55,6 +56,16 @@ def test_grammar_shortens_and_reads_ranges():
     assert (grammar_ids.read_range(seq, rules, lengths, 50, 4990, 5300) == ids[4990:5300]).all()
 
 
+@pytest.mark.parametrize("room", [1000, 1 << 20])  # symbols of 16 and of 32 bits
+def test_symbols_are_looked_up_instead_of_expanded_in_turns(room):
+    rng = np.random.default_rng(2)
+    ids = np.concatenate([np.zeros(300), rng.integers(0, 9, 20000), np.full(3001, 8)]).astype("<u2")
+    rules, seq, ends = grammar_ids.build_grammar(ids, np.array([0, 7, len(ids)]), 9, room)
+    speller = grammar_ids.Speller(rules, grammar_ids.symbol_lengths(rules, 9), 9)
+    assert len(rules) and speller.spell(seq).tolist() == ids.tolist()
+    assert speller.spell(seq[:ends[1]]).tolist() == [0] * 7 and not len(speller.spell(seq[:0]))
+
+
 def test_cutting_many_documents_takes_little_memory():
     n, ids = 5000, np.ones(1000, "<u2").tobytes()
     batch = pa.RecordBatch.from_pydict({"doc_id": range(n), "at": range(0, 1000 * n, 1000), "ids": [ids] * n})

@@ -32,8 +32,9 @@ SHARD_SCHEMA = ("block int, shard int, first_symbol long, rules binary, lengths
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    """Places of pairs in a hash table of 2**20 slots."""
-    return (pairs * 0x1E3779B97F4A7C15 >> 40) & 0xFFFFF
+    """Places of pairs, unsigned 32- or 64-bit integers, in a hash table of 2**20 slots."""
+    bits = 8 * pairs.itemsize
+    return pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)) >> pairs.dtype.type(bits - 20)
 
 
 def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
@@ -43,16 +44,18 @@ def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
     Each round counts all pairs and replaces the frequent ones together, from
     left to right where occurrences overlap. Pairs never span two documents.
     """
-    seq, rules = ids.astype(np.int64), []
+    half = 16 if first_symbol + max_rules <= 1 << 16 else 32  # bits of a symbol; short pairs sort faster
+    pair = np.uint32 if half == 16 else np.uint64
+    seq, rules = ids.astype(np.uint32), []
     ends = np.asarray(ends, np.int64)
     while len(seq) > 1 and len(rules) < max_rules:
-        pairs = (seq[:-1] << 32) | seq[1:]
+        pairs = seq[:-1].astype(pair) << pair(half) | seq[1:]
         pairs[ends[(ends > 0) & (ends < len(seq))] - 1] = 0  # (0, 0) stands for no pair
         ordered = np.sort(pairs)
         # A frequent pair equals the one MIN_COUNT - 1 places on; only such runs are counted.
         repeated = ordered[:max(len(ordered) - MIN_COUNT + 1, 0)]
-        chosen = np.unique(repeated[repeated == ordered[MIN_COUNT - 1:]])
-        chosen = chosen[chosen > 0]
+        repeated = repeated[repeated == ordered[MIN_COUNT - 1:]]
+        chosen = repeated[np.diff(repeated, prepend=pair(0)) > 0]
         counts = np.searchsorted(ordered, chosen, "right") - np.searchsorted(ordered, chosen)
         chosen = np.sort(chosen[np.argsort(-counts, kind="stable")][:min(max_rules - len(rules), 4096)])
         if not len(chosen):
@@ -61,23 +64,19 @@ def build_grammar(ids: np.ndarray, ends: np.ndarray, first_symbol: int,
         table[_slots(chosen)] = np.arange(len(chosen))
         chosen = chosen[table[_slots(chosen)] == np.arange(len(chosen))]  # pairs that share a slot wait a round
         table[_slots(chosen)] = np.arange(len(chosen))
-        opens, closes = np.zeros((2, first_symbol + len(rules)), bool)
-        opens[chosen >> 32] = closes[chosen & 0xFFFFFFFF] = True
-        hit = np.flatnonzero(opens[seq[:-1]] & closes[seq[1:]])  # only these can be a chosen pair
-        found = pairs[hit]
-        at = table[_slots(found)]
-        same = chosen[at] == found
-        hit, at = hit[same], at[same]
-        run = np.concatenate([[True], np.diff(hit) > 1])  # in a run of overlapping pairs take every other one
-        start = np.maximum.accumulate(np.where(run, hit, 0))
-        hit, at = hit[(hit - start) % 2 == 0], at[(hit - start) % 2 == 0]
+        at = table[_slots(pairs)]
+        hit = np.flatnonzero(chosen[at] == pairs)
+        run = np.diff(hit, prepend=-2) > 1  # in a run of overlapping pairs take every other one
+        hit = hit[(hit - np.maximum.accumulate(hit * run)) & 1 == 0]
         if len(hit) < MIN_GAIN * len(seq):
             break
-        seq[hit] = at + np.int64(first_symbol + len(rules))
-        rules += [(int(k) >> 32, int(k) & 0xFFFFFFFF) for k in chosen]
+        seq[hit] = at[hit] + np.int64(first_symbol + len(rules))
+        rules += [(int(k) >> half, int(k) & ((1 << half) - 1)) for k in chosen]
         ends = ends - np.searchsorted(hit, ends)
-        seq = np.delete(seq, hit + 1)
-    return np.array(rules, np.uint32).reshape(-1, 2), seq.astype(np.uint32), ends
+        kept = np.ones(len(seq), bool)
+        kept[hit + 1] = False
+        seq = seq[kept]
+    return np.array(rules, np.uint32).reshape(-1, 2), seq, ends
 
 
 def symbol_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
@@ -101,6 +100,22 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
     return seq
 
 
+class Speller:
+    """Expands any symbols of one grammar by looking up what each symbol stands for."""
+
+    def __init__(self, rules: np.ndarray, lengths: np.ndarray, first_symbol: int):
+        plain = np.arange(first_symbol, dtype=np.uint32)
+        self.lengths = np.concatenate([np.ones(first_symbol, np.uint32), lengths]).astype(np.int64)
+        self.ends = np.cumsum(self.lengths)
+        self.ids = np.concatenate([plain, expand(np.arange(first_symbol, len(self.lengths)), rules, first_symbol)])
+
+    def spell(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that ``symbols`` stand for."""
+        lengths = self.lengths[symbols]
+        stops = np.cumsum(lengths)
+        return self.ids[np.repeat(self.ends[symbols] - stops, lengths) + np.arange(stops[-1] if len(stops) else 0)]
+
+
 def read_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_symbol: int,
                start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a document, expanding only the symbols that cover them."""
@@ -172,11 +187,11 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
                 seq = np.frombuffer(row["symbols"], id_type(first))
                 ends = np.frombuffer(row["symbol_ends"], "<i8").tolist()
-                lengths = np.concatenate([np.ones(first, np.uint32), np.frombuffer(row["lengths"], np.uint32)])
-                totals = np.concatenate([[0], np.cumsum(lengths[seq], dtype=np.int64)])[[0, *ends]]
+                speller = Speller(rules, np.frombuffer(row["lengths"], np.uint32), first)
+                totals = np.concatenate([[0], np.cumsum(speller.lengths[seq])])[[0, *ends]]
                 for i in range(0, len(ends), 500):  # a few documents at a time bound the memory
                     part = range(i, min(i + 500, len(ends)))
-                    joined = expand(seq[ends[i - 1] if i else 0:ends[part[-1]]], rules, first).astype("<u4")
+                    joined = speller.spell(seq[ends[i - 1] if i else 0:ends[part[-1]]]).astype("<u4", copy=False)
                     ids = np.split(joined, totals[i + 1:part[-1] + 1] - totals[i])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["block"]] * len(part), pa.int32()), pa.array([row["shard"]] * len(part), pa.int32()),

@@ -24,8 +24,7 @@ _END = END_ID.to_bytes(4, "little")
 _UNEVEN = re.compile(r" (?<=\s\s)")  # a space that follows white space is no place to cut
 _CUT = re.compile(r"(?<=\S) ")
 SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")  # ASCII signs; "'" may open an ending
-_NO_SIGNS = str.maketrans("", "", SIGNS + "\n")
-_PARTS = re.compile(rf"[^{re.escape(SIGNS)}\n]+|[{re.escape(SIGNS)}]+|\n")
+_PARTS = re.compile(rf"[A-Za-zªµºÀ-ÖØ-öø-ÿ]+|[{re.escape(SIGNS)}]+|\n")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,9 +37,14 @@ def cut_words(text: str) -> list[str]:
     return _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
 
 
-def is_plain(word: str) -> bool:
-    """Whether a word is made of Latin letters, signs and single line ends."""
-    return word.translate(_NO_SIGNS).isalpha() and (word.isascii() or max(word) <= "ÿ") and "\n\n" not in word
+def plain_parts(word: str) -> list[str]:
+    """The runs of letters, runs of signs and line ends of a word, in order.
+
+    Empty unless the word is made of Latin letters, signs and single line ends and opens with one
+    of the first two: elsewhere merges may join what stands side by side.
+    """
+    parts = _PARTS.findall(word)
+    return parts if "".join(parts) == word and word[:1] != "\n" and "\n\n" not in word else []
 
 
 class Encoder(dict):
@@ -88,8 +92,8 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
             ids = self._letters(word, True)
-        elif is_plain(word):
-            first, *rest = _PARTS.findall(word)
+        elif parts := plain_parts(word):
+            first, *rest = parts
             ids = (self[first] if first.isalpha() else self._encode(" " + first)) + b"".join(map(self._part, rest))
         else:
             ids = self._encode(" " + word)
